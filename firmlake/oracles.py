@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) for jobs whose result SQL can state exactly.
+
+Each entry is an independent formulation over the raw lake tables, registered
+as views under their table names; tests compare the Spark job with it.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
