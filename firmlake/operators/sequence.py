@@ -2,17 +2,20 @@
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task.  When
 one key may hold a third of all rows (many government units share one registry
-code), that task becomes the whole job.  The operators here split each key into
-*segments* first:
-
-1. ``repartitionByRange`` on ``(keys, order)`` samples the data and cuts it into
-   ranges of similar size, so a hot key spans many partitions while equal
-   ``(keys, order)`` values always stay together.
-2. The partition index becomes the segment number; a window partitioned by
-   ``(keys, segment)`` does the local work in parallel.
-3. A small per-(key, segment) summary, one row per segment, carries what a
-   segment needs from the segments before it (the previous row, or a running
-   count).  That table has at most ``keys x segments`` rows and is joined back on
+code), that task becomes the whole job.  :func:`segmented_lag` therefore splits
+*hot* keys into segments:
+
+1. A partial aggregate counts rows per key; keys above ``hot_threshold`` are
+   hot.  There are at most ``rows / hot_threshold`` of them, so that key list
+   has a proven size bound and is broadcast.
+2. Rows of a hot key get a segment value from a caller-supplied expression that
+   never decreases along the order (for example release date, retrieval time and
+   ``line // 100000``).  Other keys form a single segment.  The segment is a
+   pure function of the row, so every branch of the plan and every re-executed
+   task agrees on it.
+3. A window partitioned by ``(keys, segment)`` does the local work in
+   parallel; a per-(key, segment) summary, one row per segment, carries the
+   last row of each segment to the next one and is joined back on
    ``(keys, segment)``, which is not skewed.
 """
 
@@ -22,35 +25,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SEG = "__seg"
+# Rows above which a key is split into segments.
+DEFAULT_HOT_THRESHOLD = 1_000_000
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _segmented(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None) -> DataFrame:
-    sort = [F.col(c).asc_nulls_first() for c in list(keys) + list(order)]
-    return df.repartitionByRange(_partitions(df, partitions), *sort).withColumn(SEG, F.spark_partition_id())
+def hot_keys(df: DataFrame, keys: Sequence[str], threshold: int) -> DataFrame:
+    """Keys holding more than ``threshold`` rows (at most ``rows / threshold`` keys)."""
+    return (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > threshold)
+        .select(*keys, F.lit(True).alias("__hot"))
+    )
 
 
-def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> DataFrame:
-    """Left join on ``keys + [SEG]``; ``right`` key columns are renamed and dropped."""
-    renamed = right
-    for i, k in enumerate(keys):
-        renamed = renamed.withColumnRenamed(k, f"__k{i}")
-    renamed = renamed.withColumnRenamed(SEG, "__kseg")
-    conds = [left[SEG] == renamed["__kseg"]]
-    for i, k in enumerate(keys):
-        if null_safe:
-            conds.append(left[k].eqNullSafe(renamed[f"__k{i}"]))
-        else:
-            conds.append(left[k] == renamed[f"__k{i}"])
-    out = left.join(renamed, on=conds, how="left")
-    return out.drop(*[f"__k{i}" for i in range(len(keys))], "__kseg")
+def _with_segments(df: DataFrame, keys: Sequence[str], segment: Column, threshold: int) -> DataFrame:
+    hot = F.broadcast(hot_keys(df, keys, threshold))
+    tagged = df.join(hot, on=list(keys), how="left").withColumn("__segval", segment)
+    seg_type = tagged.schema["__segval"].dataType
+    if not isinstance(seg_type, T.StructType):
+        raise TypeError("segment must be a struct column")
+    single = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in seg_type.fields])
+    return tagged.withColumn(SEG, F.when(F.col("__hot"), F.col("__segval")).otherwise(single)).drop(
+        "__hot", "__segval"
+    )
 
 
 def segmented_lag(
@@ -58,35 +59,46 @@ def segmented_lag(
     keys: Sequence[str],
     order: Sequence[str],
     cols: Sequence[str],
+    segment: Column | None = None,
     prefix: str = "prev_",
-    keys_nullable: bool = True,
-    partitions: int | None = None,
+    hot_threshold: int = DEFAULT_HOT_THRESHOLD,
 ) -> DataFrame:
     """Attach the previous row's ``order`` and ``cols`` within each key.
 
-    Rows are ordered by ``order`` (ascending, NULL first); the order must be a
-    total order within a key for the result to be deterministic.  Adds
-    ``has_prev`` and one ``{prefix}{c}`` column for every column of ``order`` and
-    ``cols``.  Equivalent to ``lag`` over ``partitionBy(keys).orderBy(order)``,
-    but a hot key is processed by many tasks.  Pass ``keys_nullable=False``
-    when the keys are never NULL: the final join then reuses the existing
-    partitioning instead of shuffling again.
+    Rows are ordered by ``order`` (ascending, NULL first), which must be a
+    total order within a key.  Adds ``has_prev`` and ``{prefix}{c}`` for every
+    column of ``order`` and ``cols``; equivalent to ``lag`` over
+    ``partitionBy(keys).orderBy(order)``.  ``segment`` is a struct expression
+    that never decreases along ``order``; hot keys are split by it.  Without a
+    segment this is a plain window.
     """
     keys, order, cols = list(keys), list(order), list(cols)
     carried = order + [c for c in cols if c not in order]
     payload = F.struct(*[F.col(c) for c in carried])
-    seg = _segmented(df, keys, order, partitions)
-    w = Window.partitionBy(*keys, SEG).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    within = seg.withColumn("__prev_in", F.lag(payload).over(w)).withColumn(
-        "__first_in", F.row_number().over(w) == 1
-    )
+    sort = [F.col(c).asc_nulls_first() for c in order]
+
+    if segment is None:
+        w = Window.partitionBy(*keys).orderBy(*sort)
+        out = df.withColumn("__prev", F.lag(payload).over(w))
+        extra = [F.col("__prev").isNotNull().alias("has_prev")] + [
+            F.col(f"__prev.{c}").alias(f"{prefix}{c}") for c in carried
+        ]
+        return out.select(*[F.col(c) for c in df.columns], *extra)
+
+    seg = _with_segments(df, keys, segment, hot_threshold)
+    w = Window.partitionBy(*keys, SEG).orderBy(*sort)
+    within = seg.withColumn("__prev_in", F.lag(payload).over(w))
     tails = within.groupBy(*keys, SEG).agg(
         F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("__tail")
     )
-    w_seg = Window.partitionBy(*keys).orderBy(SEG)
-    carry = tails.select(*keys, SEG, F.lag("__tail").over(w_seg).alias("__prev_seg"))
-    joined = _join_on(within, carry, keys, keys_nullable)
-    prev = F.when(F.col("__first_in"), F.col("__prev_seg")).otherwise(F.col("__prev_in"))
+    carry = tails.select(
+        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
+        F.col(SEG).alias("__kseg"),
+        F.lag("__tail").over(Window.partitionBy(*keys).orderBy(SEG)).alias("__prev_seg"),
+    )
+    cond = [within[SEG] == carry["__kseg"]] + [within[k] == carry[f"__k{i}"] for i, k in enumerate(keys)]
+    joined = within.join(carry, on=cond, how="left")
+    prev = F.coalesce(F.col("__prev_in"), F.col("__prev_seg"))
     out = joined.withColumn("__prev", prev)
     extra = [F.col("__prev").isNotNull().alias("has_prev")] + [
         F.col(f"__prev.{c}").alias(f"{prefix}{c}") for c in carried
@@ -94,58 +106,34 @@ def segmented_lag(
     return out.select(*[F.col(c) for c in df.columns], *extra)
 
 
-def segmented_row_number(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str = "row_number",
-    total_as: str | None = None,
-    keys_nullable: bool = True,
-    partitions: int | None = None,
-) -> DataFrame:
-    """``row_number()`` within ``keys`` by ``order``, computed segment by segment.
-
-    Ties are numbered in an arbitrary order.  ``total_as`` adds the key's row
-    count, taken from the per-segment counts rather than from another pass.
-    """
-    keys, order = list(keys), list(order)
-    seg = _segmented(df, keys, order, partitions)
-    w = Window.partitionBy(*keys, SEG).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    within = seg.withColumn("__rn_in", F.row_number().over(w))
-    counts = within.groupBy(*keys, SEG).agg(F.count(F.lit(1)).alias("__n"))
-    w_seg = Window.partitionBy(*keys).orderBy(SEG)
-    offsets = counts.select(
-        *keys,
-        SEG,
-        F.coalesce(F.sum("__n").over(w_seg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"),
-        F.sum("__n").over(Window.partitionBy(*keys)).alias("__total"),
-    )
-    joined = _join_on(within, offsets, keys, keys_nullable)
-    extra = [(F.col("__rn_in") + F.col("__off")).alias(name)]
-    if total_as:
-        extra.append(F.col("__total").alias(total_as))
-    return joined.select(*[F.col(c) for c in df.columns], *extra)
-
-
 def exact_median(
     df: DataFrame,
     groups: Sequence[str],
     value: str | Column,
     name: str = "median",
-    partitions: int | None = None,
 ) -> DataFrame:
     """Exact median of ``value`` per group, NULLs skipped, as a double.
 
-    For an even count it is the mean of the two middle values.  Values are
-    ranked with :func:`segmented_row_number`, so no task or buffer holds a whole
-    group; only the one or two middle rows of each group are aggregated.
-    Groups without a non-NULL value are absent from the result.
+    For an even count it is the mean of the two middle values.  Equal values
+    are first collapsed to ``(group, value, count)`` by a partial aggregate, so
+    a group's running count walks its *distinct* values only; the window sorts
+    with spill.  Groups without a non-NULL value are absent from the result.
     """
     groups = list(groups)
     v = F.col(value) if isinstance(value, str) else value
     vals = df.select(*[F.col(g) for g in groups], v.cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    ranked = segmented_row_number(vals, groups, ["__v"], name="__rn", total_as="__cnt", partitions=partitions)
-    lo = F.floor((F.col("__cnt") + 1) / 2)
-    hi = F.floor((F.col("__cnt") + 2) / 2)
-    middle = ranked.where((F.col("__rn") == lo) | (F.col("__rn") == hi))
-    return middle.groupBy(*groups).agg(F.avg("__v").alias(name))
+    counted = vals.groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    w = Window.partitionBy(*groups).orderBy("__v")
+    # Each distinct value covers the ranks (upto - c, upto].
+    spans = counted.select(
+        *groups,
+        "__v",
+        (F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__c") + 1).alias("__start"),
+        F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__upto"),
+        F.sum("__c").over(Window.partitionBy(*groups)).alias("__n"),
+    )
+    lo = F.floor((F.col("__n") + 1) / 2)
+    hi = F.floor((F.col("__n") + 2) / 2)
+    lo_v = F.max(F.when((F.col("__start") <= lo) & (lo <= F.col("__upto")), F.col("__v")))
+    hi_v = F.max(F.when((F.col("__start") <= hi) & (hi <= F.col("__upto")), F.col("__v")))
+    return spans.groupBy(*groups).agg(((lo_v + hi_v) / 2).alias(name))

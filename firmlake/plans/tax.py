@@ -15,7 +15,7 @@ from firmlake.functions.regions import region_group
 from firmlake.operators.checks import check_unique
 from firmlake.operators.latest import top_per_key
 from firmlake.operators.reshape import unpivot_metrics, unpivot_periods
-from firmlake.operators.sequence import segmented_lag
+from firmlake.operators.sequence import DEFAULT_HOT_THRESHOLD, segmented_lag
 from firmlake.plans.staging import QUARTERS
 
 COMPANY = "Company"
@@ -153,7 +153,11 @@ def company_attributes(staged: DataFrame, sections: DataFrame) -> DataFrame:
     )
 
 
-def tax_revisions(all_releases: DataFrame) -> DataFrame:
+# Rows of one file line range that share a segment when a code is split.
+SEGMENT_LINES = 100_000
+
+
+def tax_revisions(all_releases: DataFrame, hot_threshold: int = DEFAULT_HOT_THRESHOLD) -> DataFrame:
     """Each change of a published value between consecutive appearances.
 
     The lag runs once on the wide rows (all four metrics together) and only the
@@ -164,13 +168,20 @@ def tax_revisions(all_releases: DataFrame) -> DataFrame:
     published = all_releases.where(F.col("is_published")).select(
         *QUARTER_KEY, "taxpayer_type", *APPEARANCE_ORDER, *[F.col(m).cast("bigint").alias(m) for m in METRICS]
     )
+    # Never decreases along the appearance order, so it can split a hot code.
+    segment = F.struct(
+        F.col("release_date"),
+        F.col("_retrieved_at"),
+        F.floor(F.col("_source_row") / SEGMENT_LINES).alias("line_block"),
+    )
     lagged = segmented_lag(
         published,
         keys=QUARTER_KEY,
         order=APPEARANCE_ORDER,
         cols=list(METRICS),
+        segment=segment,
         prefix="prev_",
-        keys_nullable=False,
+        hot_threshold=hot_threshold,
     ).where(F.col("has_prev"))
     pairs = F.array(
         *[
@@ -289,3 +300,166 @@ def period_pairs(quarters: DataFrame) -> DataFrame:
         F.first("labour_taxes").over(year_ago).alias("labour_taxes_prev_year"),
         F.first("employees").over(quarter_ago).alias("employees_prev_quarter"),
     )
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+# Independent formulations over the raw lake table ``tax_release_rows`` used to
+# test the jobs above.  Windows and self-joins are fine here: they run on test
+# data only.
+
+_MEASURE_CASTS = ",\n        ".join(
+    f"CAST({m}_q{q} AS {'INTEGER' if m == 'employees' else 'BIGINT'}) AS {m}_q{q}"
+    for m in ("state_taxes", "labour_taxes", "turnover", "employees")
+    for q in (1, 2, 3, 4)
+)
+_QUARTER_SELECTS = "\n    UNION ALL\n    ".join(
+    f"SELECT registry_code, taxpayer_type, tax_year, {q} AS quarter, release_date, "
+    f"state_taxes_q{q} AS state_taxes, labour_taxes_q{q} AS labour_taxes, turnover_q{q} AS turnover, "
+    f"employees_q{q} AS employees, _source, _snapshot_id, _source_row, _retrieved_at FROM staged"
+    for q in (1, 2, 3, 4)
+)
+
+STAGED_TAX_SQL = f"""
+    SELECT registry_code, taxpayer_type,
+        nullif(trim(taxpayer_name), '') AS taxpayer_name,
+        nullif(trim(activity), '') AS activity_section_name,
+        nullif(trim(county), '') AS county_raw,
+        nullif(trim(regexp_extract(county, '^([^(]+)\\(', 1)), '') AS county,
+        nullif(trim(regexp_extract(county, '\\(\\s*([^)]+?)\\s*\\)\\s*$', 1)), '') AS municipality,
+        CAST(tax_year AS INTEGER) AS tax_year,
+        strptime(data_date, '%d.%m.%Y')::DATE AS release_date,
+        {_MEASURE_CASTS},
+        _source, _snapshot_id, _source_row, _retrieved_at
+    FROM tax_release_rows
+    WHERE taxpayer_type IS NOT NULL AND taxpayer_type NOT IN ('Self-employed person', 'Non-resident')
+"""
+
+QUARTERS_ALL_RELEASES_SQL = f"""
+WITH staged AS ({STAGED_TAX_SQL}),
+q AS (
+    {_QUARTER_SELECTS}
+)
+SELECT registry_code, taxpayer_type, tax_year, quarter, tax_year * 10 + quarter AS year_quarter,
+    last_day(make_date(tax_year, quarter * 3, 1)) AS quarter_end_date, release_date,
+    state_taxes, labour_taxes, turnover, employees,
+    last_day(make_date(tax_year, quarter * 3, 1)) < release_date AS is_published,
+    (state_taxes IS NOT NULL OR labour_taxes IS NOT NULL OR turnover IS NOT NULL OR employees IS NOT NULL) AS has_any_value,
+    _source, _snapshot_id, _source_row, _retrieved_at
+FROM q
+"""
+
+QUARTERS_LATEST_SQL = f"""
+WITH q AS ({QUARTERS_ALL_RELEASES_SQL}),
+pub AS (SELECT * FROM q WHERE is_published),
+ranked AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY registry_code, tax_year, quarter
+            ORDER BY release_date DESC, _retrieved_at DESC, _source_row DESC, _source DESC, _snapshot_id DESC) AS rn,
+        count(*) OVER (PARTITION BY registry_code, tax_year, quarter) AS n_releases_seen,
+        max(release_date) OVER (PARTITION BY tax_year) AS newest
+    FROM pub
+)
+SELECT registry_code, tax_year, quarter, taxpayer_type, year_quarter, quarter_end_date,
+    state_taxes, labour_taxes, turnover, employees, has_any_value,
+    release_date AS value_release_date, release_date = newest AS is_in_latest_release,
+    n_releases_seen, _source, _snapshot_id, _source_row
+FROM ranked WHERE rn = 1
+"""
+
+COMPANY_ATTRIBUTES_SQL = f"""
+WITH staged AS ({STAGED_TAX_SQL}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY registry_code, release_date
+        ORDER BY _retrieved_at DESC, _source_row DESC, _source DESC, _snapshot_id DESC) AS rn
+    FROM staged
+)
+SELECT r.registry_code, r.release_date, r.taxpayer_type, r.taxpayer_name, r.activity_section_name,
+    s.section_code, s.section_short_name, r.county, r.municipality,
+    CASE WHEN r.county IS NULL THEN 'Unknown'
+         WHEN trim(r.county) = 'Harju' AND trim(r.municipality) = 'Tallinn' THEN 'Tallinn'
+         WHEN trim(r.county) = 'Harju' THEN 'Harju (excl. Tallinn)'
+         WHEN trim(r.county) = 'Tartu' AND trim(r.municipality) = 'Tartu linn' THEN 'Tartu city'
+         ELSE 'Rest of Estonia' END AS region_group
+FROM ranked r LEFT JOIN activity_sections s ON upper(r.activity_section_name) = s.section_name_emta
+WHERE rn = 1
+"""
+
+TAX_REVISIONS_SQL = f"""
+WITH q AS ({QUARTERS_ALL_RELEASES_SQL}),
+long AS (
+    SELECT registry_code, taxpayer_type, tax_year, quarter, release_date, _retrieved_at, _source_row, _source, _snapshot_id,
+        metric, value
+    FROM (
+        SELECT *, CAST(employees AS BIGINT) AS employees_b FROM q WHERE is_published
+    ) UNPIVOT INCLUDE NULLS (value FOR metric IN (state_taxes, labour_taxes, turnover, employees_b AS employees))
+),
+lagged AS (
+    SELECT *,
+        lag(value) OVER w AS previous_value,
+        lag(release_date) OVER w AS previous_release_date,
+        row_number() OVER w AS rn
+    FROM long
+    WINDOW w AS (PARTITION BY registry_code, tax_year, quarter, metric
+        ORDER BY release_date, _retrieved_at, _source_row, _source, _snapshot_id)
+)
+SELECT registry_code, taxpayer_type, tax_year, quarter, metric, previous_release_date, release_date,
+    previous_value, value,
+    CASE WHEN previous_value IS NULL THEN 'null_to_value' WHEN value IS NULL THEN 'value_to_null' ELSE 'changed' END AS revision_kind,
+    value - previous_value AS delta, _source_row, _snapshot_id
+FROM lagged WHERE rn > 1 AND value IS DISTINCT FROM previous_value
+"""
+
+REVISIONS_SUMMARY_SQL = f"""
+SELECT previous_release_date, release_date, tax_year, quarter, metric, revision_kind,
+    count(*) AS n_revisions, sum(delta) AS net_delta, sum(abs(delta)) AS gross_delta
+FROM ({TAX_REVISIONS_SQL}) WHERE taxpayer_type = 'Company'
+GROUP BY ALL
+"""
+
+UNPUBLISHED_QUARTERS_SQL = f"""
+SELECT _source, release_date, count(*) AS n_quarter_rows,
+    count(*) FILTER (WHERE NOT is_published) AS n_unpublished,
+    count(*) FILTER (WHERE is_published AND NOT has_any_value) AS n_published_without_value
+FROM ({QUARTERS_ALL_RELEASES_SQL}) GROUP BY ALL
+"""
+
+_COMPANY_LATEST = f"(SELECT * FROM ({QUARTERS_LATEST_SQL}) WHERE taxpayer_type = 'Company')"
+
+DROPPED_COMPANIES_SQL = f"""
+SELECT registry_code, count(*) AS n_quarters, max(value_release_date) AS last_value_release_date,
+    max(year_quarter) FILTER (WHERE has_any_value) AS last_year_quarter
+FROM {_COMPANY_LATEST}
+GROUP BY registry_code HAVING NOT bool_or(coalesce(is_in_latest_release, false))
+"""
+
+COMPLETE_YEAR_TOTALS_SQL = f"""
+SELECT registry_code, tax_year, count(*) AS n_quarter_rows,
+    CASE WHEN count(turnover) = 4 THEN sum(turnover) END::BIGINT AS turnover_year,
+    CASE WHEN count(labour_taxes) = 4 THEN sum(labour_taxes) END::BIGINT AS labour_taxes_year,
+    CASE WHEN count(state_taxes) = 4 THEN sum(state_taxes) END::BIGINT AS state_taxes_year,
+    CASE WHEN count(employees) = 4 THEN avg(employees) END::DOUBLE AS employees_avg
+FROM {_COMPANY_LATEST} GROUP BY ALL
+"""
+
+METRIC_UNPIVOT_SQL = f"""
+SELECT registry_code, tax_year, quarter, metric, value FROM (
+    SELECT registry_code, tax_year, quarter, state_taxes, labour_taxes, turnover,
+        CAST(employees AS BIGINT) AS employees FROM {_COMPANY_LATEST}
+) UNPIVOT INCLUDE NULLS (value FOR metric IN (state_taxes, labour_taxes, turnover, employees))
+"""
+
+TAX_GRAIN_VIOLATIONS_SQL = f"""
+SELECT registry_code, tax_year, release_date, _source, count(*) AS n_rows
+FROM ({STAGED_TAX_SQL}) GROUP BY ALL HAVING count(*) > 1
+"""
+
+PERIOD_PAIRS_SQL = f"""
+WITH c AS {_COMPANY_LATEST}
+SELECT c.registry_code, c.tax_year, c.quarter, c.employees, c.turnover, c.labour_taxes,
+    y.employees AS employees_prev_year, y.turnover AS turnover_prev_year, y.labour_taxes AS labour_taxes_prev_year,
+    p.employees AS employees_prev_quarter
+FROM c
+LEFT JOIN c y ON y.registry_code = c.registry_code AND y.tax_year = c.tax_year - 1 AND y.quarter = c.quarter
+LEFT JOIN c p ON p.registry_code = c.registry_code
+    AND p.tax_year * 4 + p.quarter = c.tax_year * 4 + c.quarter - 1
+"""

@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.plans import marts, register, reports, staging, tax
+from firmlake.operators.sequence import DEFAULT_HOT_THRESHOLD
 from firmlake.sources.lake import read_table
 
 
 class Warehouse:
     """Derived tables of one lake root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, hot_threshold: int = DEFAULT_HOT_THRESHOLD):
         self.spark = spark
         self.root = root
+        # Rows above which one key is split across tasks in order-dependent steps.
+        self.hot_threshold = hot_threshold
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -71,7 +74,7 @@ class Warehouse:
 
     @cached_property
     def tax_revisions(self) -> DataFrame:
-        return tax.tax_revisions(self.quarters_all_releases)
+        return tax.tax_revisions(self.quarters_all_releases, self.hot_threshold)
 
     @cached_property
     def revisions_summary(self) -> DataFrame:
