@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlake.plans import build, quality, serving, tax
 from firmlake.plans import reports as rep
-from firmlake.plans import serving, tax
 from firmlake.plans.marts import quarter_register_asof as _q_reg_asof
 from firmlake.plans.marts import quarter_sector_asof as _q_sec_asof
 from firmlake.plans.register import change_events
 from firmlake.plans.warehouse import Warehouse
+from firmlake.session import work_dir
+from firmlake.sources import convert, intake, manifest, pages
+from firmlake.sources.lake import read_table
 
 # Default search term of the company search page.
 SEARCH_TERM = "kivi"
@@ -273,3 +276,161 @@ def company_profile(spark: SparkSession, root: str) -> DataFrame:
 def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     """Companies per register match reason."""
     return serving.coverage_summary(_w(spark, root).join_coverage)
+
+
+# -- data quality --------------------------------------------------------------
+def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of never-NULL staged columns."""
+    return quality.not_null_violations(_w(spark, root))
+
+
+def accepted_values_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside the accepted lists."""
+    return quality.accepted_values_violations(_w(spark, root))
+
+
+def relationship_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Element report ids without a staged report."""
+    return quality.relationship_violations(_w(spark, root))
+
+
+def expression_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose registry code is not eight digits."""
+    return quality.expression_violations(_w(spark, root))
+
+
+def scd2_integrity_check(spark: SparkSession, root: str) -> DataFrame:
+    """SCD2 invariant violations of the register history."""
+    return quality.scd2_integrity_check(_w(spark, root))
+
+
+def row_conservation_check(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts kept by the unpivot and the enrichment."""
+    return quality.row_conservation_check(_w(spark, root))
+
+
+def _catalog(spark: SparkSession, root: str) -> DataFrame:
+    return manifest.snapshot_catalog(read_table(spark, root, "snapshot_manifest"), read_table(spark, root, "conversion_log"))
+
+
+def data_quality_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Fourteen quality rules with affected and out-of counts."""
+    return quality.data_quality_ledger(_w(spark, root), _catalog(spark, root))
+
+
+def ledger_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Share of affected rows per quality rule."""
+    return serving.ledger_shares(data_quality_ledger(spark, root))
+
+
+def contract_report(spark: SparkSession, root: str) -> DataFrame:
+    """Violation count of every data contract."""
+    return quality.contract_report(_w(spark, root))
+
+
+# -- ingestion -----------------------------------------------------------------
+# Reference time of freshness reports when no other is given (UTC).
+FRESHNESS_NOW = "2026-10-12T12:00:00"
+CONVERTER_VERSION = "2"
+
+
+def snapshot_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Stored snapshots with their conversion record."""
+    return _catalog(spark, root)
+
+
+def snapshot_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots with short hashes and newest times per source."""
+    return manifest.snapshot_listing(read_table(spark, root, "snapshot_manifest"))
+
+
+def pending_conversions(spark: SparkSession, root: str, version: str = CONVERTER_VERSION, force: bool = False) -> DataFrame:
+    """Manifest snapshots still to convert under the current converter."""
+    return manifest.pending_conversions(
+        read_table(spark, root, "snapshot_manifest"), read_table(spark, root, "conversion_log"), version, force
+    )
+
+
+def conversion_log_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion log merged with results from the landed files."""
+    landed = read_table(spark, root, "landed_files")
+    return manifest.conversion_log_upsert(read_table(spark, root, "conversion_log"), convert.conversion_updates(landed))
+
+
+def source_freshness(spark: SparkSession, root: str, now: str = FRESHNESS_NOW) -> DataFrame:
+    """Check and content age per source against family limits."""
+    return manifest.source_freshness(read_table(spark, root, "snapshot_manifest"), read_table(spark, root, "fetch_checks"), now)
+
+
+def lake_freshness(spark: SparkSession, root: str, now: str = FRESHNESS_NOW) -> DataFrame:
+    """Age of the newest retrieval per lake source."""
+    tables = [read_table(spark, root, t) for t in ("tax_release_rows", "register_rows", "report_rows", "element_rows")]
+    return manifest.lake_freshness(tables, now)
+
+
+def privacy_filter_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows kept and dropped by the privacy rule per lake snapshot."""
+    from pyspark.sql import functions as F
+
+    from firmlake.plans.staging import register_privacy_keep, tax_privacy_keep
+
+    def counts(df: DataFrame, keep) -> DataFrame:
+        return df.groupBy("_source", "_snapshot_id").agg(
+            F.count(F.lit(1)).alias("rows_total"), F.count_if(keep).alias("rows_kept")
+        )
+
+    u = counts(read_table(spark, root, "tax_release_rows"), tax_privacy_keep()).unionByName(
+        counts(read_table(spark, root, "register_rows"), register_privacy_keep())
+    )
+    return u.select("_source", "_snapshot_id", "rows_total", "rows_kept", (F.col("rows_total") - F.col("rows_kept")).alias("rows_dropped"))
+
+
+def source_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Family, delimiter, privacy rule and limits per landed file."""
+    return intake.source_routing(read_table(spark, root, "landed_files"))
+
+
+def snapshot_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Transfer check, hash and new-or-unchanged label per landed file."""
+    return intake.snapshot_intake(read_table(spark, root, "landed_files"), read_table(spark, root, "snapshot_manifest"))
+
+
+def snapshot_verification(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest entries whose stored bytes are duplicated, missing or wrong."""
+    return intake.snapshot_verification(read_table(spark, root, "snapshot_manifest"), read_table(spark, root, "landed_files"))
+
+
+def zip_member_check(spark: SparkSession, root: str) -> DataFrame:
+    """Landed ZIP archives that do not hold exactly one file."""
+    return intake.zip_member_check(read_table(spark, root, "landed_files"))
+
+
+def lake_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per complete landed file: conversion status and row counts."""
+    return convert.lake_conversion(read_table(spark, root, "landed_files"))
+
+
+def link_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Newest download link per page and year."""
+    return pages.link_discovery(read_table(spark, root, "publisher_pages"))
+
+
+# -- build, refresh and rebuild ------------------------------------------------
+def publish_marts(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Publish the marts and the section lookup as one version when every contract passes."""
+    return build.publish_marts(_w(spark, root), _catalog(spark, root), base or work_dir(spark, "published"))
+
+
+def warehouse_build(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Stage, derive, check every contract and publish; returns the contract report with the outcome."""
+    return build.warehouse_build(_w(spark, root), _catalog(spark, root), base or work_dir(spark, "published"))
+
+
+def incremental_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Intake new downloads, convert new snapshots, rebuild and publish; a rerun adds nothing."""
+    return build.incremental_refresh(spark, root, state or work_dir(spark, "refresh"))
+
+
+def full_rebuild(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Verify every snapshot; only without problems reconvert everything, rebuild and publish."""
+    return build.full_rebuild(spark, root, state or work_dir(spark, "rebuild"))

@@ -6,7 +6,6 @@ the lake stores UTC times without a zone.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -63,5 +62,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not base:
         base = tempfile.mkdtemp(prefix="firmlake-")
         spark.conf.set("spark.checkpoint.dir", base)
-    path = os.path.join(base, name)
-    return path
+    ensure_checkpoint_dir(spark, base)
+    return base.rstrip("/") + "/" + name
+
+
+def ensure_checkpoint_dir(spark: SparkSession, base: str) -> None:
+    """Make ``DataFrame.checkpoint`` write under ``base`` if the context has no folder yet."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base.rstrip("/") + "/rdd")
