@@ -17,6 +17,7 @@ from firmlake.plans.warehouse import Warehouse
 from firmlake.session import work_dir
 from firmlake.sources import convert, intake, manifest, pages
 from firmlake.sources.lake import read_table
+from firmlake.streaming import jobs as streaming
 
 # Default search term of the company search page.
 SEARCH_TERM = "kivi"
@@ -434,3 +435,34 @@ def incremental_refresh(spark: SparkSession, root: str, state: str | None = None
 def full_rebuild(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Verify every snapshot; only without problems reconvert everything, rebuild and publish."""
     return build.full_rebuild(spark, root, state or work_dir(spark, "rebuild"))
+
+
+# -- streaming -----------------------------------------------------------------
+def tax_release_stream_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-appearance values maintained over a stream of tax rows."""
+    return streaming.tax_release_stream_latest(spark, root)
+
+
+def tax_revision_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Revisions emitted once each over a stream of tax rows."""
+    return streaming.tax_revision_stream(spark, root)
+
+
+def register_stream_history(spark: SparkSession, root: str) -> DataFrame:
+    """Register history kept current over a stream of snapshot rows."""
+    return streaming.register_stream_history(spark, root)
+
+
+def landed_file_stream_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files labelled once each as they stream in."""
+    return streaming.landed_file_stream_intake(spark, root)
+
+
+def element_stream_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved report elements maintained over a stream of element rows."""
+    return streaming.element_stream_resolution(spark, root)
+
+
+def sector_panel_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Sector panel kept current over streams of tax and register rows."""
+    return streaming.sector_panel_stream(spark, root)

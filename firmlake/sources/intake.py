@@ -72,13 +72,18 @@ def snapshot_intake(landed: DataFrame, manifest: DataFrame) -> DataFrame:
     in an earlier complete landed file.  A new file's id is its retrieval date,
     or its retrieval time when its source already has a snapshot that day.
     """
-    files = measured(landed)
+    return label_files(measured(landed), manifest)
+
+
+def label_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """:func:`snapshot_intake` on already measured files (no bodies needed)."""
     known = manifest.select("source", "sha256").distinct().withColumn("__known", F.lit(True))
     days = (
         manifest.select("source", F.substring("retrieved_at_utc", 1, 10).alias("__day"))
         .distinct()
         .withColumn("__day_taken", F.lit(True))
     )
+    # One source's fetches of one content: small windows.
     content = Window.partitionBy("source", "sha256").orderBy("retrieved_at", "file_id")
     f = files.join(known, ["source", "sha256"], "left").withColumn(
         "__first", F.when(F.col("is_complete"), F.row_number().over(content) == 1)

@@ -13,5 +13,10 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one Parquet table; filters and projections push down to the scan."""
+    """Read one Parquet table; filters and projections push down to the scan.
+
+    The scan splits at Parquet row groups, so a lake written with row groups of
+    ``spark.sql.files.maxPartitionBytes`` or less reads with one task per row
+    group.
+    """
     return spark.read.parquet(table_path(root, name))
