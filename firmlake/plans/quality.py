@@ -281,3 +281,135 @@ def publication_gate(w: Warehouse) -> DataFrame:
     ]
     return _union(parts)
 
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+# Independent formulations over the raw tables, used to test the checks above.
+
+
+def _reference_sql() -> dict[str, str]:
+    from firmlake.plans.marts import COMPANY_QUARTER_FACTS_SQL, JOIN_COVERAGE_SQL
+    from firmlake.plans.register import REGISTER_HISTORY_SQL, STAGED_COMPANIES_SQL
+    from firmlake.plans.reports import ELEMENT_VALUES_SQL, REPORT_LINK_COVERAGE_SQL, STAGED_ELEMENTS_SQL, STAGED_REPORTS_SQL
+    from firmlake.plans.tax import QUARTERS_ALL_RELEASES_SQL, QUARTERS_LATEST_SQL, STAGED_TAX_SQL, TAX_REVISIONS_SQL
+    from firmlake.sources.manifest import SNAPSHOT_CATALOG_SQL
+
+    def nn(table, sql, col, where="true"):
+        return (
+            f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS n_rows, "
+            f"count(*) FILTER (WHERE {col} IS NULL) AS n_violations, "
+            f"count(*) FILTER (WHERE {col} IS NULL) = 0 AS passes FROM ({sql}) WHERE {where}"
+        )
+
+    not_null = " UNION ALL ".join(
+        [
+            nn("stage_taxpayer_years", STAGED_TAX_SQL, c) for c in ("registry_code", "tax_year", "release_date")
+        ]
+        + [nn("stage_companies", STAGED_COMPANIES_SQL, c) for c in ("registry_code", "snapshot_date")]
+        + [nn("stage_annual_reports", STAGED_REPORTS_SQL, c) for c in ("report_id", "registry_code", "fiscal_year")]
+        + [nn("stage_report_elements", STAGED_ELEMENTS_SQL, "element_code", "table_name <> 'PDF'")]
+    )
+    types = ", ".join(f"'{t}'" for t in ACCEPTED_TAXPAYER_TYPES)
+    codes = ", ".join(f"'{c}'" for c in ACCEPTED_STATUS_CODES)
+    accepted = f"""
+SELECT 'stage_taxpayer_years' AS table_name, 'taxpayer_type' AS column_name, taxpayer_type AS value, count(*) AS n_rows
+FROM ({STAGED_TAX_SQL}) WHERE taxpayer_type NOT IN ({types}) GROUP BY taxpayer_type
+UNION ALL
+SELECT 'stage_companies', 'status_code', status_code, count(*)
+FROM ({STAGED_COMPANIES_SQL}) WHERE status_code NOT IN ({codes}) GROUP BY status_code
+"""
+    relationship = f"""
+SELECT report_id, count(*) AS n_rows FROM ({STAGED_ELEMENTS_SQL}) e
+WHERE report_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ({STAGED_REPORTS_SQL}) r WHERE r.element_report_id = e.report_id)
+GROUP BY report_id
+"""
+    expression = f"""
+SELECT 'stage_taxpayer_years' AS table_name, _snapshot_id, _source_row, registry_code FROM ({STAGED_TAX_SQL})
+WHERE NOT coalesce(regexp_full_match(registry_code, '[0-9]{{8}}'), false)
+UNION ALL
+SELECT 'stage_companies', _snapshot_id, _source_row, registry_code FROM ({STAGED_COMPANIES_SQL})
+WHERE NOT coalesce(regexp_full_match(registry_code, '[0-9]{{8}}'), false)
+"""
+    scd2 = f"""
+WITH h AS ({REGISTER_HISTORY_SQL})
+SELECT registry_code, 'current_count' AS problem, CAST(count(*) FILTER (WHERE is_current) AS VARCHAR) AS detail
+FROM h GROUP BY registry_code HAVING count(*) FILTER (WHERE is_current) <> 1
+UNION ALL
+SELECT registry_code, 'gap_or_overlap', CAST(version_number AS VARCHAR) FROM (
+    SELECT *, lead(valid_from) OVER (PARTITION BY registry_code ORDER BY valid_from, version_number) AS nf FROM h
+) WHERE valid_to IS DISTINCT FROM nf
+"""
+    company_latest = f"(SELECT * FROM ({QUARTERS_LATEST_SQL}) WHERE taxpayer_type = 'Company')"
+    conservation = f"""
+SELECT 'unpivot' AS check_name, (SELECT count(*) FROM ({STAGED_TAX_SQL})) AS rows_before,
+    (SELECT count(*) FROM ({QUARTERS_ALL_RELEASES_SQL})) AS rows_after, 4 AS factor,
+    (SELECT count(*) FROM ({QUARTERS_ALL_RELEASES_SQL})) = 4 * (SELECT count(*) FROM ({STAGED_TAX_SQL})) AS passes
+UNION ALL
+SELECT 'enrichment', (SELECT count(*) FROM {company_latest}), (SELECT count(*) FROM ({COMPANY_QUARTER_FACTS_SQL})), 1,
+    (SELECT count(*) FROM ({COMPANY_QUARTER_FACTS_SQL})) = (SELECT count(*) FROM {company_latest})
+"""
+    sources = ", ".join(f"'{s}'" for s in PRIVACY_SOURCES)
+    ledger = f"""
+WITH l AS {company_latest}, v AS ({ELEMENT_VALUES_SQL}), k AS ({REPORT_LINK_COVERAGE_SQL}), c AS ({JOIN_COVERAGE_SQL}),
+q AS ({QUARTERS_ALL_RELEASES_SQL}), cat AS (SELECT * FROM ({SNAPSHOT_CATALOG_SQL}) WHERE source IN ({sources}))
+SELECT 'ingestion' AS area, 'conversion_drops' AS rule_id, (SELECT sum(rows_dropped) FROM cat)::BIGINT AS affected,
+    (SELECT sum(rows_total) FROM cat)::BIGINT AS out_of
+UNION ALL SELECT 'emta', 'unpublished', (SELECT count(*) FILTER (WHERE NOT is_published) FROM q), (SELECT count(*) FROM q)
+UNION ALL SELECT 'emta', 'no_value', (SELECT count(*) FILTER (WHERE NOT has_any_value) FROM l), (SELECT count(*) FROM l)
+UNION ALL SELECT 'emta', 'null_headcount', (SELECT count(*) FILTER (WHERE employees IS NULL) FROM l), (SELECT count(*) FROM l)
+UNION ALL SELECT 'emta', 'negative_turnover', (SELECT count(*) FILTER (WHERE turnover < 0) FROM l), (SELECT count(turnover) FROM l)
+UNION ALL SELECT 'emta', 'not_in_latest', (SELECT count(*) FILTER (WHERE NOT is_in_latest_release) FROM l), (SELECT count(*) FROM l)
+UNION ALL SELECT 'emta', 'revisions', (SELECT count(*) FROM ({TAX_REVISIONS_SQL})), (SELECT count(*) FROM l)
+UNION ALL SELECT 'annual_reports', 'identical_copies', (SELECT count(*) FILTER (WHERE resolution = 'identical_copies') FROM v),
+    (SELECT count(*) FROM v)
+UNION ALL SELECT 'annual_reports', 'conflicts', (SELECT count(*) FILTER (WHERE resolution = 'conflict') FROM v), (SELECT count(*) FROM v)
+UNION ALL SELECT 'annual_reports', 'pdf_rows', (SELECT sum(n_pdf_rows) FROM k)::BIGINT, (SELECT sum(n_element_rows) FROM k)::BIGINT
+UNION ALL SELECT 'annual_reports', 'no_elements', (SELECT count(*) FILTER (WHERE link_status = 'report_without_elements') FROM k),
+    (SELECT count(report_id) FROM k)
+UNION ALL SELECT 'annual_reports', 'pdf_only', (SELECT count(*) FILTER (WHERE link_status = 'pdf_elements_only') FROM k),
+    (SELECT count(report_id) FROM k)
+UNION ALL SELECT 'annual_reports', 'orphan_ids', (SELECT count(*) FILTER (WHERE link_status = 'elements_without_report') FROM k),
+    (SELECT count(*) FROM k)
+UNION ALL SELECT 'join', 'unmatched', (SELECT count(*) FILTER (WHERE NOT is_matched) FROM c), (SELECT count(*) FROM c)
+"""
+    shares = f"""
+SELECT *, row_number() OVER (ORDER BY share DESC NULLS LAST, area, rule_id) AS rank FROM (
+    SELECT area, rule_id, affected, out_of, affected::DOUBLE / nullif(out_of, 0) AS share FROM ({ledger})
+)
+"""
+    privacy = """
+SELECT _source, _snapshot_id, count(*) AS rows_total,
+    count(*) FILTER (WHERE taxpayer_type IS NOT NULL AND taxpayer_type NOT IN ('Self-employed person', 'Non-resident')) AS rows_kept,
+    count(*) FILTER (WHERE NOT (taxpayer_type IS NOT NULL AND taxpayer_type NOT IN ('Self-employed person', 'Non-resident')))
+        AS rows_dropped
+FROM tax_release_rows GROUP BY ALL
+UNION ALL
+SELECT _source, _snapshot_id, count(*),
+    count(*) FILTER (WHERE ettevotja_oiguslik_vorm IS DISTINCT FROM 'Füüsilisest isikust ettevõtja'),
+    count(*) FILTER (WHERE ettevotja_oiguslik_vorm = 'Füüsilisest isikust ettevõtja')
+FROM register_rows GROUP BY ALL
+"""
+    return {
+        "not_null_violations": not_null,
+        "accepted_values_violations": accepted,
+        "relationship_violations": relationship,
+        "expression_violations": expression,
+        "scd2_integrity_check": scd2,
+        "row_conservation_check": conservation,
+        "data_quality_ledger": ledger,
+        "ledger_shares": shares,
+        "privacy_filter_counts": privacy,
+    }
+
+
+_SQL = _reference_sql()
+NOT_NULL_VIOLATIONS_SQL = _SQL["not_null_violations"]
+ACCEPTED_VALUES_VIOLATIONS_SQL = _SQL["accepted_values_violations"]
+RELATIONSHIP_VIOLATIONS_SQL = _SQL["relationship_violations"]
+EXPRESSION_VIOLATIONS_SQL = _SQL["expression_violations"]
+SCD2_INTEGRITY_CHECK_SQL = _SQL["scd2_integrity_check"]
+ROW_CONSERVATION_CHECK_SQL = _SQL["row_conservation_check"]
+DATA_QUALITY_LEDGER_SQL = _SQL["data_quality_ledger"]
+LEDGER_SHARES_SQL = _SQL["ledger_shares"]
+PRIVACY_FILTER_COUNTS_SQL = _SQL["privacy_filter_counts"]

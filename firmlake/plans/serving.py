@@ -228,3 +228,105 @@ def ledger_shares(ledger: DataFrame) -> DataFrame:
     s = ledger.withColumn("share", ratio("affected", "out_of"))
     w = Window.orderBy(F.col("share").desc_nulls_last(), F.col("area").asc(), F.col("rule_id").asc())
     return s.select("area", "rule_id", "affected", "out_of", "share", F.row_number().over(w).cast("int").alias("rank"))
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+# Independent formulations over the sector-region panel SQL, used in tests.
+
+
+def _reference_sql() -> dict[str, str]:
+    from firmlake.plans.marts import COMPANY_DIMENSION_SQL, JOIN_COVERAGE_SQL, SECTOR_REGION_QUARTER_SQL
+
+    p = f"({SECTOR_REGION_QUARTER_SQL})"
+    d = f"(SELECT * FROM {p} WHERE region_group <> 'Unknown')"
+    metrics = " UNION ALL ".join(
+        f"SELECT year_quarter, tax_year, quarter, region_group, section_code, section_name, '{m}' AS metric, "
+        f"{m}::BIGINT AS total, {m}_matched_current_yoy AS cur, {m}_matched_previous_yoy AS prev FROM {d}"
+        for m in GROWTH_METRICS
+    )
+    headline = f"""
+WITH m AS ({metrics}),
+q AS (
+    SELECT year_quarter, sum(n_companies_reporting)::BIGINT AS n_companies_reporting,
+        sum(turnover_of_employers)::DOUBLE / nullif(sum(employees_of_employers)::DOUBLE, 0) AS turnover_per_employee
+    FROM {d} GROUP BY year_quarter
+)
+SELECT m.year_quarter, m.metric, sum(m.total)::BIGINT AS total,
+    sum(m.cur)::DOUBLE / nullif(sum(m.prev)::DOUBLE, 0) - 1 AS growth_yoy,
+    q.n_companies_reporting, q.turnover_per_employee
+FROM m JOIN q USING (year_quarter) GROUP BY m.year_quarter, m.metric, q.n_companies_reporting, q.turnover_per_employee
+"""
+    quarters = f"""
+SELECT year_quarter, CAST(tax_year AS VARCHAR) || ' Q' || CAST(quarter AS VARCHAR) AS label,
+    row_number() OVER (ORDER BY year_quarter DESC) AS seq
+FROM (SELECT DISTINCT year_quarter, tax_year, quarter FROM {p})
+"""
+    by_region = f"""
+SELECT year_quarter, CAST(tax_year AS VARCHAR) || ' Q' || CAST(quarter AS VARCHAR) AS label, region_group, metric,
+    sum(cur)::BIGINT AS cur, sum(prev)::BIGINT AS prev, sum(cur)::DOUBLE / sum(prev)::DOUBLE - 1 AS growth
+FROM ({metrics}) GROUP BY year_quarter, tax_year, quarter, region_group, metric HAVING sum(prev) > 0
+"""
+    by_sector = f"""
+WITH g AS (
+    SELECT year_quarter, metric, section_code, min(section_name) AS section_name,
+        sum(cur)::BIGINT AS cur, sum(prev)::BIGINT AS prev
+    FROM ({metrics}) WHERE section_code <> '?' GROUP BY year_quarter, metric, section_code HAVING sum(prev) > 0
+)
+SELECT *, cur::DOUBLE / prev::DOUBLE - 1 AS growth,
+    row_number() OVER (PARTITION BY year_quarter, metric ORDER BY cur::DOUBLE / prev::DOUBLE - 1 DESC, section_code) AS rank
+FROM g
+"""
+    per_employee = f"""
+WITH g AS (
+    SELECT year_quarter, region_group, sum(turnover_of_employers)::BIGINT AS turnover_of_employers,
+        sum(employees_of_employers)::BIGINT AS employees_of_employers
+    FROM {d} GROUP BY year_quarter, region_group HAVING sum(employees_of_employers) > 0
+)
+SELECT *, turnover_of_employers::DOUBLE / employees_of_employers AS turnover_per_employee,
+    row_number() OVER (PARTITION BY year_quarter
+        ORDER BY turnover_of_employers::DOUBLE / employees_of_employers DESC, region_group) AS rank
+FROM g
+"""
+    sums = ", ".join(f"sum({c})::BIGINT AS {c}" for c in ROLLUP_SUMS)
+    rollup = f"""
+SELECT *, employees_matched_current_yoy::DOUBLE / nullif(employees_matched_previous_yoy, 0) - 1 AS employees_growth_yoy,
+    turnover_matched_current_yoy::DOUBLE / nullif(turnover_matched_previous_yoy, 0) - 1 AS turnover_growth_yoy
+FROM (SELECT year_quarter, region_group, {sums} FROM {p} GROUP BY year_quarter, region_group)
+"""
+    search = f"""
+SELECT row_number() OVER (ORDER BY is_in_register_now DESC, company_name ASC NULLS LAST, registry_code) AS rank,
+    registry_code, company_name, is_in_register_now, section_code, region_group
+FROM ({COMPANY_DIMENSION_SQL})
+WHERE registry_code = 'kivi' OR contains(lower(company_name), 'kivi')
+ORDER BY rank LIMIT 50
+"""
+    coverage = f"""
+WITH c AS ({JOIN_COVERAGE_SQL}), q AS (SELECT max(last_reporting_year_quarter) AS q FROM c),
+g AS (
+    SELECT match_reason, count(*) AS n_companies,
+        count(*) FILTER (WHERE last_reporting_year_quarter = (SELECT q FROM q)) AS n_reporting_newest_quarter
+    FROM c GROUP BY match_reason
+)
+SELECT *, row_number() OVER (ORDER BY n_companies DESC, match_reason) AS rank FROM g
+"""
+    return {
+        "headline_metrics": headline,
+        "available_quarters": quarters,
+        "growth_by_region": by_region,
+        "growth_by_sector": by_sector,
+        "turnover_per_employee": per_employee,
+        "region_quarter_rollup": rollup,
+        "company_search": search,
+        "coverage_summary": coverage,
+    }
+
+
+_SQL = _reference_sql()
+HEADLINE_METRICS_SQL = _SQL["headline_metrics"]
+AVAILABLE_QUARTERS_SQL = _SQL["available_quarters"]
+GROWTH_BY_REGION_SQL = _SQL["growth_by_region"]
+GROWTH_BY_SECTOR_SQL = _SQL["growth_by_sector"]
+TURNOVER_PER_EMPLOYEE_SQL = _SQL["turnover_per_employee"]
+REGION_QUARTER_ROLLUP_SQL = _SQL["region_quarter_rollup"]
+COMPANY_SEARCH_SQL = _SQL["company_search"]
+COVERAGE_SUMMARY_SQL = _SQL["coverage_summary"]

@@ -221,3 +221,71 @@ __all__ = [
     "with_snapshot_ids",
     "zip_member_check",
 ]
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+# Independent formulations over the landed files and the manifest, used in tests.
+
+SOURCE_ROUTING_SQL = """
+SELECT file_id, source,
+    CASE WHEN starts_with(source, 'rik_elements_') THEN 'rik_elements' WHEN starts_with(source, 'emta_') THEN 'emta'
+         WHEN source IN ('rik_basic', 'rik_reports_general') THEN source END AS family,
+    CASE WHEN starts_with(source, 'emta_') THEN ',' ELSE ';' END AS delimiter,
+    CASE WHEN starts_with(source, 'rik_elements_') THEN TRY_CAST(substr(source, 14) AS INTEGER) END AS element_year,
+    coalesce(starts_with(source, 'emta_') OR source = 'rik_basic', false) AS has_privacy_rule,
+    CASE WHEN source = 'rik_basic' THEN 2 WHEN starts_with(source, 'emta_') THEN 100
+         WHEN source = 'rik_reports_general' OR starts_with(source, 'rik_elements_') THEN 40 END AS warn_days,
+    CASE WHEN source = 'rik_basic' THEN 4 WHEN starts_with(source, 'emta_') THEN 120
+         WHEN source = 'rik_reports_general' OR starts_with(source, 'rik_elements_') THEN 70 END AS error_days
+FROM landed_files
+"""
+
+_MEASURED_SQL = """
+    SELECT file_id, source, retrieved_at, octet_length(content) AS size_bytes,
+        content_length IS NULL OR coalesce(TRY_CAST(content_length AS BIGINT) = octet_length(content), false) AS is_complete,
+        sha256(content) AS sha
+    FROM landed_files
+"""
+
+SNAPSHOT_INTAKE_SQL = f"""
+WITH f AS ({_MEASURED_SQL}),
+lab AS (
+    SELECT f.*,
+        CASE WHEN NOT is_complete THEN 'incomplete'
+             WHEN EXISTS (SELECT 1 FROM snapshot_manifest m WHERE m.source = f.source AND m.sha256 = f.sha)
+               OR EXISTS (SELECT 1 FROM f f2 WHERE f2.is_complete AND f2.source = f.source AND f2.sha = f.sha
+                          AND (f2.retrieved_at < f.retrieved_at OR (f2.retrieved_at = f.retrieved_at AND f2.file_id < f.file_id)))
+             THEN 'unchanged' ELSE 'new' END AS result
+    FROM f
+)
+SELECT file_id, source, result, CASE WHEN is_complete THEN sha END AS sha256,
+    CASE WHEN is_complete THEN size_bytes END AS size_bytes,
+    CASE WHEN result = 'new' THEN
+        CASE WHEN EXISTS (SELECT 1 FROM snapshot_manifest m WHERE m.source = lab.source
+                          AND left(m.retrieved_at_utc, 10) = strftime(lab.retrieved_at, '%Y-%m-%d'))
+               OR EXISTS (SELECT 1 FROM lab l2 WHERE l2.result = 'new' AND l2.source = lab.source
+                          AND strftime(l2.retrieved_at, '%Y-%m-%d') = strftime(lab.retrieved_at, '%Y-%m-%d')
+                          AND (l2.retrieved_at < lab.retrieved_at OR (l2.retrieved_at = lab.retrieved_at AND l2.file_id < lab.file_id)))
+             THEN strftime(lab.retrieved_at, '%Y-%m-%dT%H%M%SZ') ELSE strftime(lab.retrieved_at, '%Y-%m-%d') END
+    END AS snapshot_id
+FROM lab
+"""
+
+SNAPSHOT_VERIFICATION_SQL = f"""
+WITH f AS (SELECT * FROM ({_MEASURED_SQL}) WHERE is_complete),
+store AS (
+    SELECT source, sha, size_bytes FROM (
+        SELECT *, row_number() OVER (PARTITION BY source, sha ORDER BY retrieved_at, file_id) AS rn FROM f
+    ) WHERE rn = 1
+),
+m AS (
+    SELECT *, row_number() OVER (PARTITION BY source, sha256 ORDER BY retrieved_at_utc, local_path) AS n
+    FROM snapshot_manifest
+),
+j AS (SELECT m.*, s.sha AS s_sha, s.size_bytes AS s_size FROM m LEFT JOIN store s ON s.source = m.source AND s.sha = m.sha256)
+SELECT source, sha256, local_path, retrieved_at_utc, 'duplicate_entry' AS problem FROM j WHERE n > 1
+UNION ALL
+SELECT source, sha256, local_path, retrieved_at_utc,
+    CASE WHEN s_sha IS NULL THEN 'missing' WHEN s_size <> TRY_CAST(size_bytes AS BIGINT) THEN 'wrong_size' END
+FROM j WHERE s_sha IS NULL OR s_size <> TRY_CAST(size_bytes AS BIGINT)
+"""

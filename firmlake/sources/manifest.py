@@ -201,3 +201,97 @@ def lake_freshness(lake_tables: list[DataFrame], now: str) -> DataFrame:
     warn, err = family_limits(source_family("_source"))
     status = F.when(F.col("age_days") > err, F.lit("error")).when(F.col("age_days") > warn, F.lit("warn")).otherwise(F.lit("ok"))
     return per.select("_source", "newest_retrieved_at", age.alias("age_days")).withColumn("status", status)
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+# Independent formulations over the log tables, used to test the jobs above.
+
+_MANIFEST_IDS_SQL = """
+    WITH m AS (
+        SELECT *, strptime(retrieved_at_utc, '%Y-%m-%dT%H:%M:%SZ') AS ts, left(retrieved_at_utc, 10) AS day
+        FROM snapshot_manifest
+    )
+    SELECT m.*, CASE WHEN EXISTS (
+            SELECT 1 FROM m m2 WHERE m2.source = m.source AND m2.day = m.day AND m2.sha256 <> m.sha256 AND m2.ts < m.ts
+        ) THEN strftime(m.ts, '%Y-%m-%dT%H%M%SZ') ELSE m.day END AS snapshot_id
+    FROM m
+"""
+
+SNAPSHOT_CATALOG_SQL = f"""
+SELECT m.source, m.snapshot_id, m.sha256, m.ts AS retrieved_at,
+    strptime(m.last_modified_utc, '%Y-%m-%dT%H:%M:%SZ') AS last_modified,
+    CAST(m.cutoff_date AS DATE) AS cutoff_date, CAST(m.size_bytes AS BIGINT) AS size_bytes, m.local_path,
+    l.converter_version, CAST(l.rows_total AS BIGINT) AS rows_total, CAST(l.rows_kept AS BIGINT) AS rows_kept,
+    CAST(l.rows_dropped AS BIGINT) AS rows_dropped, l.source IS NOT NULL AS is_converted
+FROM ({_MANIFEST_IDS_SQL}) m
+LEFT JOIN conversion_log l ON l.source = m.source AND l.snapshot_id = m.snapshot_id AND l.sha256 = m.sha256
+"""
+
+SNAPSHOT_LISTING_SQL = f"""
+WITH m AS ({_MANIFEST_IDS_SQL}),
+s AS (SELECT source, max(ts) AS newest_retrieved_at,
+        max(strptime(last_modified_utc, '%Y-%m-%dT%H:%M:%SZ')) AS newest_last_modified FROM m GROUP BY source)
+SELECT m.source, m.snapshot_id, m.sha256, left(m.sha256, 12) AS hash_prefix, min(m.ts) AS retrieved_at,
+    s.newest_retrieved_at, s.newest_last_modified
+FROM m JOIN s USING (source) GROUP BY m.source, m.snapshot_id, m.sha256, s.newest_retrieved_at, s.newest_last_modified
+"""
+
+PENDING_CONVERSIONS_SQL = f"""
+WITH snaps AS (SELECT DISTINCT source, snapshot_id, sha256 FROM ({_MANIFEST_IDS_SQL}))
+SELECT s.source, s.snapshot_id, s.sha256,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM conversion_log l WHERE l.source = s.source AND l.snapshot_id = s.snapshot_id)
+            THEN 'never_converted'
+         WHEN EXISTS (SELECT 1 FROM conversion_log l WHERE l.source = s.source AND l.snapshot_id = s.snapshot_id
+                      AND l.sha256 <> s.sha256) THEN 'hash_changed'
+         ELSE 'older_version' END AS reason
+FROM snaps s
+WHERE NOT EXISTS (
+    SELECT 1 FROM conversion_log l WHERE l.source = s.source AND l.snapshot_id = s.snapshot_id
+        AND l.sha256 = s.sha256 AND l.converter_version = '2'
+)
+"""
+
+_LIMITS_SQL = """
+    CASE WHEN {s} = 'rik_basic' THEN 2 WHEN {s} LIKE 'emta\\_%' ESCAPE '\\' THEN 100
+         WHEN {s} = 'rik_reports_general' OR {s} LIKE 'rik\\_elements\\_%' ESCAPE '\\' THEN 40 END AS warn_days,
+    CASE WHEN {s} = 'rik_basic' THEN 4 WHEN {s} LIKE 'emta\\_%' ESCAPE '\\' THEN 120
+         WHEN {s} = 'rik_reports_general' OR {s} LIKE 'rik\\_elements\\_%' ESCAPE '\\' THEN 70 END AS error_days
+"""
+
+SOURCE_FRESHNESS_SQL = f"""
+WITH t AS (
+    SELECT source, strptime(retrieved_at_utc, '%Y-%m-%dT%H:%M:%SZ') AS chk,
+        coalesce(strptime(last_modified_utc, '%Y-%m-%dT%H:%M:%SZ'), strptime(retrieved_at_utc, '%Y-%m-%dT%H:%M:%SZ')) AS content
+    FROM snapshot_manifest
+    UNION ALL
+    SELECT source, strptime(checked_at_utc, '%Y-%m-%dT%H:%M:%SZ'), NULL FROM fetch_checks
+),
+g AS (
+    SELECT source, max(chk) AS last_check, max(content) AS last_content,
+        round_even(epoch(TIMESTAMP '2026-10-12 12:00:00' - max(chk)) / 86400.0, 1) AS check_age_days,
+        round_even(epoch(TIMESTAMP '2026-10-12 12:00:00' - max(content)) / 86400.0, 1) AS content_age_days,
+        {_LIMITS_SQL.format(s='source')}
+    FROM t GROUP BY source
+)
+SELECT source, last_check, last_content, check_age_days, content_age_days,
+    CASE WHEN check_age_days IS NULL OR content_age_days IS NULL THEN 'error'
+         WHEN greatest(check_age_days, content_age_days) > error_days THEN 'error'
+         WHEN greatest(check_age_days, content_age_days) > warn_days THEN 'warn' ELSE 'ok' END AS status
+FROM g
+"""
+
+LAKE_FRESHNESS_SQL = f"""
+WITH t AS (
+    SELECT _source, _retrieved_at FROM tax_release_rows UNION ALL SELECT _source, _retrieved_at FROM register_rows
+    UNION ALL SELECT _source, _retrieved_at FROM report_rows UNION ALL SELECT _source, _retrieved_at FROM element_rows
+),
+g AS (
+    SELECT _source, max(_retrieved_at) AS newest_retrieved_at,
+        epoch(TIMESTAMP '2026-10-12 12:00:00' - max(_retrieved_at)) / 86400.0 AS age_days,
+        {_LIMITS_SQL.format(s='_source')}
+    FROM t GROUP BY _source
+)
+SELECT _source, newest_retrieved_at, age_days,
+    CASE WHEN age_days > error_days THEN 'error' WHEN age_days > warn_days THEN 'warn' ELSE 'ok' END AS status
+FROM g
+"""

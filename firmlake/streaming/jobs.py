@@ -329,3 +329,33 @@ def sector_panel_stream(
     history = register.register_history(register.sightings(companies, register.observation_calendar(companies)))
     facts = marts.company_quarter_facts(latest, attrs, history)
     return marts.sector_region_quarter(facts, sections)
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+# After every row has arrived, each stream equals its batch counterpart; these
+# project the batch reference SQL onto the stream's columns.
+
+
+def _reference_sql() -> dict[str, str]:
+    from firmlake.plans.register import REGISTER_HISTORY_SQL
+    from firmlake.plans.reports import ELEMENT_VALUES_SQL
+    from firmlake.plans.tax import QUARTERS_LATEST_SQL, TAX_REVISIONS_SQL
+
+    latest_cols = (
+        "registry_code, tax_year, quarter, taxpayer_type, state_taxes, labour_taxes, turnover, employees, "
+        "value_release_date, is_in_latest_release, n_releases_seen"
+    )
+    return {
+        "tax_release_stream_latest": f"SELECT {latest_cols} FROM ({QUARTERS_LATEST_SQL})",
+        "tax_revision_stream": f"SELECT {', '.join(REVISION_COLUMNS)} FROM ({TAX_REVISIONS_SQL})",
+        "element_stream_resolution": "SELECT element_report_id, element_code, value, resolution, n_rows, min_value, max_value "
+        f"FROM ({ELEMENT_VALUES_SQL})",
+        "register_stream_history": f"SELECT {', '.join(STREAM_HISTORY_COLUMNS)} FROM ({REGISTER_HISTORY_SQL})",
+    }
+
+
+_SQL = _reference_sql()
+TAX_RELEASE_STREAM_LATEST_SQL = _SQL["tax_release_stream_latest"]
+TAX_REVISION_STREAM_SQL = _SQL["tax_revision_stream"]
+ELEMENT_STREAM_RESOLUTION_SQL = _SQL["element_stream_resolution"]
+REGISTER_STREAM_HISTORY_SQL = _SQL["register_stream_history"]
