@@ -20,7 +20,8 @@ a partition is bounded by the number of periods, not by the data volume.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,3 +100,101 @@ def asof_join(
         *[F.col(f"__left.{c}").alias(c) for c in left_cols],
         *[F.col(f"__match.{c}").alias(f"{prefix}{c}") for c in right_cols],
     )
+
+
+@dataclass
+class AsofSide:
+    """One right side of :func:`asof_join_many`."""
+
+    df: DataFrame
+    on: str
+    cols: Sequence[str]
+    direction: str = "backward"
+    strict: bool = False
+    prefix: str = ""
+    tiebreak: Sequence[str] = field(default_factory=tuple)
+
+
+def asof_join_many(
+    left: DataFrame,
+    by: Sequence[str],
+    left_on: str,
+    sides: Sequence[AsofSide],
+    partition_aggs: Sequence[tuple[str, int, Callable]] = (),
+) -> DataFrame:
+    """Several as-of joins on the same key in one shuffle.
+
+    All sides are tagged and unioned once; every side gets its own running
+    window over the same ``partitionBy(by)``, so Spark exchanges the union a
+    single time and only re-sorts inside each partition.  ``partition_aggs``
+    adds per-key aggregates of a side's rows over the whole partition, given as
+    ``(name, side_index, fn)`` where ``fn`` maps the side's payload
+    struct column to an aggregate Column.  Same matching rules as
+    :func:`asof_join`; one output row per left row.
+    """
+    by = list(by)
+    left_cols = left.columns
+    left_type = left.select(F.struct(*[F.col(c) for c in left_cols]).alias("s")).schema["s"].dataType
+    payload_types = [
+        s.df.select(F.struct(*[F.col(c) for c in s.cols]).alias("s")).schema["s"].dataType for s in sides
+    ]
+    t_type = left.schema[left_on].dataType
+
+    def tagged(df: DataFrame, kind: int, t: str, left_struct, payloads, tbs) -> DataFrame:
+        return df.select(
+            *[F.col(c).alias(f"__by{i}") for i, c in enumerate(by)],
+            F.col(t).cast(t_type).alias("__t"),
+            F.lit(kind).alias("__kind"),
+            left_struct.alias("__left"),
+            *[p.alias(f"__r{i}") for i, p in enumerate(payloads)],
+            *[tb.alias(name) for name, tb in tbs],
+        )
+
+    tb_names = [(i, j, f"__tb{i}_{j}", s.df.schema[c].dataType) for i, s in enumerate(sides) for j, c in enumerate(s.tiebreak)]
+    null_tbs = [(name, F.lit(None).cast(dt)) for _, _, name, dt in tb_names]
+    parts = [
+        tagged(
+            left,
+            -1,
+            left_on,
+            F.struct(*[F.col(c) for c in left_cols]),
+            [F.lit(None).cast(pt) for pt in payload_types],
+            null_tbs,
+        )
+    ]
+    for i, s in enumerate(sides):
+        valid = s.df
+        for c in by + [s.on]:
+            valid = valid.where(F.col(c).isNotNull())
+        payloads = [
+            F.struct(*[F.col(c) for c in s.cols]) if k == i else F.lit(None).cast(pt) for k, pt in enumerate(payload_types)
+        ]
+        tbs = [
+            (name, F.col(sides[si].tiebreak[sj]) if si == i else F.lit(None).cast(dt)) for si, sj, name, dt in tb_names
+        ]
+        parts.append(tagged(valid, i, s.on, F.lit(None).cast(left_type), payloads, tbs))
+    both = parts[0]
+    for p in parts[1:]:
+        both = both.unionByName(p)
+
+    part = Window.partitionBy(*[F.col(f"__by{i}") for i in range(len(by))])
+    out = both
+    for i, s in enumerate(sides):
+        # Equal times: this side's rows before left rows when inclusive, after when strict.
+        rank = F.when(F.col("__kind") == i, F.lit(2 if s.strict else 0)).otherwise(F.lit(1))
+        if s.direction == "backward":
+            t_order = F.col("__t").asc_nulls_first()
+            tbs = [F.col(name).asc_nulls_first() for si, _, name, _ in tb_names if si == i]
+        else:
+            t_order = F.col("__t").desc_nulls_first()
+            tbs = [F.col(name).desc_nulls_last() for si, _, name, _ in tb_names if si == i]
+        w = part.orderBy(t_order, rank, *tbs).rowsBetween(Window.unboundedPreceding, 0)
+        out = out.withColumn(f"__m{i}", F.last(f"__r{i}", ignorenulls=True).over(w))
+    for name, i, fn in partition_aggs:
+        out = out.withColumn(name, fn(F.col(f"__r{i}")).over(part))
+    out = out.where(F.col("__kind") == -1)
+    return out.select(
+        *[F.col(f"__left.{c}").alias(c) for c in left_cols],
+        *[F.col(f"__m{i}.{c}").alias(f"{s.prefix}{c}") for i, s in enumerate(sides) for c in s.cols],
+        *[F.col(name) for name, _, _ in partition_aggs],
+    )

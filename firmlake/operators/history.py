@@ -120,11 +120,8 @@ def absence_versions(
     absent_values = absent_values or {}
     w = Window.partitionBy(key).orderBy("valid_from")
     nxt = versions.withColumn("__next_from", F.lead("valid_from").over(w))
-    gaps = nxt.where(
-        F.col("valid_to").isNotNull()
-        & (F.col("__next_from").isNull() | (F.col("__next_from") != F.col("valid_to")))
-    )
-    cols = [c for c in versions.columns]
+    gap = F.col("valid_to").isNotNull() & (F.col("__next_from").isNull() | (F.col("__next_from") != F.col("valid_to")))
+    cols = list(versions.columns)
     absent_cols = []
     for c in cols:
         dtype = versions.schema[c].dataType
@@ -144,9 +141,10 @@ def absence_versions(
             absent_cols.append(F.lit(absent_values[c]).cast(dtype).alias(c))
         else:
             absent_cols.append(F.lit(None).cast(dtype).alias(c))
-    absent = gaps.select(*absent_cols)
-    allv = versions.unionByName(absent)
-    numbered = allv.withColumn("version_number", F.row_number().over(w).cast("int")).withColumn(
+    present = F.struct(*[F.col(c) for c in cols])
+    absent = F.struct(*absent_cols)
+    # One pass: each version emits itself and, after a gap, its absence.
+    both = nxt.select(F.explode(F.array_compact(F.array(present, F.when(gap, absent)))).alias("__v")).select("__v.*")
+    return both.withColumn("version_number", F.row_number().over(w).cast("int")).withColumn(
         "is_current", F.col("valid_to").isNull()
     )
-    return numbered
