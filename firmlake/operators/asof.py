@@ -133,7 +133,7 @@ def asof_join_many(
     :func:`asof_join`; one output row per left row.
     """
     by = list(by)
-    left_cols = left.columns
+    left_cols = [c for c in left.columns if c not in by]
     left_type = left.select(F.struct(*[F.col(c) for c in left_cols]).alias("s")).schema["s"].dataType
     payload_types = [
         s.df.select(F.struct(*[F.col(c) for c in s.cols]).alias("s")).schema["s"].dataType for s in sides
@@ -142,7 +142,7 @@ def asof_join_many(
 
     def tagged(df: DataFrame, kind: int, t: str, left_struct, payloads, tbs) -> DataFrame:
         return df.select(
-            *[F.col(c).alias(f"__by{i}") for i, c in enumerate(by)],
+            *[F.col(c) for c in by],
             F.col(t).cast(t_type).alias("__t"),
             F.lit(kind).alias("__kind"),
             left_struct.alias("__left"),
@@ -177,7 +177,9 @@ def asof_join_many(
     for p in parts[1:]:
         both = both.unionByName(p)
 
-    part = Window.partitionBy(*[F.col(f"__by{i}") for i in range(len(by))])
+    # Keys keep their names, so the result stays hash-partitioned by them and a
+    # later window or aggregate on the same keys needs no new shuffle.
+    part = Window.partitionBy(*[F.col(c) for c in by])
     out = both
     for i, s in enumerate(sides):
         # Equal times: this side's rows before left rows when inclusive, after when strict.
@@ -194,7 +196,7 @@ def asof_join_many(
         out = out.withColumn(name, fn(F.col(f"__r{i}")).over(part))
     out = out.where(F.col("__kind") == -1)
     return out.select(
-        *[F.col(f"__left.{c}").alias(c) for c in left_cols],
+        *[F.col(c) if c in by else F.col(f"__left.{c}").alias(c) for c in left.columns],
         *[F.col(f"__m{i}.{c}").alias(f"{s.prefix}{c}") for i, s in enumerate(sides) for c in s.cols],
         *[F.col(name) for name, _, _ in partition_aggs],
     )
