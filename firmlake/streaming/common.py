@@ -19,6 +19,9 @@ from firmlake.session import work_dir
 from firmlake.sources.lake import table_path
 
 MARKER = "_COMMITTED"
+# Layout version of stream state; a new layout starts fresh state folders
+# instead of resuming from checkpoints it cannot read.
+STATE_VERSION = "s2"
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,7 +43,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
 def state_dir(spark: SparkSession, job: str, root: str) -> str:
     """Checkpoint and state folder of one streaming job over one input root."""
     key = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
-    return work_dir(spark, f"streams/{job}/{key}")
+    return work_dir(spark, f"streams/{STATE_VERSION}/{job}/{key}")
 
 
 def _fs(spark: SparkSession, path: str):
