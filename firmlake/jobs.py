@@ -123,6 +123,13 @@ def register_history(spark: SparkSession, root: str) -> DataFrame:
     return _w(spark, root).register_history
 
 
+def register_change_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Companies starting a register version per date and reason."""
+    from firmlake.plans.register import change_summary
+
+    return change_summary(change_events(_w(spark, root).sightings))
+
+
 # -- annual reports ----------------------------------------------------------
 def annual_reports_latest(spark: SparkSession, root: str) -> DataFrame:
     """Newest annual report per company and fiscal year."""
@@ -154,6 +161,11 @@ def element_pivot(spark: SparkSession, root: str) -> DataFrame:
     return rep.element_pivot(_w(spark, root).element_values)
 
 
+def element_conflict_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Conflicting report figures per element code and fiscal year."""
+    return rep.element_conflict_summary(_w(spark, root).element_values)
+
+
 def annual_fundamentals(spark: SparkSession, root: str) -> DataFrame:
     """Company by fiscal year fundamentals with the sector at period end."""
     return _w(spark, root).annual_fundamentals

@@ -68,7 +68,8 @@ def measured(landed: DataFrame) -> DataFrame:
 def snapshot_intake(landed: DataFrame, manifest: DataFrame) -> DataFrame:
     """Label each landed file ``incomplete``, ``new`` or ``unchanged``; give new content an id.
 
-    Content is unchanged when its (source, sha256) is already in the manifest or
+    Every file reports its byte length; an incomplete one has no hash and no
+    snapshot id.  Content is unchanged when its (source, sha256) is already in the manifest or
     in an earlier complete landed file.  A new file's id is its retrieval date,
     or its retrieval time when its source already has a snapshot that day.
     """
@@ -103,14 +104,7 @@ def label_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
             F.date_format("retrieved_at", SNAPSHOT_TIME_FORMAT)
         ),
     )
-    return f.select(
-        "file_id",
-        "source",
-        "result",
-        "sha256",
-        F.when(F.col("is_complete"), F.col("size_bytes")).alias("size_bytes"),
-        sid.alias("snapshot_id"),
-    )
+    return f.select("file_id", "source", "result", "sha256", "size_bytes", sid.alias("snapshot_id"))
 
 
 def http_date(c: str) -> F.Column:
@@ -258,8 +252,7 @@ lab AS (
              THEN 'unchanged' ELSE 'new' END AS result
     FROM f
 )
-SELECT file_id, source, result, CASE WHEN is_complete THEN sha END AS sha256,
-    CASE WHEN is_complete THEN size_bytes END AS size_bytes,
+SELECT file_id, source, result, CASE WHEN is_complete THEN sha END AS sha256, size_bytes,
     CASE WHEN result = 'new' THEN
         CASE WHEN EXISTS (SELECT 1 FROM snapshot_manifest m WHERE m.source = lab.source
                           AND left(m.retrieved_at_utc, 10) = strftime(lab.retrieved_at, '%Y-%m-%d'))

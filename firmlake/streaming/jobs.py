@@ -281,14 +281,7 @@ def landed_file_stream_intake(
 
     run_to_end(files.writeStream.option("checkpointLocation", f"{state}/checkpoint").foreachBatch(sink))
     last = labelled.latest()
-    return last.select(
-        "file_id",
-        "source",
-        "result",
-        "sha256",
-        F.when(F.col("is_complete"), F.col("size_bytes")).alias("size_bytes"),
-        "snapshot_id",
-    )
+    return last.select("file_id", "source", "result", "sha256", "size_bytes", "snapshot_id")
 
 
 # -- sector panel --------------------------------------------------------------------------

@@ -75,3 +75,9 @@ def test_swapped_nulls_are_a_change(spark):
     rows = [("E", 1, "X", None), ("E", 2, None, "X")]
     hist = register.register_history(_sightings(spark, rows))
     assert hist.count() == 2
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_change_summary_matches_reference_sql(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    assert_same_rows(jobs.register_change_summary(spark, root), root, register.REGISTER_CHANGE_SUMMARY_SQL)
