@@ -42,9 +42,9 @@ def hot_keys(df: DataFrame, keys: Sequence[str], threshold: int) -> DataFrame:
     )
 
 
-def _with_segments(df: DataFrame, keys: Sequence[str], segment: Column, threshold: int) -> DataFrame:
-    hot = F.broadcast(hot_keys(df, keys, threshold))
-    tagged = df.join(hot, on=list(keys), how="left").withColumn("__segval", segment)
+def _with_segments(df: DataFrame, keys: Sequence[str], segment: Column, hot: DataFrame) -> DataFrame:
+    # At most rows / threshold hot keys: a proven bound, so the list is broadcast.
+    tagged = df.join(F.broadcast(hot), on=list(keys), how="left").withColumn("__segval", segment)
     seg_type = tagged.schema["__segval"].dataType
     if not isinstance(seg_type, T.StructType):
         raise TypeError("segment must be a struct column")
@@ -70,7 +70,9 @@ def segmented_lag(
     column of ``order`` and ``cols``; equivalent to ``lag`` over
     ``partitionBy(keys).orderBy(order)``.  ``segment`` is a struct expression
     that never decreases along ``order``; hot keys are split by it.  Without a
-    segment this is a plain window.
+    segment, or when no key exceeds ``hot_threshold`` (checked with one small
+    aggregate whose row count is the only thing collected), this is one plain
+    window.
     """
     keys, order, cols = list(keys), list(order), list(cols)
     carried = order + [c for c in cols if c not in order]
@@ -85,7 +87,11 @@ def segmented_lag(
         ]
         return out.select(*[F.col(c) for c in df.columns], *extra)
 
-    seg = _with_segments(df, keys, segment, hot_threshold)
+    hot = hot_keys(df, keys, hot_threshold)
+    # Only a count reaches the driver; without hot keys one plain window is cheapest.
+    if hot.limit(1).count() == 0:
+        return segmented_lag(df, keys, order, cols, None, prefix)
+    seg = _with_segments(df, keys, segment, hot)
     w = Window.partitionBy(*keys, SEG).orderBy(*sort)
     within = seg.withColumn("__prev_in", F.lag(payload).over(w))
     tails = within.groupBy(*keys, SEG).agg(

@@ -84,7 +84,8 @@ def quarters_latest(all_releases: DataFrame) -> DataFrame:
         order=APPEARANCE_ORDER,
         count_as="n_releases_seen",
     )
-    # Bounded by the number of tax years: safe to broadcast.
+    # A two-column aggregate, one row per tax year, broadcast back.  (Taking it
+    # from the winners instead would recompute the whole winner aggregate.)
     newest = F.broadcast(published.groupBy("tax_year").agg(F.max("release_date").alias("__newest_release")))
     joined = top.join(newest, on="tax_year", how="left")
     return joined.select(
