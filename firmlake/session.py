@@ -35,6 +35,7 @@ def build_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for k, v in {**REQUIRED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
@@ -71,3 +72,16 @@ def ensure_checkpoint_dir(spark: SparkSession, base: str) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base.rstrip("/") + "/rdd")
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and read it back, cutting its lineage.
+
+    For reduced tables (one row per company and year, or smaller) that a plan
+    consumes in more than one branch: without this, Spark recomputes the whole
+    upstream plan for every branch.  Runs eagerly; the files live in the
+    shared ``spark.checkpoint.dir`` and survive executor loss.
+    """
+    spark = df.sparkSession
+    work_dir(spark, "checkpoints")
+    return df.checkpoint(eager=True)
