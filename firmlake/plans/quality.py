@@ -123,25 +123,55 @@ def data_quality_ledger(w: Warehouse, catalog: DataFrame) -> DataFrame:
     links = w.report_link_coverage
     coverage = w.join_coverage
     n = F.count(F.lit(1))
+    # The tax rules read three tables; one tagged union feeds a single aggregate,
+    # so each table is computed once.
+    tax_rows = (
+        w.quarters_all_releases.select(
+            F.lit("Q").alias("__t"),
+            "is_published",
+            F.lit(None).cast("boolean").alias("has_any_value"),
+            F.lit(None).cast("int").alias("employees"),
+            F.lit(None).cast("bigint").alias("turnover"),
+            F.lit(None).cast("boolean").alias("is_in_latest_release"),
+        )
+        .unionByName(
+            L.select(
+                F.lit("L").alias("__t"),
+                F.lit(None).cast("boolean").alias("is_published"),
+                "has_any_value",
+                "employees",
+                "turnover",
+                "is_in_latest_release",
+            )
+        )
+        .unionByName(
+            revisions.select(
+                F.lit("R").alias("__t"),
+                *[F.lit(None).cast(t).alias(c) for c, t in (
+                    ("is_published", "boolean"),
+                    ("has_any_value", "boolean"),
+                    ("employees", "int"),
+                    ("turnover", "bigint"),
+                    ("is_in_latest_release", "boolean"),
+                )],
+            )
+        )
+    )
+    q, l, r = (F.col("__t") == "Q"), (F.col("__t") == "L"), (F.col("__t") == "R")
     parts = [
         _rules(conv, [_rule("ingestion", "conversion_drops", F.sum("rows_dropped"), F.sum("rows_total"))]),
-        _rules(w.quarters_all_releases, [_rule("emta", "unpublished", F.count_if(~F.col("is_published")), n)]),
         _rules(
-            L,
+            tax_rows,
             [
-                _rule("emta", "no_value", F.count_if(~F.col("has_any_value")), n),
-                _rule("emta", "null_headcount", F.count_if(F.col("employees").isNull()), n),
-                _rule("emta", "negative_turnover", F.count_if(F.col("turnover") < 0), F.count("turnover")),
-                _rule("emta", "not_in_latest", F.count_if(~F.col("is_in_latest_release")), n),
+                _rule("emta", "unpublished", F.count_if(q & ~F.col("is_published")), F.count_if(q)),
+                _rule("emta", "no_value", F.count_if(l & ~F.col("has_any_value")), F.count_if(l)),
+                _rule("emta", "null_headcount", F.count_if(l & F.col("employees").isNull()), F.count_if(l)),
+                _rule("emta", "negative_turnover", F.count_if(l & (F.col("turnover") < 0)), F.count_if(l & F.col("turnover").isNotNull())),
+                _rule("emta", "not_in_latest", F.count_if(l & ~F.col("is_in_latest_release")), F.count_if(l)),
+                # Every revision (all types and metrics) against the company quarters.
+                _rule("emta", "revisions", F.count_if(r), F.count_if(l)),
             ],
         ),
-        # Every revision (all types and metrics) against the company quarters.
-        _rules(
-            revisions.select(F.lit(1).alias("__a"), F.lit(0).alias("__b")).unionByName(
-                L.select(F.lit(0).alias("__a"), F.lit(1).alias("__b"))
-            ),
-            [_rule("emta", "revisions", F.coalesce(F.sum("__a"), F.lit(0)), F.coalesce(F.sum("__b"), F.lit(0)))],
-        ),
         _rules(
             values,
             [
