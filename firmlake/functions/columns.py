@@ -75,5 +75,7 @@ def year_quarter_label(year: str | Column, quarter: str | Column) -> Column:
 
 def days_between(later: str | Column, earlier: str | Column) -> Column:
     """Fractional days from ``earlier`` to ``later`` (timestamps without zone)."""
-    seconds = F.unix_micros(F.to_timestamp(col_of(later))) - F.unix_micros(F.to_timestamp(col_of(earlier)))
-    return seconds.cast("double") / F.lit(86_400_000_000.0)
+    # Both sides are wall-clock UTC times without a zone; the difference does
+    # not depend on the session time zone.
+    micros = F.timestamp_diff("MICROSECOND", col_of(earlier), col_of(later))
+    return micros.cast("double") / F.lit(86_400_000_000.0)

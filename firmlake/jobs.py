@@ -14,17 +14,22 @@ from firmlake.plans.marts import quarter_register_asof as _q_reg_asof
 from firmlake.plans.marts import quarter_sector_asof as _q_sec_asof
 from firmlake.plans.register import change_events
 from firmlake.plans.warehouse import Warehouse
-from firmlake.session import work_dir
+from firmlake.session import configure, work_dir
 from firmlake.sources import convert, intake, manifest, pages
-from firmlake.sources.lake import read_table
+from firmlake.sources.lake import read_table as _read_table
 from firmlake.streaming import jobs as streaming
 
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a raw table with the session settings the jobs rely on applied."""
+    return _read_table(configure(spark), root, name)
+
+
 # Default search term of the company search page.
 SEARCH_TERM = "kivi"
 
 
 def _w(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root)
+    return Warehouse(configure(spark), root)
 
 
 # -- staging -----------------------------------------------------------------
@@ -441,40 +446,40 @@ def warehouse_build(spark: SparkSession, root: str, base: str | None = None) ->
 
 def incremental_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Intake new downloads, convert new snapshots, rebuild and publish; a rerun adds nothing."""
-    return build.incremental_refresh(spark, root, state or work_dir(spark, "refresh"))
+    return build.incremental_refresh(configure(spark), root, state or work_dir(spark, "refresh"))
 
 
 def full_rebuild(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Verify every snapshot; only without problems reconvert everything, rebuild and publish."""
-    return build.full_rebuild(spark, root, state or work_dir(spark, "rebuild"))
+    return build.full_rebuild(configure(spark), root, state or work_dir(spark, "rebuild"))
 
 
 # -- streaming -----------------------------------------------------------------
 def tax_release_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     """Latest-appearance values maintained over a stream of tax rows."""
-    return streaming.tax_release_stream_latest(spark, root)
+    return streaming.tax_release_stream_latest(configure(spark), root)
 
 
 def tax_revision_stream(spark: SparkSession, root: str) -> DataFrame:
     """Revisions emitted once each over a stream of tax rows."""
-    return streaming.tax_revision_stream(spark, root)
+    return streaming.tax_revision_stream(configure(spark), root)
 
 
 def register_stream_history(spark: SparkSession, root: str) -> DataFrame:
     """Register history kept current over a stream of snapshot rows."""
-    return streaming.register_stream_history(spark, root)
+    return streaming.register_stream_history(configure(spark), root)
 
 
 def landed_file_stream_intake(spark: SparkSession, root: str) -> DataFrame:
     """Landed files labelled once each as they stream in."""
-    return streaming.landed_file_stream_intake(spark, root)
+    return streaming.landed_file_stream_intake(configure(spark), root)
 
 
 def element_stream_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Resolved report elements maintained over a stream of element rows."""
-    return streaming.element_stream_resolution(spark, root)
+    return streaming.element_stream_resolution(configure(spark), root)
 
 
 def sector_panel_stream(spark: SparkSession, root: str) -> DataFrame:
     """Sector panel kept current over streams of tax and register rows."""
-    return streaming.sector_panel_stream(spark, root)
+    return streaming.sector_panel_stream(configure(spark), root)
