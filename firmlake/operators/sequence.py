@@ -112,23 +112,80 @@ def segmented_lag(
     return out.select(*[F.col(c) for c in df.columns], *extra)
 
 
+def value_bucket(v: Column, steps_per_octave: int = 64) -> Column:
+    """A bucket number that never decreases as ``v`` grows (log scale, sign-aware).
+
+    Positive values fall into buckets of relative width ``2 ** (1 / steps)``,
+    negative values mirror them below zero and zero has bucket 0.  It depends on
+    the value alone, so every task computes the same bucket.
+    """
+    mag = F.floor(F.log2(F.abs(v)) * steps_per_octave) + 100_000
+    return F.when(v > 0, mag).when(v < 0, -mag).otherwise(F.lit(0)).cast("long")
+
+
 def exact_median(
     df: DataFrame,
     groups: Sequence[str],
     value: str | Column,
     name: str = "median",
+    hot_threshold: int = DEFAULT_HOT_THRESHOLD,
 ) -> DataFrame:
     """Exact median of ``value`` per group, NULLs skipped, as a double.
 
     For an even count it is the mean of the two middle values.  Equal values
-    are first collapsed to ``(group, value, count)`` by a partial aggregate, so
-    a group's running count walks its *distinct* values only; the window sorts
-    with spill.  Groups without a non-NULL value are absent from the result.
+    are first collapsed to ``(group, value, count)`` by a partial aggregate.  A
+    group with at most ``hot_threshold`` distinct values is ranked by one
+    window.  Larger groups are searched in two levels: a histogram over
+    :func:`value_bucket` locates the buckets holding the middle ranks, and only
+    those buckets are ranked, so no task sorts a whole large group.  Groups
+    without a non-NULL value are absent from the result.
     """
     groups = list(groups)
     v = F.col(value) if isinstance(value, str) else value
     vals = df.select(*[F.col(g) for g in groups], v.cast("double").alias("__v")).where(F.col("__v").isNotNull())
     counted = vals.groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    hot = counted.groupBy(*groups).agg(F.count(F.lit(1)).alias("__d")).where(F.col("__d") > hot_threshold)
+    # Only a count reaches the driver; without hot groups one window is enough.
+    if hot.limit(1).count() == 0:
+        return _median_by_window(counted, groups, name)
+
+    with_bucket = counted.withColumn("__b", value_bucket(F.col("__v")))
+    hist = with_bucket.groupBy(*groups, "__b").agg(F.sum("__c").alias("__bc"))
+    w = Window.partitionBy(*groups).orderBy("__b")
+    spans = hist.select(
+        *groups,
+        "__b",
+        (F.sum("__bc").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__bc")).alias("__before"),
+        F.col("__bc"),
+        F.sum("__bc").over(Window.partitionBy(*groups)).alias("__n"),
+    )
+    lo = F.floor((F.col("__n") + 1) / 2)
+    hi = F.floor((F.col("__n") + 2) / 2)
+
+    def covers(rank: Column) -> Column:
+        return (F.col("__before") < rank) & (rank <= F.col("__before") + F.col("__bc"))
+
+    wanted = spans.where(covers(lo) | covers(hi)).select(*groups, "__b", "__before", lo.alias("__lo"), hi.alias("__hi"))
+    # At most two buckets per group are ranked.
+    inside = with_bucket.join(wanted, [*groups, "__b"])
+    wb = Window.partitionBy(*groups, "__b").orderBy("__v")
+    ranked = inside.select(
+        *groups,
+        "__v",
+        "__lo",
+        "__hi",
+        (F.col("__before") + F.sum("__c").over(wb.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__c") + 1).alias(
+            "__start"
+        ),
+        (F.col("__before") + F.sum("__c").over(wb.rowsBetween(Window.unboundedPreceding, 0))).alias("__upto"),
+    )
+    lo_v = F.max(F.when((F.col("__start") <= F.col("__lo")) & (F.col("__lo") <= F.col("__upto")), F.col("__v")))
+    hi_v = F.max(F.when((F.col("__start") <= F.col("__hi")) & (F.col("__hi") <= F.col("__upto")), F.col("__v")))
+    return ranked.groupBy(*groups).agg(((lo_v + hi_v) / 2).alias(name))
+
+
+def _median_by_window(counted: DataFrame, groups: list[str], name: str) -> DataFrame:
+    """Median from ``(group, value, count)`` rows, one running window per group."""
     w = Window.partitionBy(*groups).orderBy("__v")
     # Each distinct value covers the ranks (upto - c, upto].
     spans = counted.select(
