@@ -20,3 +20,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     group.
     """
     return spark.read.parquet(table_path(root, name))
+
+
+def lake_scan(spark: SparkSession, lake_root: str, source: str) -> DataFrame:
+    """Read every snapshot of one converted source, merging columns by name.
+
+    Snapshots are folders ``_snapshot_id=<id>``; a column added in a later file
+    is NULL in older snapshots.  Snapshot ids stay text (partition type
+    inference would turn ``2026-04-11`` into a date).
+    """
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    return spark.read.option("mergeSchema", "true").parquet(os.path.join(lake_root, source))

@@ -178,3 +178,28 @@ def test_full_rebuild_stops_on_verification_problems(spark, data_dir, tmp_path):
     steps = jobs.full_rebuild(spark, root, str(tmp_path / "state")).collect()
     problems = jobs.snapshot_verification(spark, root).count()
     assert (problems > 0) == any(r["detail"].startswith("stopped") for r in steps)
+
+
+def test_refresh_writes_kept_rows_with_lineage(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from firmlake.sources.lake import lake_scan
+
+    root = os.path.join(data_dir, "sf0.1")
+    state = str(tmp_path / "state")
+    jobs.incremental_refresh(spark, root, state)
+    labels = {r["file_id"]: r for r in jobs.snapshot_intake(spark, root).collect()}
+    counts = {r["file_id"]: r for r in jobs.lake_conversion(spark, root).collect()}
+    expected = Counter()
+    for fid, lab in labels.items():
+        if lab["result"] == "new" and counts[fid]["status"] == "converted":
+            expected[(lab["source"], lab["snapshot_id"])] += counts[fid]["rows_kept"]
+    written = Counter()
+    for source in {s for s, _ in expected}:
+        lake = lake_scan(spark, os.path.join(state, "lake"), source)
+        assert {"_source", "_sha256", "_retrieved_at", "_cutoff_date", "_source_row"} <= set(lake.columns)
+        for r in lake.groupBy("_snapshot_id").agg(F.count(F.lit(1)).alias("n")).collect():
+            written[(source, r["_snapshot_id"])] += r["n"]
+        # Row numbers are counted before the privacy rule, so they may skip but never repeat.
+        assert lake.groupBy("_snapshot_id", "_source_row").count().where("count > 1").count() == 0
+    assert written == expected
