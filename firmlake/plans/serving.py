@@ -308,8 +308,28 @@ g AS (
     FROM c GROUP BY match_reason
 )
 SELECT *, row_number() OVER (ORDER BY n_companies DESC, match_reason) AS rank FROM g
+"""
+    from firmlake.plans.marts import COMPANY_QUARTER_FACTS_SQL
+    from firmlake.plans.register import REGISTER_HISTORY_SQL
+    from firmlake.plans.reports import ANNUAL_FUNDAMENTALS_SQL
+
+    profile = f"""
+WITH c AS (SELECT min(registry_code) AS code FROM ({COMPANY_DIMENSION_SQL}) WHERE is_emta_company),
+r AS (
+    SELECT 'quarter' AS kind, registry_code, CAST(year_quarter AS VARCHAR) AS period, turnover::BIGINT AS value,
+        NULL::VARCHAR AS status
+    FROM ({COMPANY_QUARTER_FACTS_SQL}) WHERE registry_code = (SELECT code FROM c)
+    UNION ALL
+    SELECT 'register_version', registry_code, strftime(valid_from, '%Y-%m-%d'), NULL::BIGINT, status_code
+    FROM ({REGISTER_HISTORY_SQL}) WHERE registry_code = (SELECT code FROM c)
+    UNION ALL
+    SELECT 'annual_report', registry_code, CAST(fiscal_year AS VARCHAR), CAST(trunc(revenue) AS BIGINT), NULL::VARCHAR
+    FROM ({ANNUAL_FUNDAMENTALS_SQL}) WHERE registry_code = (SELECT code FROM c)
+)
+SELECT kind, row_number() OVER (PARTITION BY kind ORDER BY period) AS seq, registry_code, period, value, status FROM r
 """
     return {
+        "company_profile": profile,
         "headline_metrics": headline,
         "available_quarters": quarters,
         "growth_by_region": by_region,
@@ -330,3 +350,4 @@ TURNOVER_PER_EMPLOYEE_SQL = _SQL["turnover_per_employee"]
 REGION_QUARTER_ROLLUP_SQL = _SQL["region_quarter_rollup"]
 COMPANY_SEARCH_SQL = _SQL["company_search"]
 COVERAGE_SUMMARY_SQL = _SQL["coverage_summary"]
+COMPANY_PROFILE_SQL = _SQL["company_profile"]

@@ -17,6 +17,7 @@ CASES = [
     ("region_quarter_rollup", serving.REGION_QUARTER_ROLLUP_SQL),
     ("company_search", serving.COMPANY_SEARCH_SQL),
     ("coverage_summary", serving.COVERAGE_SUMMARY_SQL),
+    ("company_profile", serving.COMPANY_PROFILE_SQL),
 ]
 
 
