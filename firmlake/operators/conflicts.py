@@ -8,6 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def resolution(n_rows: Column, min_value: Column, max_value: Column) -> Column:
+    """``single`` for one row, ``identical_copies`` when min equals max, else ``conflict``."""
+    return (
+        F.when(n_rows == 1, F.lit("single"))
+        .when(min_value == max_value, F.lit("identical_copies"))
+        .otherwise(F.lit("conflict"))
+    )
+
+
+def resolved_value(n_rows: Column, min_value: Column, max_value: Column) -> Column:
+    """The resolved figure: ``min_value`` unless the rows conflict, then NULL."""
+    return F.when(resolution(n_rows, min_value, max_value) != "conflict", min_value)
+
+
 def resolve_conflicts(
     df: DataFrame,
     keys: Sequence[str],
@@ -27,11 +41,5 @@ def resolve_conflicts(
         F.max(value).alias("max_value"),
         *extra_aggs,
     )
-    resolution = (
-        F.when(F.col("n_rows") == 1, F.lit("single"))
-        .when(F.col("min_value") == F.col("max_value"), F.lit("identical_copies"))
-        .otherwise(F.lit("conflict"))
-    )
-    return agg.withColumn("resolution", resolution).withColumn(
-        "value", F.when(F.col("resolution") != "conflict", F.col("min_value"))
-    )
+    n, lo, hi = F.col("n_rows"), F.col("min_value"), F.col("max_value")
+    return agg.withColumn("resolution", resolution(n, lo, hi)).withColumn("value", resolved_value(n, lo, hi))

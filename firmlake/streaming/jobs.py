@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.operators.conflicts import resolution, resolved_value
 from firmlake.operators.latest import top_per_key
 from firmlake.operators.sequence import DEFAULT_HOT_THRESHOLD
 from firmlake.plans import marts, register, reports, staging, tax
@@ -195,16 +196,12 @@ def element_stream_resolution(
     )
     newest = cur.groupBy("report_id").agg(F.max("_retrieved_at").alias("__newest"))
     kept = cur.join(newest, "report_id").where(F.col("_retrieved_at") == F.col("__newest"))
-    resolution = (
-        F.when(F.col("n_rows") == 1, F.lit("single"))
-        .when(F.col("min_value") == F.col("max_value"), F.lit("identical_copies"))
-        .otherwise(F.lit(reports.CONFLICT))
-    )
+    n, lo, hi = F.col("n_rows"), F.col("min_value"), F.col("max_value")
     return kept.select(
         F.col("report_id").alias("element_report_id"),
         "element_code",
-        F.when(resolution != reports.CONFLICT, F.col("min_value")).alias("value"),
-        resolution.alias("resolution"),
+        resolved_value(n, lo, hi).alias("value"),
+        resolution(n, lo, hi).alias("resolution"),
         "n_rows",
         "min_value",
         "max_value",

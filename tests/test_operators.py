@@ -98,3 +98,18 @@ def test_asof_join_matches_brute_force(spark):
                     # Earliest time; among equal times the least tie-breaker.
                     want[i] = min(cands)[1]
             assert got == want, (direction, strict)
+
+
+def test_resolve_conflicts_labels(spark):
+    from firmlake.operators.conflicts import resolve_conflicts
+
+    # One value; two equal copies; a conflict; a later identical pair with a NULL.
+    rows = [("r1", 100.0), ("r2", 50.0), ("r2", 50.0), ("r3", 0.0), ("r3", 9.0), ("r4", None), ("r4", 7.0), ("r4", 7.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r["k"]: (r["resolution"], r["value"], r["n_rows"]) for r in resolve_conflicts(df, ["k"], "v").collect()}
+    assert got == {
+        "r1": ("single", 100.0, 1),
+        "r2": ("identical_copies", 50.0, 2),
+        "r3": ("conflict", None, 2),
+        "r4": ("identical_copies", 7.0, 3),
+    }
