@@ -216,6 +216,59 @@ def _count_check(layer: str, table: str, check: str, column: str | None, violati
     )
 
 
+def _unparsable(text: str, parsed: Column) -> Column:
+    """True when ``text`` holds a value that the staging cast cannot read."""
+    return F.col(text).isNotNull() & parsed.isNull()
+
+
+def _dmy(c: str) -> Column:
+    return F.try_to_timestamp(F.col(c), F.lit("d.M.yyyy"))
+
+
+def cast_failures(w: Warehouse) -> DataFrame:
+    """Raw values that the strict staging casts would reject, per table and column.
+
+    A strict cast fails the job only when the value is read; a plan that prunes
+    the column (a plain count) never sees it.  This check reads every cast
+    column once per table with ``try_cast`` and counts text that does not
+    parse.  Returns ``table_name``, ``column_name``, ``n_violations``.
+    """
+    from firmlake.plans.staging import TAX_MEASURES, register_privacy_keep, tax_privacy_keep
+
+    def per_table(name: str, df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
+        pairs = F.array(
+            *[F.struct(F.lit(col).alias("column_name"), F.count_if(bad).cast("bigint").alias("n_violations")) for col, bad in checks]
+        )
+        return df.agg(pairs.alias("__p")).select(F.lit(name).alias("table_name"), F.inline("__p"))
+
+    tax_checks = [("tax_year", _unparsable("tax_year", F.col("tax_year").try_cast("int"))), ("data_date", _unparsable("data_date", _dmy("data_date")))]
+    for m in TAX_MEASURES:
+        t = "int" if m == "employees" else "bigint"
+        for q in (1, 2, 3, 4):
+            c = f"{m}_q{q}"
+            tax_checks.append((c, _unparsable(c, F.col(c).try_cast(t))))
+    report_checks = [
+        ("aruandeaasta", _unparsable("aruandeaasta", F.col("aruandeaasta").try_cast("int"))),
+        *[(c, _unparsable(c, _dmy(c))) for c in ("period_start", "period_end", "esitatud_kpv")],
+    ]
+    element_value = F.col("vaartus").try_cast("decimal(18,2)")
+    parts = [
+        per_table("stage_taxpayer_years", w.raw("tax_release_rows").where(tax_privacy_keep()), tax_checks),
+        per_table(
+            "stage_companies",
+            w.raw("register_rows").where(register_privacy_keep()),
+            [("ettevotja_esmakande_kpv", _unparsable("ettevotja_esmakande_kpv", _dmy("ettevotja_esmakande_kpv")))],
+        ),
+        per_table("stage_annual_reports", w.raw("report_rows"), report_checks),
+        per_table(
+            "stage_report_elements",
+            w.raw("element_rows").where(F.col("tabel") != "PDF"),
+            [("vaartus", _unparsable("vaartus", element_value))],
+        ),
+    ]
+    return _union(parts)
+
+
 def contract_report(w: Warehouse) -> DataFrame:
     """Violation count of every declared contract on staging, intermediate and mart tables.
 
@@ -253,6 +306,15 @@ def contract_report(w: Warehouse) -> DataFrame:
         ("mart", "annual_fundamentals", ["registry_code", "fiscal_year"], w.annual_fundamentals),
     ]
     parts = [nn]
+    parts.append(
+        cast_failures(w).select(
+            F.lit("staging").alias("layer"),
+            "table_name",
+            F.lit("castable").alias("check_name"),
+            "column_name",
+            "n_violations",
+        )
+    )
     parts.append(
         _count_check(
             "staging",
