@@ -46,9 +46,14 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the library needs to an existing session."""
+    """Apply the settings the library needs to an existing session.
+
+    Only settings that differ are written: re-setting a session conf is not
+    free, and jobs call this every time they start.
+    """
     for k, v in REQUIRED_CONF.items():
-        spark.conf.set(k, v)
+        if str(spark.conf.get(k, None)).lower() != v.lower():
+            spark.conf.set(k, v)
     return spark
 
 
