@@ -46,6 +46,11 @@ WINNER_COLUMNS = (
 )
 
 
+def _empty(spark: SparkSession, schema) -> DataFrame:
+    """An empty table of ``schema``, for a stream that has received nothing yet."""
+    return spark.createDataFrame([], schema)
+
+
 def _published_quarters(rows: DataFrame) -> DataFrame:
     return tax.quarters_all_releases(staging.stage_taxpayer_years(rows)).where(F.col("is_published"))
 
@@ -74,7 +79,11 @@ def tax_release_stream_latest(
     run_to_end(
         agg.writeStream.outputMode("update").option("checkpointLocation", f"{state}/checkpoint").foreachBatch(sink)
     )
-    return latest_from_updates(updates.read())
+    log = updates.read()
+    if log is None:
+        # Nothing received yet: an empty log of the same shape.
+        return latest_from_updates(_empty(spark, agg.withColumn("batch", F.lit(0).cast("long")).schema))
+    return latest_from_updates(log)
 
 
 def latest_from_updates(log: DataFrame) -> DataFrame:
@@ -190,6 +199,8 @@ def element_stream_resolution(
         agg.writeStream.outputMode("update").option("checkpointLocation", f"{state}/checkpoint").foreachBatch(sink)
     )
     log = updates.read()
+    if log is None:
+        log = _empty(spark, agg.withColumn("batch", F.lit(0).cast("long")).schema)
     keys = ["report_id", "element_code", "_retrieved_at"]
     cur = log.groupBy(*keys).agg(F.max_by(F.struct("n_rows", "min_value", "max_value"), "batch").alias("u")).select(
         *keys, "u.*"
@@ -240,7 +251,8 @@ def register_stream_history(
         received.write(batch_id, staging.stage_companies(batch))
 
     run_to_end(rows.writeStream.option("checkpointLocation", f"{state}/checkpoint").foreachBatch(sink))
-    companies = received.read().drop("batch")
+    got = received.read()
+    companies = staging.stage_companies(_empty(spark, rows.schema)) if got is None else got.drop("batch")
     cal = register.observation_calendar(companies)
     return register.register_history(register.sightings(companies, cal)).select(*STREAM_HISTORY_COLUMNS)
 
@@ -278,6 +290,8 @@ def landed_file_stream_intake(
 
     run_to_end(files.writeStream.option("checkpointLocation", f"{state}/checkpoint").foreachBatch(sink))
     last = labelled.latest()
+    if last is None:
+        return intake.label_files(intake.measured(_empty(spark, files.schema)), manifest)
     return last.select("file_id", "source", "result", "sha256", "size_bytes", "snapshot_id")
 
 
@@ -311,8 +325,11 @@ def sector_panel_stream(
         .writeStream.option("checkpointLocation", f"{state}/checkpoint_register")
         .foreachBatch(keep(reg_rows))
     )
-    staged_tax = staging.stage_taxpayer_years(tax_rows.read().drop("batch"))
-    companies = staging.stage_companies(reg_rows.read().drop("batch"))
+    got_tax, got_reg = tax_rows.read(), reg_rows.read()
+    raw_tax = _empty(spark, stream_table(spark, root, "tax_release_rows").schema) if got_tax is None else got_tax.drop("batch")
+    raw_reg = _empty(spark, stream_table(spark, root, "register_rows").schema) if got_reg is None else got_reg.drop("batch")
+    staged_tax = staging.stage_taxpayer_years(raw_tax)
+    companies = staging.stage_companies(raw_reg)
     sections = read_table(spark, root, "activity_sections")
     latest = tax.company_quarters(tax.quarters_latest(tax.quarters_all_releases(staged_tax)))
     attrs = tax.company_attributes(staged_tax, sections).where(F.col("taxpayer_type") == tax.COMPANY)

@@ -130,3 +130,19 @@ def test_sector_panel_stream_equals_batch_panel(spark, src, tmp_path):
     _copy(src, lake, "activity_sections")
     got = streaming.sector_panel_stream(spark, lake, state=str(tmp_path / "state"), max_files_per_trigger=4)
     _same(got, jobs.sector_region_quarter(spark, src))
+
+
+def test_streams_over_empty_tables_give_empty_results(spark, src, tmp_path):
+    lake = str(tmp_path / "lake")
+    for table in ("tax_release_rows", "register_rows", "element_rows", "landed_files"):
+        t = pq.read_table(os.path.join(src, f"{table}.parquet")).slice(0, 0)
+        os.makedirs(os.path.join(lake, f"{table}.parquet"))
+        pq.write_table(t, os.path.join(lake, f"{table}.parquet", "part-00000.parquet"))
+    _copy(src, lake, "snapshot_manifest")
+    _copy(src, lake, "activity_sections")
+    state = str(tmp_path / "state")
+    assert streaming.tax_release_stream_latest(spark, lake, state=f"{state}/a").count() == 0
+    assert streaming.element_stream_resolution(spark, lake, state=f"{state}/b").count() == 0
+    assert streaming.register_stream_history(spark, lake, state=f"{state}/c").count() == 0
+    assert streaming.landed_file_stream_intake(spark, lake, state=f"{state}/d").count() == 0
+    assert streaming.sector_panel_stream(spark, lake, state=f"{state}/e").count() == 0
