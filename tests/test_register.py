@@ -81,3 +81,63 @@ def test_swapped_nulls_are_a_change(spark):
 def test_change_summary_matches_reference_sql(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
     assert_same_rows(jobs.register_change_summary(spark, root), root, register.REGISTER_CHANGE_SUMMARY_SQL)
+
+
+def _brute_history(rows, days):
+    """Plain-Python Type 2 history over (code, day, name, status) sightings."""
+    cal = sorted(days)
+    nxt = {d: (cal[i + 1] if i + 1 < len(cal) else None) for i, d in enumerate(cal)}
+    seq = {d: i for i, d in enumerate(cal)}
+    out = []
+    by_code = {}
+    for code, day, name, status in rows:
+        by_code.setdefault(code, []).append((day, (name, status)))
+    for code, seen in by_code.items():
+        seen.sort()
+        runs = []
+        for i, (day, attrs) in enumerate(seen):
+            new = i == 0 or attrs != seen[i - 1][1] or seq[day] != seq[seen[i - 1][0]] + 1
+            if new:
+                runs.append([day, day, attrs, 1])
+            else:
+                runs[-1][1] = day
+                runs[-1][3] += 1
+        versions = []
+        for j, (start, last, attrs, n) in enumerate(runs):
+            valid_to = nxt[last]
+            versions.append((start, valid_to, True, attrs[0], attrs[1], n))
+            following = runs[j + 1][0] if j + 1 < len(runs) else None
+            if valid_to is not None and following != valid_to:
+                versions.append((valid_to, following, False, attrs[0], None, 0))
+        for k, v in enumerate(sorted(versions), start=1):
+            out.append((code, k, *v))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_history_matches_brute_force_on_random_sightings(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    days = list(range(1, 9))
+    rows = []
+    for c in range(8):
+        name = rng.choice(["n1", "n2", None])
+        status = rng.choice(["R", "L", None])
+        for d in days:
+            if rng.random() < 0.3:
+                continue
+            if rng.random() < 0.25:
+                name = rng.choice(["n1", "n2", None])
+            if rng.random() < 0.25:
+                status = rng.choice(["R", "L", None])
+            rows.append((f"C{c}", d, name, status))
+    seen_days = sorted({d for _, d, _, _ in rows})
+    hist = register.register_history(_sightings(spark, rows))
+    got = sorted(
+        (r["registry_code"], r["version_number"], r["valid_from"].day, r["valid_to"].day if r["valid_to"] else None,
+         r["is_present"], r["company_name"], r["status_code"], r["n_snapshots_observed"])
+        for r in hist.collect()
+    )
+    assert got == _brute_history(rows, seen_days)
+    assert check_scd2(hist).count() == 0
