@@ -113,3 +113,33 @@ def test_resolve_conflicts_labels(spark):
         "r3": ("conflict", None, 2),
         "r4": ("identical_copies", 7.0, 3),
     }
+
+
+@pytest.mark.parametrize("seed", [4, 8])
+def test_period_pairs_use_exact_offsets(spark, seed):
+    from firmlake.plans.tax import period_pairs
+
+    rng = random.Random(seed)
+    rows = []
+    for code in ("A", "B", "C"):
+        for year in (2023, 2024, 2025):
+            for q in (1, 2, 3, 4):
+                # Missing quarters leave holes that must stay NULL.
+                if rng.random() < 0.3:
+                    continue
+                rows.append((code, year, q, rng.choice([None, rng.randint(0, 50)]), rng.randint(0, 999), rng.randint(0, 99)))
+    df = spark.createDataFrame(rows, "registry_code string, tax_year int, quarter int, employees int, turnover long, labour_taxes long")
+    got = {
+        (r["registry_code"], r["tax_year"], r["quarter"]): (
+            r["employees_prev_year"], r["turnover_prev_year"], r["labour_taxes_prev_year"], r["employees_prev_quarter"]
+        )
+        for r in period_pairs(df).collect()
+    }
+    by_key = {(c, y, q): (e, t, lt) for c, y, q, e, t, lt in rows}
+    want = {}
+    for (c, y, q) in by_key:
+        py = by_key.get((c, y - 1, q))
+        pq_key = (c, y, q - 1) if q > 1 else (c, y - 1, 4)
+        pqv = by_key.get(pq_key)
+        want[(c, y, q)] = (py[0] if py else None, py[1] if py else None, py[2] if py else None, pqv[0] if pqv else None)
+    assert got == want
