@@ -60,23 +60,24 @@ def configure(spark: SparkSession) -> SparkSession:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for checkpoints, stream state and written intermediate tables.
 
-    Uses the cluster's shared ``spark.checkpoint.dir``.  Only when the session
-    names none (a local run or a test) is a private temporary folder created
-    and recorded in the session.
+    It lies below ``spark.checkpoint.dir``, or below the checkpoint folder
+    already set on the context.  Only a local session without either gets a
+    private temporary folder; on a cluster, where executors could not see it,
+    that is an error.
     """
+    sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and sc.getCheckpointDir():
+        base = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not base:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="firmlake-")
+    if not spark.conf.get("spark.checkpoint.dir", None):
         spark.conf.set("spark.checkpoint.dir", base)
-    ensure_checkpoint_dir(spark, base)
-    return base.rstrip("/") + "/" + name
-
-
-def ensure_checkpoint_dir(spark: SparkSession, base: str) -> None:
-    """Make ``DataFrame.checkpoint`` write under ``base`` if the context has no folder yet."""
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base.rstrip("/") + "/rdd")
+    return base.rstrip("/") + "/" + name
 
 
 def materialize(df):
