@@ -25,7 +25,7 @@ from firmlake.llm.common import partitions, saved, whole_groups
 GRAM = 32
 PIECE = 1 << 19
 #: Anchors with more different surroundings are compared string by string, each in a task of its own.
-MANY = 256
+MANY = 1000
 SHALLOW = 24
 _ODD, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xBF58476D1CE4E5B9)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -244,7 +244,7 @@ def noted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, dict[in
                 if held:
                     t = pa.concat_tables(held)
                     t = {k: t.column(k).to_numpy() for k in t.column_names}
-                    order = np.argsort(t["id"], kind="stable")
+                    order = np.lexsort((t["at"], t["id"]))
                     t = {k: v[order] for k, v in t.items()}
                     edges = np.flatnonzero(np.diff(t["id"], prepend=t["id"][0] - 1, append=t["id"][-1] + 1))
                     for a, b in zip(edges[:-1], edges[1:]):
@@ -267,12 +267,16 @@ def open_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         for i, text in zip(docs.column("_id").to_pylist(), docs.column("text").cast(pa.large_binary()).to_pylist()):
             if (own := by_id.get(i)) is None:
                 continue
+            copied = own["status"] == COPY
+            at, count = own["at"][copied], own["count"][copied]
+            new = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1] + count[:-1]])[: len(at)])
+            if len(new):
+                for a, strings in zip(at[new].tolist(), np.add.reduceat(count, new).tolist()):
+                    rows.append((i ^ a, i, a, strings, 0, None))
             for at, count, offset, anchor, status in zip(
-                *(own[k].tolist() for k in ("at", "count", "offset", "anchor", "status"))
+                *(own[k][~copied].tolist() for k in ("at", "count", "offset", "anchor", "status"))
             ):
-                if status == COPY:
-                    rows.append((i ^ at, i, at, count, 0, None))
-                elif status == OPEN:
+                if status == OPEN:
                     rows.append((anchor, i, at, count, offset, text[at : at + count - 1 + length]))
                 else:
                     for a in range(at, at + count):
