@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from firmlake.llm.common import saved, with_rank
 
 #: Tokenized words a worker keeps; the memory they take is bounded by this.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
 
 
 class WordTokenizer:
@@ -31,45 +32,40 @@ class WordTokenizer:
             self.ends_word[i] = token.endswith("</w>")
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def _learn(self, words: list[str]) -> None:
-        """Tokenize new words; plain ASCII ones together, as each ends with exactly one word-end token."""
-        plain = [w for w in words if w.isascii() and w.isalpha()]
-        for i in range(0, len(plain), 2000):
-            part = plain[i : i + 2000]
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self, words: set[str]) -> None:
+        """Tokenize new words.
+
+        Punctuation after letters is tokenized apart from them, so both are
+        learned on their own.  Words of letters only go together in long texts, as
+        each ends with exactly one word-end token.
+        """
+        stems = {w: w.rstrip(punctuation) for w in words}
+        joined = {w: s for w, s in stems.items() if len(s) < len(w) and s.isalpha()}
+        parts = (words - joined.keys()).union(joined.values(), (w[len(s) :] for w, s in joined.items()))
+        parts = {w for w in parts if w not in self.cache}
+        letters = sorted(filter(str.isalpha, parts))
+        for i in range(0, len(letters), 2000):
+            part = letters[i : i + 2000]
             ids = self._ids(" ".join(part))
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
             if len(ends) == len(part):
-                pieces = [x.tobytes() for x in np.split(ids, ends[:-1])]
-            else:
-                pieces = [self._ids(w).tobytes() for w in part]
-            self.cache.update(zip(part, pieces))
-        for w in words:
+                data = ids.tobytes()
+                self.cache.update(zip(part, (data[a:b] for a, b in zip([0, *ends], ends))))
+        for w in parts:
             if w not in self.cache:
-                # A trailing comma or full stop after a letter is a token of its own.
-                stem = w[:-1]
-                if w[-1] in ",." and stem.isascii() and stem.isalpha():
-                    if stem not in self.cache:
-                        self.cache[stem] = self._ids(stem).tobytes()
-                    if w[-1] not in self.cache:
-                        self.cache[w[-1]] = self._ids(w[-1]).tobytes()
-                    self.cache[w] = self.cache[stem] + self.cache[w[-1]]
-                else:
-                    self.cache[w] = self._ids(w).tobytes()
-
-    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            try:
-                yield np.frombuffer(b"".join(map(self.cache.__getitem__, words)), np.uint32)
-            except KeyError:
-                if len(self.cache) > CACHED_WORDS:
-                    self.cache = {"": b""}
-                new = {w for w in words if w not in self.cache}
-                stems = {w[:-1] for w in new if w[-1] in ",." and w[:-1].isascii() and w[:-1].isalpha()}
-                self._learn(sorted(new | (stems - self.cache.keys())))
-                yield np.frombuffer(b"".join(map(self.cache.__getitem__, words)), np.uint32)
+                self.cache[w] = self._ids(w).tobytes()
+        for w, s in joined.items():
+            self.cache[w] = self.cache[s] + self.cache[w[len(s) :]]
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.cache) > CACHED_WORDS:
+            self.cache = {"": b""}
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        self._learn({w for w in set().union(*split) if w not in self.cache})
+        look_up = self.cache.__getitem__
+        return [np.frombuffer(b"".join(map(look_up, words)), np.uint32) for words in split]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
