@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from firmlake.plans import quality
 from firmlake.plans.warehouse import Warehouse
+from firmlake.session import materialize
 from firmlake.sources import convert, intake, manifest
 from firmlake.sources.lake import read_table
 from firmlake.sources.publish import publish, read_latest, write_version
@@ -91,63 +92,78 @@ def _steps(spark: SparkSession, rows: list[tuple[str, int, str]]) -> DataFrame:
     return spark.createDataFrame(rows, STEP_SCHEMA)
 
 
+def convert_pending(
+    spark: SparkSession, landed: DataFrame, man: DataFrame, log: DataFrame, state: str, force: bool = False
+) -> int:
+    """Convert the snapshots that the log lacks (all with ``force``) and whose file has landed; returns how many.
+
+    The log is written last.  A run that stops before converts the same
+    snapshots again and replaces what it had written.
+    """
+    pending = manifest.pending_conversions(man, log, convert.CONVERTER_VERSION, force)
+    files = intake.measured(landed).where("is_complete").groupBy("source", "sha256")
+    files = files.agg(F.min_by("file_id", F.struct("retrieved_at", "file_id")).alias("file_id"))
+    todo = materialize(pending.join(files, ["source", "sha256"]).select("file_id", "snapshot_id", "sha256"))
+    n = todo.count()
+    if n:
+        rows = materialize(convert.lake_rows(landed, todo))
+        convert.write_lake(rows, f"{state}/lake")
+        merged = manifest.conversion_log_upsert(log, convert.log_updates(rows)).drop("from_update")
+        write_version(spark, merged, f"{state}/conversion_log")
+    return n
+
+
+def _state_tables(spark: SparkSession, root: str, state: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Manifest, check log and conversion log as last written below ``state``."""
+    return (
+        read_latest(spark, f"{state}/manifest", read_table(spark, root, "snapshot_manifest")),
+        read_latest(spark, f"{state}/fetch_checks", read_table(spark, root, "fetch_checks")),
+        read_latest(spark, f"{state}/conversion_log", read_table(spark, root, "conversion_log")),
+    )
+
+
+def _publish_step(spark: SparkSession, root: str, state: str) -> tuple[str, int, str]:
+    man, _, log = _state_tables(spark, root, state)
+    summary = publish_marts(Warehouse(spark, root), manifest.snapshot_catalog(man, log), f"{state}/published")
+    result = summary.agg(F.sum("n_rows").alias("n"), F.bool_and("published").alias("ok")).first()
+    return "publish", result["n"], "published" if result["ok"] else "blocked by contracts"
+
+
 def incremental_refresh(spark: SparkSession, root: str, state: str) -> DataFrame:
-    """Intake landed files, store new snapshots, convert them, upsert the log, rebuild and publish.
+    """Intake landed files, store new snapshots, convert what is pending, rebuild and publish.
 
     ``state`` holds versioned copies of the manifest, check log, conversion log,
     the converted lake rows and the published marts.  Every step derives its
-    work from what earlier versions already hold, so a stopped run resumes and
-    a rerun over the same files appends nothing.
+    work from what earlier versions already hold: a run stopped after any write
+    is completed by the next one, and a rerun over the same files adds nothing.
     """
     landed = read_table(spark, root, "landed_files")
-    man = read_latest(spark, f"{state}/manifest", read_table(spark, root, "snapshot_manifest"))
-    checks = read_latest(spark, f"{state}/fetch_checks", read_table(spark, root, "fetch_checks"))
-    log = read_latest(spark, f"{state}/conversion_log", read_table(spark, root, "conversion_log"))
-
+    man, checks, log = _state_tables(spark, root, state)
     # Written to the shared checkpoint folder: every later step sees one labelling.
-    took = intake.snapshot_intake(landed, man).checkpoint(eager=True)
+    took = materialize(intake.snapshot_intake(landed, man))
+    new_checks = intake.check_rows_for(took, landed).join(checks, ["checked_at_utc", "source", "url"], "left_anti")
+    if not new_checks.isEmpty():
+        write_version(spark, checks.unionByName(new_checks, allowMissingColumns=True), f"{state}/fetch_checks")
     new_rows = intake.manifest_rows_for(took, landed)
     n_new = new_rows.count()
-    steps = [("intake", took.count(), "landed files labelled")]
     if n_new:
         write_version(spark, man.unionByName(new_rows, allowMissingColumns=True), f"{state}/manifest")
-        write_version(spark, checks.unionByName(intake.check_rows_for(took, landed), allowMissingColumns=True), f"{state}/fetch_checks")
-        rows = convert.lake_rows(landed, took)
-        headers = {
-            r["source"]: list(r["header"])
-            for r in convert.parse_landed(landed.join(took.where("result = 'new'").select("file_id"), "file_id", "left_semi"))
-            .where("source_row IS NULL AND status = 'converted'")
-            .select("source", "header")
-            .dropDuplicates(["source"])
-            .collect()
-        }
-        convert.write_lake(rows, f"{state}/lake", headers)
-        counts = convert.lake_conversion(landed.join(took.where("result = 'new'").select("file_id"), "file_id", "left_semi"))
-        updates = counts.join(took.select("file_id", "snapshot_id", "sha256"), "file_id").where(F.col("status") == "converted").select(
-            "source",
-            "snapshot_id",
-            "sha256",
-            F.lit(convert.CONVERTER_VERSION).alias("converter_version"),
-            "rows_total",
-            "rows_kept",
-            "rows_dropped",
-        )
-        merged = manifest.conversion_log_upsert(log, updates).drop("from_update")
-        write_version(spark, merged, f"{state}/conversion_log")
-        steps.append(("stored", n_new, "new snapshots"))
-    else:
-        steps.append(("stored", 0, "nothing new"))
-    w = Warehouse(spark, root)
-    catalog = manifest.snapshot_catalog(man, log)
-    summary = publish_marts(w, catalog, f"{state}/published")
-    published = summary.where("published").count() == len(PUBLISHED_TABLES)
-    steps.append(("publish", summary.agg(F.sum("n_rows")).first()[0], "published" if published else "blocked by contracts"))
-    return _steps(spark, steps)
+        man = _state_tables(spark, root, state)[0]
+    converted = convert_pending(spark, landed, man, log, state)
+    return _steps(
+        spark,
+        [
+            ("intake", took.count(), "landed files labelled"),
+            ("stored", n_new, "new snapshots" if n_new else "nothing new"),
+            ("converted", converted, "pending snapshots"),
+            _publish_step(spark, root, state),
+        ],
+    )
 
 
 def full_rebuild(spark: SparkSession, root: str, state: str) -> DataFrame:
     """Verify every stored snapshot; stop on any problem, else reconvert all, rebuild and publish."""
-    man = read_table(spark, root, "snapshot_manifest")
+    man, _, log = _state_tables(spark, root, state)
     landed = read_table(spark, root, "landed_files")
     problems = intake.snapshot_verification(man, landed)
     by_kind = problems.groupBy("problem").count().collect()
@@ -155,14 +171,8 @@ def full_rebuild(spark: SparkSession, root: str, state: str) -> DataFrame:
         rows = [("verify", int(r["count"]), r["problem"]) for r in by_kind]
         rows.append(("rebuild", 0, "stopped: verification found problems"))
         return _steps(spark, rows)
-    pending = manifest.pending_conversions(man, read_table(spark, root, "conversion_log"), force=True)
-    w = Warehouse(spark, root)
-    summary = publish_marts(w, manifest.snapshot_catalog(man, read_table(spark, root, "conversion_log")), f"{state}/published")
+    converted = convert_pending(spark, landed, man, log, state, force=True)
     return _steps(
         spark,
-        [
-            ("verify", 0, "no problems"),
-            ("reconvert", pending.count(), "snapshots forced"),
-            ("publish", summary.agg(F.sum("n_rows")).first()[0], "done"),
-        ],
+        [("verify", 0, "no problems"), ("reconvert", converted, "snapshots"), _publish_step(spark, root, state)],
     )

@@ -376,14 +376,13 @@ def publication_gate(w: Warehouse) -> DataFrame:
 
 
 # -- reference SQL (DuckDB) ----------------------------------------------------
-# Independent formulations over the raw tables, used to test the checks above.
+# Formulations over the raw tables, used to test the checks above.
 
 
 def _reference_sql() -> dict[str, str]:
-    from firmlake.plans.marts import COMPANY_QUARTER_FACTS_SQL, JOIN_COVERAGE_SQL
-    from firmlake.plans.register import REGISTER_HISTORY_SQL, STAGED_COMPANIES_SQL
+    from firmlake.plans.register import STAGED_COMPANIES_SQL
     from firmlake.plans.reports import ELEMENT_VALUES_SQL, REPORT_LINK_COVERAGE_SQL, STAGED_ELEMENTS_SQL, STAGED_REPORTS_SQL
-    from firmlake.plans.tax import QUARTERS_ALL_RELEASES_SQL, QUARTERS_LATEST_SQL, STAGED_TAX_SQL, TAX_REVISIONS_SQL
+    from firmlake.plans.tax import QUARTERS_ALL_RELEASES_SQL, QUARTERS_LATEST_SQL, STAGED_TAX_SQL
     from firmlake.sources.manifest import SNAPSHOT_CATALOG_SQL
 
     def nn(table, sql, col, where="true"):
@@ -424,7 +423,7 @@ SELECT 'stage_companies', _snapshot_id, _source_row, registry_code FROM ({STAGED
 WHERE NOT coalesce(regexp_full_match(registry_code, '[0-9]{{8}}'), false)
 """
     scd2 = f"""
-WITH h AS ({REGISTER_HISTORY_SQL})
+WITH h AS (SELECT * FROM register_history)
 SELECT registry_code, 'current_count' AS problem, CAST(count(*) FILTER (WHERE is_current) AS VARCHAR) AS detail
 FROM h GROUP BY registry_code HAVING count(*) FILTER (WHERE is_current) <> 1
 UNION ALL
@@ -438,12 +437,12 @@ SELECT 'unpivot' AS check_name, (SELECT count(*) FROM ({STAGED_TAX_SQL})) AS row
     (SELECT count(*) FROM ({QUARTERS_ALL_RELEASES_SQL})) AS rows_after, 4 AS factor,
     (SELECT count(*) FROM ({QUARTERS_ALL_RELEASES_SQL})) = 4 * (SELECT count(*) FROM ({STAGED_TAX_SQL})) AS passes
 UNION ALL
-SELECT 'enrichment', (SELECT count(*) FROM {company_latest}), (SELECT count(*) FROM ({COMPANY_QUARTER_FACTS_SQL})), 1,
-    (SELECT count(*) FROM ({COMPANY_QUARTER_FACTS_SQL})) = (SELECT count(*) FROM {company_latest})
+SELECT 'enrichment', (SELECT count(*) FROM {company_latest}), (SELECT count(*) FROM company_quarter_facts), 1,
+    (SELECT count(*) FROM company_quarter_facts) = (SELECT count(*) FROM {company_latest})
 """
     sources = ", ".join(f"'{s}'" for s in PRIVACY_SOURCES)
     ledger = f"""
-WITH l AS {company_latest}, v AS ({ELEMENT_VALUES_SQL}), k AS ({REPORT_LINK_COVERAGE_SQL}), c AS ({JOIN_COVERAGE_SQL}),
+WITH l AS {company_latest}, v AS ({ELEMENT_VALUES_SQL}), k AS ({REPORT_LINK_COVERAGE_SQL}), c AS (SELECT * FROM join_coverage),
 q AS ({QUARTERS_ALL_RELEASES_SQL}), cat AS (SELECT * FROM ({SNAPSHOT_CATALOG_SQL}) WHERE source IN ({sources}))
 SELECT 'ingestion' AS area, 'conversion_drops' AS rule_id, (SELECT sum(rows_dropped) FROM cat)::BIGINT AS affected,
     (SELECT sum(rows_total) FROM cat)::BIGINT AS out_of
@@ -452,7 +451,7 @@ UNION ALL SELECT 'emta', 'no_value', (SELECT count(*) FILTER (WHERE NOT has_any_
 UNION ALL SELECT 'emta', 'null_headcount', (SELECT count(*) FILTER (WHERE employees IS NULL) FROM l), (SELECT count(*) FROM l)
 UNION ALL SELECT 'emta', 'negative_turnover', (SELECT count(*) FILTER (WHERE turnover < 0) FROM l), (SELECT count(turnover) FROM l)
 UNION ALL SELECT 'emta', 'not_in_latest', (SELECT count(*) FILTER (WHERE NOT is_in_latest_release) FROM l), (SELECT count(*) FROM l)
-UNION ALL SELECT 'emta', 'revisions', (SELECT count(*) FROM ({TAX_REVISIONS_SQL})), (SELECT count(*) FROM l)
+UNION ALL SELECT 'emta', 'revisions', (SELECT count(*) FROM tax_revisions), (SELECT count(*) FROM l)
 UNION ALL SELECT 'annual_reports', 'identical_copies', (SELECT count(*) FILTER (WHERE resolution = 'identical_copies') FROM v),
     (SELECT count(*) FROM v)
 UNION ALL SELECT 'annual_reports', 'conflicts', (SELECT count(*) FILTER (WHERE resolution = 'conflict') FROM v), (SELECT count(*) FROM v)

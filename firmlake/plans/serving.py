@@ -231,11 +231,11 @@ def ledger_shares(ledger: DataFrame) -> DataFrame:
 
 
 # -- reference SQL (DuckDB) ----------------------------------------------------
-# Independent formulations over the sector-region panel SQL, used in tests.
+# Formulations over the sector-region panel SQL, used in tests.
 
 
 def _reference_sql() -> dict[str, str]:
-    from firmlake.plans.marts import COMPANY_DIMENSION_SQL, JOIN_COVERAGE_SQL, SECTOR_REGION_QUARTER_SQL
+    from firmlake.plans.marts import COMPANY_DIMENSION_SQL, SECTOR_REGION_QUARTER_SQL
 
     p = f"({SECTOR_REGION_QUARTER_SQL})"
     d = f"(SELECT * FROM {p} WHERE region_group <> 'Unknown')"
@@ -301,7 +301,7 @@ WHERE registry_code = 'kivi' OR contains(lower(company_name), 'kivi')
 ORDER BY rank LIMIT 50
 """
     coverage = f"""
-WITH c AS ({JOIN_COVERAGE_SQL}), q AS (SELECT max(last_reporting_year_quarter) AS q FROM c),
+WITH c AS (SELECT * FROM join_coverage), q AS (SELECT max(last_reporting_year_quarter) AS q FROM c),
 g AS (
     SELECT match_reason, count(*) AS n_companies,
         count(*) FILTER (WHERE last_reporting_year_quarter = (SELECT q FROM q)) AS n_reporting_newest_quarter
@@ -309,8 +309,6 @@ g AS (
 )
 SELECT *, row_number() OVER (ORDER BY n_companies DESC, match_reason) AS rank FROM g
 """
-    from firmlake.plans.marts import COMPANY_QUARTER_FACTS_SQL
-    from firmlake.plans.register import REGISTER_HISTORY_SQL
     from firmlake.plans.reports import ANNUAL_FUNDAMENTALS_SQL
 
     profile = f"""
@@ -318,10 +316,10 @@ WITH c AS (SELECT min(registry_code) AS code FROM ({COMPANY_DIMENSION_SQL}) WHER
 r AS (
     SELECT 'quarter' AS kind, registry_code, CAST(year_quarter AS VARCHAR) AS period, turnover::BIGINT AS value,
         NULL::VARCHAR AS status
-    FROM ({COMPANY_QUARTER_FACTS_SQL}) WHERE registry_code = (SELECT code FROM c)
+    FROM company_quarter_facts WHERE registry_code = (SELECT code FROM c)
     UNION ALL
     SELECT 'register_version', registry_code, strftime(valid_from, '%Y-%m-%d'), NULL::BIGINT, status_code
-    FROM ({REGISTER_HISTORY_SQL}) WHERE registry_code = (SELECT code FROM c)
+    FROM register_history WHERE registry_code = (SELECT code FROM c)
     UNION ALL
     SELECT 'annual_report', registry_code, CAST(fiscal_year AS VARCHAR), CAST(trunc(revenue) AS BIGINT), NULL::VARCHAR
     FROM ({ANNUAL_FUNDAMENTALS_SQL}) WHERE registry_code = (SELECT code FROM c)

@@ -37,7 +37,7 @@ def source_routing(landed: DataFrame) -> DataFrame:
         fam.alias("family"),
         F.when(fam == "emta", F.lit(",")).otherwise(F.lit(";")).alias("delimiter"),
         F.nullif(year, F.lit("")).cast("int").alias("element_year"),
-        fam.isin("emta", "rik_basic").alias("has_privacy_rule"),
+        F.coalesce(fam.isin("emta", "rik_basic"), F.lit(False)).alias("has_privacy_rule"),
         warn.alias("warn_days"),
         err.alias("error_days"),
     )
@@ -113,6 +113,12 @@ def http_date(c: str) -> F.Column:
     return F.try_to_timestamp(no_day, F.lit("d MMM yyyy HH:mm:ss 'GMT'"))
 
 
+def cutoff_date(url: str) -> F.Column:
+    """The publisher's cut-off in a file name such as ``reports_31082026.zip``, if it is a real date."""
+    digits = F.nullif(F.regexp_extract(url, r"_(\d{8})\.[A-Za-z]+$", 1), F.lit(""))
+    return F.to_date(F.try_to_timestamp(digits, F.lit("ddMMyyyy")))
+
+
 def manifest_rows_for(intake: DataFrame, landed: DataFrame) -> DataFrame:
     """Manifest rows to append for newly stored content (one per new file)."""
     meta = landed.select("file_id", "url", "retrieved_at", "last_modified", "content_length")
@@ -122,7 +128,7 @@ def manifest_rows_for(intake: DataFrame, landed: DataFrame) -> DataFrame:
         "url",
         F.date_format("retrieved_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("retrieved_at_utc"),
         F.date_format(http_date("last_modified"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("last_modified_utc"),
-        F.lit(None).cast("string").alias("cutoff_date"),
+        F.when(~F.col("source").startswith("emta"), cutoff_date("url").cast("string")).alias("cutoff_date"),
         F.col("size_bytes").cast("string").alias("size_bytes"),
         "content_length",
         "sha256",
@@ -218,7 +224,7 @@ __all__ = [
 
 
 # -- reference SQL (DuckDB) ----------------------------------------------------
-# Independent formulations over the landed files and the manifest, used in tests.
+# Formulations over the landed files and the manifest, used in tests.
 
 SOURCE_ROUTING_SQL = """
 SELECT file_id, source,

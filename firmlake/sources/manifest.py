@@ -204,7 +204,7 @@ def lake_freshness(lake_tables: list[DataFrame], now: str) -> DataFrame:
 
 
 # -- reference SQL (DuckDB) ----------------------------------------------------
-# Independent formulations over the log tables, used to test the jobs above.
+# Formulations over the log tables, used to test the jobs above.
 
 _MANIFEST_IDS_SQL = """
     WITH m AS (

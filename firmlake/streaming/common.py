@@ -10,7 +10,6 @@ and readers only see committed batches.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +34,16 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    fs, p, _ = _fs(spark, path)
+    if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
 
 
 def state_dir(spark: SparkSession, job: str, root: str) -> str:
     """Checkpoint and state folder of one streaming job over one input root."""
-    key = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
+    fs, p, _ = _fs(spark, root)
+    key = hashlib.sha1(fs.makeQualified(p).toString().encode("utf-8")).hexdigest()[:12]
     return work_dir(spark, f"streams/{STATE_VERSION}/{job}/{key}")
 
 

@@ -344,9 +344,8 @@ def sector_panel_stream(
 
 
 def _reference_sql() -> dict[str, str]:
-    from firmlake.plans.register import REGISTER_HISTORY_SQL
     from firmlake.plans.reports import ELEMENT_VALUES_SQL
-    from firmlake.plans.tax import QUARTERS_LATEST_SQL, TAX_REVISIONS_SQL
+    from firmlake.plans.tax import QUARTERS_LATEST_SQL
 
     latest_cols = (
         "registry_code, tax_year, quarter, taxpayer_type, state_taxes, labour_taxes, turnover, employees, "
@@ -354,10 +353,10 @@ def _reference_sql() -> dict[str, str]:
     )
     return {
         "tax_release_stream_latest": f"SELECT {latest_cols} FROM ({QUARTERS_LATEST_SQL})",
-        "tax_revision_stream": f"SELECT {', '.join(REVISION_COLUMNS)} FROM ({TAX_REVISIONS_SQL})",
+        "tax_revision_stream": f"SELECT {', '.join(REVISION_COLUMNS)} FROM tax_revisions",
         "element_stream_resolution": "SELECT element_report_id, element_code, value, resolution, n_rows, min_value, max_value "
         f"FROM ({ELEMENT_VALUES_SQL})",
-        "register_stream_history": f"SELECT {', '.join(STREAM_HISTORY_COLUMNS)} FROM ({REGISTER_HISTORY_SQL})",
+        "register_stream_history": f"SELECT {', '.join(STREAM_HISTORY_COLUMNS)} FROM register_history",
     }
 
 

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import functools
 import os
+import re
 from collections import Counter
 
 import duckdb
 
+from firmlake import jobs
+
 TABLES = (
     "tax_release_rows",
     "register_rows",
@@ -23,13 +27,25 @@ TABLES = (
 )
 
 
-def duck(root: str, sql: str, columns: list[str]) -> list[tuple]:
+# Job results that reference SQL may build on.
+DERIVED = ("register_history", "register_change_events", "tax_revisions", "company_quarter_facts", "join_coverage")
+
+
+@functools.cache
+def job_result(spark, root: str, name: str):
+    return getattr(jobs, name)(spark, root).toArrow()
+
+
+def duck(spark, root: str, sql: str, columns: list[str]) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in DERIVED:
+        if re.search(rf"\b{name}\b", sql):
+            con.register(name, job_result(spark, root, name))
     cols = ", ".join(f'"{c}"' for c in columns)
     return con.execute(f"SELECT {cols} FROM ({sql})").fetchall()
 
@@ -56,7 +72,7 @@ def assert_same_rows(spark_df, root: str, sql: str) -> int:
     """Multiset equality of all columns; returns the row count."""
     columns = spark_df.columns
     got = Counter(rows_of(spark_df))
-    want = Counter(tuple(_norm(x) for x in r) for r in duck(root, sql, columns))
+    want = Counter(tuple(_norm(x) for x in r) for r in duck(spark_df.sparkSession, root, sql, columns))
     missing = want - got
     extra = got - want
     assert not missing and not extra, (

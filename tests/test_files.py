@@ -79,12 +79,13 @@ def test_lake_conversion_counts_match_csv_module(spark, data_dir):
     assert got == want
 
 
-def test_parse_csv_quotes_line_breaks_and_bom():
-    # Made-up file: a quoted delimiter, a doubled quote, a quoted line break and an empty field.
-    data = '﻿a;b;c\r\n"x;1";"say ""hi""";\r\n"two\nlines";2;z\n'.encode("utf-8")
-    header, rows = convert.parse_csv(data, ";")
+def test_csv_quotes_line_breaks_bom_and_long_fields():
+    # Made-up file: a quoted delimiter, a doubled quote, a quoted line break, an empty and a very long field.
+    long = "x" * 200_000
+    data = f'\ufeffa;b;c\r\n"x;1";"say ""hi""";\r\n"two\nlines";2;{long}\n'.encode()
+    header, *rows = convert.csv_records(io.BytesIO(data), ";")
     assert header == ["a", "b", "c"]
-    assert rows == [["x;1", 'say "hi"', None], ["two\nlines", "2", "z"]]
+    assert rows == [["x;1", 'say "hi"', None], ["two\nlines", "2", long]]
 
 
 def test_zip_with_two_members_is_rejected():
@@ -94,11 +95,36 @@ def test_zip_with_two_members_is_rejected():
         z.writestr("readme.txt", "made up for the test")
         z.writestr("dir/", "")
     with pytest.raises(convert.ConversionError):
-        convert.csv_bytes(buf.getvalue())
+        convert.open_csv(buf.getvalue())
     assert intake.count_zip_members(buf.getvalue()) == 2
     assert intake.count_zip_members(b"PK\x03\x04 truncated") is None
 
 
+def test_lake_keeps_every_column_and_ragged_files(spark, tmp_path):
+    # Made-up downloads of one source: another header, a ragged record, bad UTF-8, an empty file.
+    from firmlake.sources.lake import lake_scan
+
+    now = dt.datetime(2026, 1, 1)
+    bodies = [b"a;b\n1;2\n", b"a;b;extra\n3;4;5\n6\n7;8;9;10\n", b"a;b\n\xff;2\n", b""]
+    landed = spark.createDataFrame(
+        [(i, "rik_x", f"http://e.org/x_0101202{i}.csv", now, body) for i, body in enumerate(bodies)],
+        "file_id long, source string, url string, retrieved_at timestamp, content binary",
+    )
+    snapshots = spark.createDataFrame([(i, f"s{i}", str(i)) for i in range(4)], "file_id long, snapshot_id string, sha256 string")
+    rows = convert.lake_rows(landed, snapshots)
+    for _ in range(2):  # the second run replaces
+        convert.write_lake(rows, str(tmp_path))
+    got = sorted(lake_scan(spark, str(tmp_path), "rik_x").select("_snapshot_id", "a", "b", "extra", "column_4").collect())
+    assert [tuple(r) for r in got if r.a != "6"] == [
+        ("s0", "1", "2", None, None),
+        ("s1", "3", "4", "5", None),
+        ("s1", "7", "8", "9", "10"),
+        ("s2", "\ufffd", "2", None, None),
+    ]
+    log = {r.snapshot_id: (r.rows_total, r.rows_kept) for r in convert.log_updates(rows).collect()}
+    assert log == {"s0": (1, 1), "s1": (3, 3), "s2": (1, 1), "s3": (0, 0)}
+
+
 def test_link_discovery_matches_regex_brute_force(spark, data_dir):
     pages = pq.read_table(os.path.join(data_dir, "sf0.01", "publisher_pages.parquet")).to_pylist()
     want = set()
@@ -173,6 +199,40 @@ def test_refresh_rerun_adds_nothing(spark, data_dir, tmp_path):
     assert second["stored"] == 0
 
 
+@pytest.mark.parametrize("stop_at", ["fetch_checks", "manifest", "lake", "conversion_log"])
+def test_stopped_refresh_is_completed_by_the_next(spark, data_dir, tmp_path, monkeypatch, stop_at):
+    from firmlake.plans import build
+
+    root, state = os.path.join(data_dir, "sf0.001"), str(tmp_path / "state")
+    monkeypatch.setattr(build, "_publish_step", lambda *a: ("publish", 0, "left out"))
+    write_version, write_lake = build.write_version, convert.write_lake
+
+    def stop_after(write, name):
+        def run(*args):
+            write(*args)
+            if args[-1].endswith(name):
+                raise RuntimeError("stopped")
+
+        return run
+
+    with monkeypatch.context() as m:
+        m.setattr(build, "write_version", stop_after(write_version, stop_at))
+        m.setattr(convert, "write_lake", stop_after(write_lake, stop_at))
+        with pytest.raises(RuntimeError):
+            jobs.incremental_refresh(spark, root, state)
+    jobs.incremental_refresh(spark, root, state)
+    jobs.incremental_refresh(spark, root, str(tmp_path / "whole"))
+
+    def final(folder):
+        tables = build._state_tables(spark, root, folder)
+        return [Counter(map(tuple, t.select(sorted(t.columns)).collect())) for t in (tables[0], tables[2])] + [
+            tables[1].count(),
+            sorted(os.listdir(os.path.join(folder, "lake"))),
+        ]
+
+    assert final(state) == final(str(tmp_path / "whole"))
+
+
 def test_full_rebuild_stops_on_verification_problems(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.01")
     steps = jobs.full_rebuild(spark, root, str(tmp_path / "state")).collect()

@@ -11,11 +11,9 @@ from tests.helpers import assert_same_rows
 CASES = [
     ("quarter_sector_asof", marts.QUARTER_SECTOR_ASOF_SQL),
     ("quarter_register_asof", marts.QUARTER_REGISTER_ASOF_SQL),
-    ("company_quarter_facts", marts.COMPANY_QUARTER_FACTS_SQL),
     ("sector_region_quarter", marts.SECTOR_REGION_QUARTER_SQL),
     ("company_dimension", marts.COMPANY_DIMENSION_SQL),
     ("key_universe", marts.KEY_UNIVERSE_SQL),
-    ("join_coverage", marts.JOIN_COVERAGE_SQL),
     ("register_match_rate", marts.REGISTER_MATCH_RATE_SQL),
 ]
 

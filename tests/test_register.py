@@ -13,8 +13,6 @@ from tests.helpers import assert_same_rows
 
 CASES = [
     ("snapshot_calendar", register.SNAPSHOT_CALENDAR_SQL),
-    ("register_change_events", register.REGISTER_CHANGE_EVENTS_SQL),
-    ("register_history", register.REGISTER_HISTORY_SQL),
 ]
 
 

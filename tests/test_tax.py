@@ -1,6 +1,7 @@
 """Tax jobs against independent DuckDB SQL, on the regular and the odd-rows tables."""
 
 import os
+from collections import Counter
 
 import pytest
 
@@ -12,7 +13,6 @@ CASES = [
     ("quarters_all_releases", tax.QUARTERS_ALL_RELEASES_SQL),
     ("quarters_latest", tax.QUARTERS_LATEST_SQL),
     ("company_attributes", tax.COMPANY_ATTRIBUTES_SQL),
-    ("tax_revisions", tax.TAX_REVISIONS_SQL),
     ("revisions_summary", tax.REVISIONS_SUMMARY_SQL),
     ("unpublished_quarters", tax.UNPUBLISHED_QUARTERS_SQL),
     ("dropped_companies", tax.DROPPED_COMPANIES_SQL),
@@ -37,11 +37,27 @@ def test_unpivot_quadruples_rows(spark, data_dir):
     assert jobs.quarters_all_releases(spark, root).count() == 4 * staged
 
 
-@pytest.mark.parametrize("threshold", [1, 50])
-def test_revisions_with_split_hot_codes_match_reference(spark, data_dir, threshold):
-    """Splitting busy codes into segments must not change any revision."""
+def plain_revisions(quarters):
+    """Changes between neighbouring releases of each company quarter, in plain Python."""
+    by_key = {}
+    for r in quarters:
+        if r.is_published:
+            by_key.setdefault((r.registry_code, r.tax_year, r.quarter), []).append(r)
+    for key, rows in by_key.items():
+        rows.sort(key=lambda r: (r.release_date, r._retrieved_at, r._source_row, r._source, r._snapshot_id))
+        for old, new in zip(rows, rows[1:]):
+            for metric in ("state_taxes", "labour_taxes", "turnover", "employees"):
+                if old[metric] != new[metric]:
+                    yield (*key, metric, old.release_date, new.release_date, old[metric], new[metric])
+
+
+@pytest.mark.parametrize("threshold", [1, 50, None])
+def test_revisions_match_plain_python(spark, data_dir, threshold):
+    """Also when busy codes are split into segments."""
     from firmlake.plans.warehouse import Warehouse
 
     root = os.path.join(data_dir, "sf0.01")
-    w = Warehouse(spark, root, hot_threshold=threshold)
-    assert_same_rows(w.tax_revisions, root, tax.TAX_REVISIONS_SQL)
+    w = Warehouse(spark, root, hot_threshold=threshold) if threshold else Warehouse(spark, root)
+    columns = "registry_code tax_year quarter metric previous_release_date release_date previous_value value".split()
+    got = Counter(map(tuple, w.tax_revisions.select(columns).collect()))
+    assert got == Counter(plain_revisions(jobs.quarters_all_releases(spark, root).collect()))
