@@ -6,9 +6,11 @@ job builds its plan lazily; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.plans import build, quality, serving, tax
+from firmlake.plans import build, marts, quality, serving, tax
 from firmlake.plans import reports as rep
 from firmlake.plans.marts import quarter_register_asof as _q_reg_asof
 from firmlake.plans.marts import quarter_sector_asof as _q_sec_asof
@@ -346,6 +348,22 @@ def contract_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.contract_report(_w(spark, root))
 
 
+def mart_contract_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the contracts on intermediate tables and marts."""
+    return quality.mart_contract_checks(_w(spark, root))
+
+
+def job_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs created and lost per sector and quarter."""
+    return marts.job_flows(_w(spark, root).company_quarter_facts)
+
+
+def missing_annual_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Companies with tax activity in a year for which they filed no annual report."""
+    w = _w(spark, root)
+    return marts.missing_annual_reports(w.company_quarter_facts, w.staged_reports)
+
+
 # -- ingestion -----------------------------------------------------------------
 # Reference time of freshness reports when no other is given (UTC).
 FRESHNESS_NOW = "2026-10-12T12:00:00"
@@ -454,6 +472,26 @@ def full_rebuild(spark: SparkSession, root: str, state: str | None = None) -> Da
     return build.full_rebuild(configure(spark), root, state or work_dir(spark, "rebuild"))
 
 
+def _own_state(spark: SparkSession, name: str) -> str:
+    """A state folder for one call: without a folder of the caller's, nothing is carried over."""
+    return work_dir(configure(spark), f"{name}/{uuid.uuid4().hex}")
+
+
+def release_file_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Sector-region panel after taking in complete publisher files; pass ``state`` to carry on from earlier runs."""
+    return build.release_file_refresh(configure(spark), root, state or _own_state(spark, "releases"))
+
+
+def refresh_impact(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Rows that new publisher files add, remove and change in each mart."""
+    return build.refresh_impact(configure(spark), root, state or _own_state(spark, "impact"))
+
+
+def lake_column_report(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that each source's new files carry, since when and how full."""
+    return build.lake_column_report(configure(spark), root)
+
+
 # -- streaming -----------------------------------------------------------------
 def tax_release_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     """Latest-appearance values maintained over a stream of tax rows."""

@@ -7,6 +7,8 @@ rerun over the same downloads finds nothing new to add.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +17,9 @@ from firmlake.plans import quality
 from firmlake.plans.warehouse import Warehouse
 from firmlake.session import materialize
 from firmlake.sources import convert, intake, manifest
-from firmlake.sources.lake import read_table
-from firmlake.sources.publish import publish, read_latest, write_version
+from firmlake.sources.headers import lake_table_of, with_lake_names
+from firmlake.sources.lake import lake_scan, lake_sources, read_table
+from firmlake.sources.publish import Publication, latest_version, publish, read_latest, read_published, write_version
 
 PUBLISHED_TABLES = (
     "company_quarter_facts",
@@ -38,6 +41,15 @@ SUMMARY_SCHEMA = T.StructType(
 STEP_SCHEMA = T.StructType(
     [T.StructField("step", T.StringType()), T.StructField("n_rows", T.LongType()), T.StructField("detail", T.StringType())]
 )
+SET_ASIDE = "source string, snapshot_id string, sha256 string, converter_version string"
+
+# Marts whose change a refresh reports, with their keys.
+IMPACT_KEYS = {
+    "company_quarter_facts": ["registry_code", "tax_year", "quarter"],
+    "sector_region_quarter": ["year_quarter", "section_code", "region_group", "county"],
+    "register_history": ["registry_code", "version_number"],
+    "annual_fundamentals": ["registry_code", "fiscal_year"],
+}
 
 
 def mart_tables(w: Warehouse, catalog: DataFrame) -> dict[str, DataFrame]:
@@ -49,43 +61,48 @@ def mart_tables(w: Warehouse, catalog: DataFrame) -> dict[str, DataFrame]:
     return {name: by_name[name] if name in by_name else getattr(w, name) for name in PUBLISHED_TABLES}
 
 
-def gate_passes(w: Warehouse) -> bool:
-    """Whether every gating contract passes (one small aggregate is collected)."""
-    row = quality.publication_gate(w).agg(F.bool_and("passes").alias("ok")).first()
-    return bool(row["ok"])
+def _passes(checks: DataFrame) -> bool:
+    return bool(checks.agg(F.bool_and("passes").alias("ok")).first()["ok"])
+
+
+def write_marts(w: Warehouse, catalog: DataFrame, base: str) -> Publication:
+    """Write all marts into a new version that is not visible yet.
+
+    ``w`` then reads what was written: each mart derives from the files of
+    earlier ones, and checks see exactly what would be published.
+    """
+    new = Publication(w.spark, base)
+    for name in ("company_attributes", "quarters_latest", "annual_reports_latest", "element_values"):
+        setattr(w, name, materialize(getattr(w, name)))
+    for name in ("register_history", "company_quarter_facts", "annual_fundamentals", "join_coverage"):
+        setattr(w, name, new.write(name, getattr(w, name)))
+    for name, df in mart_tables(w, catalog).items():
+        if name not in new.counts:
+            written = new.write(name, df)
+            if name not in ("snapshot_catalog", "activity_sections"):
+                setattr(w, name, written)
+    return new
 
 
 def publish_marts(w: Warehouse, catalog: DataFrame, base: str) -> DataFrame:
-    """Publish all mart tables as one version if the gate passes; report row counts.
+    """Write all mart tables as one version, make it visible if the gate passes, and report row counts.
 
-    On failure nothing is written and the previous version stays readable.
+    On failure the new tables are discarded and the previous version stays readable.
     """
-    spark = w.spark
-    tables = mart_tables(w, catalog)
-    ok = gate_passes(w)
-    if ok:
-        counts = publish(spark, tables, base)
-    else:
-        counts = {name: df.count() for name, df in tables.items()}
-    rows = [(name, int(counts[name]), ok) for name in PUBLISHED_TABLES]
-    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+    new = write_marts(w, catalog, base)
+    ok = _passes(quality.publication_gate(w))
+    new.release() if ok else new.discard()
+    return w.spark.createDataFrame([(name, int(new.counts[name]), ok) for name in PUBLISHED_TABLES], SUMMARY_SCHEMA)
 
 
 def warehouse_build(w: Warehouse, catalog: DataFrame, base: str) -> DataFrame:
-    """Run the contract suite, then publish; returns each check with the publication outcome."""
-    report = quality.contract_report(w)
-    summary = publish_marts(w, catalog, base)
-    published = summary.agg(F.bool_and("published").alias("published"))
-    return report.unionByName(
-        published.select(
-            F.lit("publish").alias("layer"),
-            F.lit("all marts").alias("table_name"),
-            F.lit("published").alias("check_name"),
-            F.lit(None).cast("string").alias("column_name"),
-            F.when(F.col("published"), F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("n_violations"),
-            F.col("published").alias("passes"),
-        )
-    )
+    """Write all marts, run every contract on them, publish if all pass; returns each check and the outcome."""
+    new = write_marts(w, catalog, base)
+    report = materialize(quality.contract_report(w))
+    ok = _passes(report)
+    new.release() if ok else new.discard()
+    outcome = w.spark.createDataFrame([("publish", "all marts", "published", None, int(not ok), ok)], report.schema)
+    return report.unionByName(outcome)
 
 
 def _steps(spark: SparkSession, rows: list[tuple[str, int, str]]) -> DataFrame:
@@ -93,14 +110,27 @@ def _steps(spark: SparkSession, rows: list[tuple[str, int, str]]) -> DataFrame:
 
 
 def convert_pending(
-    spark: SparkSession, landed: DataFrame, man: DataFrame, log: DataFrame, state: str, force: bool = False
+    spark: SparkSession,
+    landed: DataFrame,
+    man: DataFrame,
+    log: DataFrame,
+    state: str,
+    force: bool = False,
+    version: str = convert.CONVERTER_VERSION,
 ) -> int:
     """Convert the snapshots that the log lacks (all with ``force``) and whose file has landed; returns how many.
 
-    The log is written last.  A run that stops before converts the same
-    snapshots again and replaces what it had written.
+    Files are found by the hash of their content, so a damaged one is never
+    taken for its snapshot.  Those that cannot be converted are listed in
+    ``set_aside`` and left alone until the converter changes.  The log is
+    written last: a run that stops before converts the same snapshots again and
+    replaces what it had written.
     """
-    pending = manifest.pending_conversions(man, log, convert.CONVERTER_VERSION, force)
+    pending = manifest.pending_conversions(man, log, version, force)
+    aside = read_latest(spark, f"{state}/set_aside", spark.createDataFrame([], SET_ASIDE))
+    if not force:
+        known = aside.where(F.col("converter_version") == version)
+        pending = pending.join(known, ["source", "snapshot_id", "sha256"], "left_anti")
     files = intake.measured(landed).where("is_complete").groupBy("source", "sha256")
     files = files.agg(F.min_by("file_id", F.struct("retrieved_at", "file_id")).alias("file_id"))
     todo = materialize(pending.join(files, ["source", "sha256"]).select("file_id", "snapshot_id", "sha256"))
@@ -108,7 +138,16 @@ def convert_pending(
     if n:
         rows = materialize(convert.lake_rows(landed, todo))
         convert.write_lake(rows, f"{state}/lake")
-        merged = manifest.conversion_log_upsert(log, convert.log_updates(rows)).drop("from_update")
+        failed = rows.where("status = 'error'").select(
+            F.col("_source").alias("source"),
+            F.col("_snapshot_id").alias("snapshot_id"),
+            F.col("_sha256").alias("sha256"),
+            F.lit(version).alias("converter_version"),
+        )
+        if not failed.isEmpty():
+            earlier = aside.join(failed, ["source", "snapshot_id"], "left_anti")
+            write_version(spark, earlier.unionByName(failed), f"{state}/set_aside")
+        merged = manifest.conversion_log_upsert(log, convert.log_updates(rows, version)).drop("from_update")
         write_version(spark, merged, f"{state}/conversion_log")
     return n
 
@@ -129,15 +168,15 @@ def _publish_step(spark: SparkSession, root: str, state: str) -> tuple[str, int,
     return "publish", result["n"], "published" if result["ok"] else "blocked by contracts"
 
 
-def incremental_refresh(spark: SparkSession, root: str, state: str) -> DataFrame:
-    """Intake landed files, store new snapshots, convert what is pending, rebuild and publish.
+def take_in(
+    spark: SparkSession, landed: DataFrame, root: str, state: str, version: str = convert.CONVERTER_VERSION
+) -> tuple[int, int, int]:
+    """Log fetches, store new snapshots and convert what is pending; returns how many files, snapshots and conversions.
 
-    ``state`` holds versioned copies of the manifest, check log, conversion log,
-    the converted lake rows and the published marts.  Every step derives its
-    work from what earlier versions already hold: a run stopped after any write
-    is completed by the next one, and a rerun over the same files adds nothing.
+    Every step derives its work from what earlier versions below ``state``
+    already hold: a run stopped after any write is completed by the next one,
+    and a rerun over the same files adds nothing.
     """
-    landed = read_table(spark, root, "landed_files")
     man, checks, log = _state_tables(spark, root, state)
     # Written to the shared checkpoint folder: every later step sees one labelling.
     took = materialize(intake.snapshot_intake(landed, man))
@@ -149,11 +188,20 @@ def incremental_refresh(spark: SparkSession, root: str, state: str) -> DataFrame
     if n_new:
         write_version(spark, man.unionByName(new_rows, allowMissingColumns=True), f"{state}/manifest")
         man = _state_tables(spark, root, state)[0]
-    converted = convert_pending(spark, landed, man, log, state)
+    return took.count(), n_new, convert_pending(spark, landed, man, log, state, version=version)
+
+
+def incremental_refresh(spark: SparkSession, root: str, state: str) -> DataFrame:
+    """Intake landed files, store new snapshots, convert what is pending, rebuild and publish.
+
+    ``state`` holds versioned copies of the manifest, check log, conversion log,
+    the converted lake rows and the published marts.
+    """
+    n_files, n_new, converted = take_in(spark, read_table(spark, root, "landed_files"), root, state)
     return _steps(
         spark,
         [
-            ("intake", took.count(), "landed files labelled"),
+            ("intake", n_files, "landed files labelled"),
             ("stored", n_new, "new snapshots" if n_new else "nothing new"),
             ("converted", converted, "pending snapshots"),
             _publish_step(spark, root, state),
@@ -161,6 +209,90 @@ def incremental_refresh(spark: SparkSession, root: str, state: str) -> DataFrame
     )
 
 
+def release_files(spark: SparkSession, root: str) -> DataFrame:
+    """Complete publisher files waiting for intake; their servers gave no modification time."""
+    return read_table(spark, root, "release_files").withColumn("last_modified", F.lit(None).cast("string"))
+
+
+def converted_tables(spark: SparkSession, state: str) -> dict[str, DataFrame]:
+    """All rows converted below ``state``, by the lake table they belong to and under its column names."""
+    by_table: dict[str, list[str]] = {}
+    for source in lake_sources(spark, f"{state}/lake"):
+        if table := lake_table_of(source):
+            by_table.setdefault(table, []).append(source)
+    return {t: with_lake_names(lake_scan(spark, f"{state}/lake", *sources), t) for t, sources in by_table.items()}
+
+
+def release_file_refresh(spark: SparkSession, root: str, state: str) -> DataFrame:
+    """Take in complete publisher files and publish the sector-region panel over old and new rows."""
+    take_in(spark, release_files(spark, root), root, state)
+    panel = Warehouse(spark, root, added=converted_tables(spark, state)).sector_region_quarter
+    publish(spark, {"sector_region_quarter": panel}, f"{state}/published")
+    return read_published(spark, f"{state}/published", "sector_region_quarter", latest_version(spark, f"{state}/published"))
+
+
+def forced_reconversion(spark: SparkSession, landed: DataFrame, root: str, state: str) -> DataFrame:
+    """Convert every stored file again; per logged snapshot, what was counted and what the lake now holds."""
+    man, _, log = _state_tables(spark, root, state)
+    convert_pending(spark, landed, man, log, state, force=True)
+    logged = _state_tables(spark, root, state)[2]
+    held = [
+        lake_scan(spark, f"{state}/lake", s).groupBy(F.col("_source").alias("source"), F.col("_snapshot_id").alias("snapshot_id"))
+        for s in lake_sources(spark, f"{state}/lake")
+    ]
+    counts = [h.agg(F.count(F.lit(1)).alias("lake_rows")) for h in held]
+    empty = spark.createDataFrame([], "source string, snapshot_id string, lake_rows long")
+    return logged.join(reduce(DataFrame.unionByName, counts, empty), ["source", "snapshot_id"], "left").select(
+        "source",
+        "snapshot_id",
+        "sha256",
+        "converter_version",
+        "rows_total",
+        "rows_kept",
+        "rows_dropped",
+        F.coalesce("lake_rows", F.lit(0)).alias("lake_rows"),
+    )
+
+
+def lake_column_report(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the new publisher files per source, and how full they are."""
+    rows = convert.new_snapshot_rows(release_files(spark, root), read_table(spark, root, "snapshot_manifest"))
+    return convert.column_report(materialize(rows))
+
+
+def mart_changes(before: Warehouse, after: Warehouse) -> DataFrame:
+    """Per mart: rows added, removed, changed and unchanged between two states of the lake."""
+
+    def change(name: str, keys: list[str]) -> DataFrame:
+        def side(w: Warehouse, label: str) -> DataFrame:
+            df = getattr(w, name)
+            return df.select(*keys, F.struct(*[c for c in df.columns if c not in keys]).alias("row"), F.lit(label).alias("side"))
+
+        def row_of(label: str) -> F.Column:
+            return F.any_value(F.when(F.col("side") == label, F.col("row")), F.lit(True))
+
+        per_key = side(before, "before").unionByName(side(after, "after")).groupBy(*keys)
+        old, new = F.col("old"), F.col("new")
+        both = old.isNotNull() & new.isNotNull()
+        return per_key.agg(row_of("before").alias("old"), row_of("after").alias("new")).agg(
+            F.lit(name).alias("mart_name"),
+            F.count("old").alias("n_before"),
+            F.count("new").alias("n_after"),
+            F.count_if(old.isNull()).alias("n_added"),
+            F.count_if(new.isNull()).alias("n_removed"),
+            F.count_if(both & ~old.eqNullSafe(new)).alias("n_changed"),
+            F.count_if(both & old.eqNullSafe(new)).alias("n_unchanged"),
+        )
+
+    return reduce(DataFrame.unionByName, [change(name, keys) for name, keys in IMPACT_KEYS.items()])
+
+
+def refresh_impact(spark: SparkSession, root: str, state: str) -> DataFrame:
+    """What the new publisher files change in each mart."""
+    take_in(spark, release_files(spark, root), root, state)
+    return mart_changes(Warehouse(spark, root), Warehouse(spark, root, added=converted_tables(spark, state)))
+
+
 def full_rebuild(spark: SparkSession, root: str, state: str) -> DataFrame:
     """Verify every stored snapshot; stop on any problem, else reconvert all, rebuild and publish."""
     man, _, log = _state_tables(spark, root, state)

@@ -269,6 +269,84 @@ def cast_failures(w: Warehouse) -> DataFrame:
     return _union(parts)
 
 
+def mart_contract_checks(w: Warehouse) -> DataFrame:
+    """Violations of the contracts on intermediate tables and marts; one row per check.
+
+    A row violates a condition that is false or NULL for it.  ``grain`` counts
+    key values that occur more than once.
+    """
+
+    def conditions(name: str, df: DataFrame, checks: dict[str, Column]) -> DataFrame:
+        counts = F.array(
+            *[
+                F.struct(F.lit(check).alias("check_name"), F.count_if(~F.coalesce(ok, F.lit(False))).alias("n_violations"))
+                for check, ok in checks.items()
+            ]
+        )
+        return df.agg(counts.alias("__c")).select(F.lit(name).alias("table_name"), F.inline("__c"))
+
+    def grain(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
+        repeated = df.groupBy(*keys).count().where("count > 1").agg(F.count(F.lit(1)).alias("n_violations"))
+        return repeated.select(F.lit(name).alias("table_name"), F.lit("grain").alias("check_name"), "n_violations")
+
+    c = F.col
+    sections = w.sections.select(c("section_code").alias("__code")).where("__code is not null").distinct()
+    facts = w.company_quarter_facts.join(sections, c("section_code") == c("__code"), "left")
+    return _union(
+        [
+            conditions(
+                "quarters_all_releases", w.quarters_all_releases, {"unpublished_empty": c("is_published") | ~c("has_any_value")}
+            ),
+            conditions(
+                "company_quarter_facts",
+                facts,
+                {
+                    "section_exists": (c("section_code") == "?") | c("__code").isNotNull(),
+                    "basis_accepted": c("register_attributes_basis").isin(
+                        "as_of_quarter_end", "earliest_known_version", "not_in_register_snapshots"
+                    ),
+                    "attributes_dated": c("attributes_release_date").isNotNull(),
+                },
+            ),
+            conditions(
+                "register_history",
+                w.register_history,
+                {"period_positive": c("valid_to").isNull() | (c("valid_to") > c("valid_from"))},
+            ),
+            conditions(
+                "element_values",
+                w.element_values,
+                {
+                    "resolution_accepted": c("resolution").isin("single", "identical_copies", "conflict"),
+                    "conflict_without_value": c("value").isNull() == (c("resolution") == "conflict"),
+                },
+            ),
+            conditions(
+                "report_link_coverage",
+                w.report_link_coverage,
+                {
+                    "link_status_accepted": c("link_status").isin(
+                        "linked", "report_without_elements", "pdf_elements_only", "elements_without_report"
+                    )
+                },
+            ),
+            conditions(
+                "sector_region_quarter",
+                w.sector_region_quarter,
+                {"matched_within_total": F.coalesce("employees", F.lit(0)) >= F.coalesce("employees_matched_current_yoy", F.lit(0))},
+            ),
+            conditions(
+                "annual_fundamentals",
+                w.annual_fundamentals,
+                {"fte_not_negative": c("fte_employees").isNull() | (c("fte_employees") >= 0)},
+            ),
+            grain("annual_fundamentals", w.annual_fundamentals, ["report_id"]),
+            grain("sector_fundamentals_year", w.sector_fundamentals_year, ["fiscal_year", "section_code"]),
+            grain("tax_vs_annual_report", w.tax_vs_annual_report, ["registry_code", "fiscal_year"]),
+        ]
+    )
+
+
 def contract_report(w: Warehouse) -> DataFrame:
     """Violation count of every declared contract on staging, intermediate and mart tables.
 
@@ -352,7 +430,8 @@ def contract_report(w: Warehouse) -> DataFrame:
         )
     )
     parts.append(_count_check("seed", "activity_sections", "unique", "section_code", check_unique(w.sections, ["section_code"])))
-    return _union(parts).withColumn("passes", F.col("n_violations") == 0)
+    declared = mart_contract_checks(w).withColumn("layer", F.lit("mart")).withColumn("column_name", F.lit(None).cast("string"))
+    return _union([*parts, declared]).withColumn("passes", F.col("n_violations") == 0)
 
 
 def publication_gate(w: Warehouse) -> DataFrame:

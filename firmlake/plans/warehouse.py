@@ -21,14 +21,20 @@ from firmlake.sources.lake import read_table
 class Warehouse:
     """Derived tables of one lake root."""
 
-    def __init__(self, spark: SparkSession, root: str, hot_threshold: int = DEFAULT_HOT_THRESHOLD):
+    def __init__(self, spark: SparkSession, root: str, hot_threshold: int = DEFAULT_HOT_THRESHOLD, added: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
         # Rows above which one key is split across tasks in order-dependent steps.
         self.hot_threshold = hot_threshold
+        # Newly converted rows by lake table, read together with the stored ones.
+        self.added = added or {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        stored = read_table(self.spark, self.root, name)
+        if name not in self.added:
+            return stored
+        new = self.added[name]
+        return stored.unionByName(new.select(*[c for c in stored.columns if c in new.columns]), allowMissingColumns=True)
 
     # -- staging ---------------------------------------------------------
     @cached_property

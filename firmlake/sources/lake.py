@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlake.sources.publish import file_system
+
 
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` under ``root``: ``{root}/{name}.parquet``."""
@@ -22,12 +25,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def lake_scan(spark: SparkSession, lake_root: str, source: str) -> DataFrame:
-    """Read every snapshot of one converted source, merging columns by name.
+def lake_sources(spark: SparkSession, lake_root: str) -> list[str]:
+    """Names of the converted sources below ``lake_root``, sorted."""
+    fs, path, _ = file_system(spark, lake_root)
+    return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()) if fs.exists(path) else []
+
+
+def lake_scan(spark: SparkSession, lake_root: str, *sources: str) -> DataFrame:
+    """Read every snapshot of the converted sources together, merging columns by name.
 
     Snapshots are folders ``_snapshot_id=<id>``; a column added in a later file
     is NULL in older snapshots.  Snapshot ids stay text (partition type
     inference would turn ``2026-04-11`` into a date).
     """
     spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    return spark.read.option("mergeSchema", "true").parquet(os.path.join(lake_root, source))
+    read = spark.read.option("mergeSchema", "true")
+    tables = [read.parquet(os.path.join(lake_root, s)) for s in sources]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

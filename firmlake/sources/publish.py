@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_PUBLISHED"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, the path on it, and the JVM gateway."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
@@ -23,7 +24,7 @@ def _fs(spark: SparkSession, path: str):
 
 def published_versions(spark: SparkSession, base: str) -> list[str]:
     """Version folders under ``base`` that carry a marker, oldest first."""
-    fs, p, jvm = _fs(spark, base)
+    fs, p, jvm = file_system(spark, base)
     if not fs.exists(p):
         return []
     out = []
@@ -39,31 +40,58 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return f"{base}/{versions[-1]}" if versions else None
 
 
-def read_published(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """Read ``table`` from the newest published version."""
-    v = latest_version(spark, base)
+def read_published(spark: SparkSession, base: str, table: str, version: str | None = None) -> DataFrame:
+    """Read ``table`` from one version: the newest, or the path that :func:`latest_version` gave earlier.
+
+    A reader of several tables takes the version once and passes it each time,
+    so that a publication in between cannot mix two versions.
+    """
+    v = version or latest_version(spark, base)
     if v is None:
         raise FileNotFoundError(f"no published version under {base}")
     return spark.read.parquet(f"{v}/{table}")
 
 
+class Publication:
+    """A new version under ``base``: written table by table, then made visible as a whole or discarded."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.path = f"{base}/v{int(time.time() * 1000):015d}"
+        self.counts: dict[str, int] = {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write one table and return it as readers will see it."""
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{self.path}/{name}")
+        written = self.spark.read.parquet(f"{self.path}/{name}")
+        self.counts[name] = written.count()
+        return written
+
+    def release(self) -> None:
+        """Write the marker that makes the version visible."""
+        fs, p, _ = file_system(self.spark, f"{self.path}/{MARKER}")
+        out = fs.create(p, False)
+        out.write(bytearray("\n".join(f"{k}\t{v}" for k, v in self.counts.items()).encode("utf-8")))
+        out.close()
+
+    def discard(self) -> None:
+        """Delete the tables that this publication wrote."""
+        for name in self.counts:
+            fs, p, _ = file_system(self.spark, f"{self.path}/{name}")
+            fs.delete(p, True)
+
+
 def publish(spark: SparkSession, tables: dict[str, DataFrame], base: str) -> dict[str, int]:
     """Write every table into a new version folder, then the marker; return row counts.
 
     Counts come from the written files' metadata, so they describe exactly
     what readers will see.
     """
-    version = f"v{int(time.time() * 1000):015d}"
-    root = f"{base}/{version}"
-    counts = {}
+    new = Publication(spark, base)
     for name, df in tables.items():
-        df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{root}/{name}")
-        counts[name] = spark.read.parquet(f"{root}/{name}").count()
-    fs, p, jvm = _fs(spark, f"{root}/{MARKER}")
-    out = fs.create(p, False)
-    out.write(bytearray("\n".join(f"{k}\t{v}" for k, v in counts.items()).encode("utf-8")))
-    out.close()
-    return counts
+        new.write(name, df)
+    new.release()
+    return new.counts
 
 
 def write_version(spark: SparkSession, df: DataFrame, base: str) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from firmlake.session import work_dir
 from firmlake.sources.lake import table_path
+from firmlake.sources.publish import file_system
 
 MARKER = "_COMMITTED"
 # Layout version of stream state; a new layout starts fresh state folders
@@ -34,7 +35,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, p, _ = _fs(spark, path)
+    fs, p, _ = file_system(spark, path)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
@@ -42,17 +43,11 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
 def state_dir(spark: SparkSession, job: str, root: str) -> str:
     """Checkpoint and state folder of one streaming job over one input root."""
-    fs, p, _ = _fs(spark, root)
+    fs, p, _ = file_system(spark, root)
     key = hashlib.sha1(fs.makeQualified(p).toString().encode("utf-8")).hexdigest()[:12]
     return work_dir(spark, f"streams/{STATE_VERSION}/{job}/{key}")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
 class BatchLog:
     """Folder of per-batch tables ``batch=<id>`` committed by a marker.
 
@@ -68,11 +63,11 @@ class BatchLog:
         return f"{self.path}/batch={batch_id:012d}"
 
     def is_committed(self, batch_id: int) -> bool:
-        fs, p, jvm = _fs(self.spark, f"{self._batch_path(batch_id)}/{MARKER}")
+        fs, p, jvm = file_system(self.spark, f"{self._batch_path(batch_id)}/{MARKER}")
         return fs.exists(p)
 
     def committed(self) -> list[int]:
-        fs, p, _ = _fs(self.spark, self.path)
+        fs, p, _ = file_system(self.spark, self.path)
         if not fs.exists(p):
             return []
         out = []
@@ -86,7 +81,7 @@ class BatchLog:
         if self.is_committed(batch_id):
             return
         df.write.mode("overwrite").parquet(self._batch_path(batch_id))
-        fs, p, _ = _fs(self.spark, f"{self._batch_path(batch_id)}/{MARKER}")
+        fs, p, _ = file_system(self.spark, f"{self._batch_path(batch_id)}/{MARKER}")
         fs.create(p, True).close()
 
     def read(self) -> DataFrame | None:
