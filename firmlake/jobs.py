@@ -227,6 +227,11 @@ def sector_region_quarter(spark: SparkSession, root: str) -> DataFrame:
     return _w(spark, root).sector_region_quarter
 
 
+def sector_region_quarter_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """The panel as it stood at each tax release, to see how far revisions move matched growth."""
+    return _w(spark, root).sector_region_quarter_revisions
+
+
 def company_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Current row per company from the register and tax data."""
     return _w(spark, root).company_dimension

@@ -283,15 +283,16 @@ def tax_grain_violations(staged: DataFrame) -> DataFrame:
     return check_unique(staged, ["registry_code", "tax_year", "release_date", "_source"])
 
 
-def period_pairs(quarters: DataFrame) -> DataFrame:
+def period_pairs(quarters: DataFrame, within: tuple[str, ...] = ("registry_code",)) -> DataFrame:
     """Attach the same company's values from exactly one year and one quarter earlier.
 
     A range frame on ``tax_year * 4 + quarter`` looks at one exact offset, so a
     missing period gives NULL instead of an older row.  The window is per
-    company and bounded by its number of quarters.
+    company and bounded by its number of quarters.  ``within`` names the columns
+    that tell one timeline from another.
     """
     idx = F.col("tax_year") * 4 + F.col("quarter")
-    w = Window.partitionBy("registry_code").orderBy(idx)
+    w = Window.partitionBy(*within).orderBy(idx)
     year_ago = w.rangeBetween(-4, -4)
     quarter_ago = w.rangeBetween(-1, -1)
     return quarters.select(

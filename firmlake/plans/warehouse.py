@@ -137,6 +137,12 @@ class Warehouse:
     def sector_region_quarter(self) -> DataFrame:
         return marts.sector_region_quarter(self.company_quarter_facts, self.sections)
 
+    @cached_property
+    def sector_region_quarter_revisions(self) -> DataFrame:
+        return marts.sector_region_quarter_revisions(
+            self.staged_tax_years, self.quarters_all_releases, self.company_attributes_companies
+        )
+
     @cached_property
     def company_dimension(self) -> DataFrame:
         return marts.company_dimension(self.register_history, self.company_attributes_companies)
