@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmlake.plans import build, marts, quality, serving, tax
 from firmlake.plans import reports as rep
@@ -291,11 +292,15 @@ def company_search(spark: SparkSession, root: str, term: str = SEARCH_TERM) -> D
     return serving.company_search(_w(spark, root).company_dimension, term)
 
 
-def company_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Timeline of the first tax company (least code)."""
+def company_profile(spark: SparkSession, root: str, code: str | None = None) -> DataFrame:
+    """Timeline of the company with registry code ``code``, by default the least code in the tax data."""
     w = _w(spark, root)
-    code = serving.profile_code(w.company_dimension)
-    return serving.company_profile(w.company_quarter_facts, w.register_history, w.annual_fundamentals, code)
+    if code is None:
+        chosen = w.company_attributes_companies.agg(F.min("registry_code")).scalar()
+    else:
+        chosen = F.lit(code)
+    one = w.of_company(chosen)
+    return serving.company_profile(one.company_quarter_facts, one.register_history, one.annual_fundamentals)
 
 
 def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -411,8 +416,6 @@ def lake_freshness(spark: SparkSession, root: str, now: str = FRESHNESS_NOW) ->
 
 def privacy_filter_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows kept and dropped by the privacy rule per lake snapshot."""
-    from pyspark.sql import functions as F
-
     from firmlake.plans.staging import register_privacy_keep, tax_privacy_keep
 
     def counts(df: DataFrame, keep) -> DataFrame:

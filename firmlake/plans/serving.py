@@ -166,33 +166,26 @@ def company_search(dimension: DataFrame, term: str, limit: int = 50) -> DataFram
     )
 
 
-def profile_code(dimension: DataFrame) -> DataFrame:
-    """One-row table: the least code among tax companies (the default profile)."""
-    return dimension.where(F.col("is_emta_company")).agg(F.min("registry_code").alias("__code"))
-
-
-def company_profile(facts: DataFrame, history: DataFrame, fundamentals: DataFrame, code: DataFrame) -> DataFrame:
+def company_profile(facts: DataFrame, history: DataFrame, fundamentals: DataFrame) -> DataFrame:
     """One company's quarters, register versions and annual reports, each numbered in order.
 
-    ``code`` is a one-row table holding the code in ``__code``; it is broadcast
-    and the filter on each mart reaches its scan as a join on the code.
+    The inputs hold that company only.
     """
-    c = F.broadcast(code)
-    q = facts.join(c, F.col("registry_code") == F.col("__code")).select(
+    q = facts.select(
         F.lit("quarter").alias("kind"),
         "registry_code",
         F.col("year_quarter").cast("string").alias("period"),
         F.col("turnover").cast("bigint").alias("value"),
         F.lit(None).cast("string").alias("status"),
     )
-    v = history.join(c, F.col("registry_code") == F.col("__code")).select(
+    v = history.select(
         F.lit("register_version").alias("kind"),
         "registry_code",
         F.date_format("valid_from", "yyyy-MM-dd").alias("period"),
         F.lit(None).cast("bigint").alias("value"),
         F.col("status_code").alias("status"),
     )
-    a = fundamentals.join(c, F.col("registry_code") == F.col("__code")).select(
+    a = fundamentals.select(
         F.lit("annual_report").alias("kind"),
         "registry_code",
         F.col("fiscal_year").cast("string").alias("period"),

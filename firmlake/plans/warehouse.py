@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.plans import marts, register, reports, staging, tax
@@ -36,6 +36,22 @@ class Warehouse:
         new = self.added[name]
         return stored.unionByName(new.select(*[c for c in stored.columns if c in new.columns]), allowMissingColumns=True)
 
+    def of_company(self, code: Column) -> Warehouse:
+        """The same tables for one company, filtered before anything is shuffled.
+
+        The register calendar still covers all companies.  Columns that compare a
+        company with others, such as ``is_in_latest_release``, need the whole warehouse.
+        """
+        one = Warehouse(self.spark, self.root, self.hot_threshold, self.added)
+        own = F.col("registry_code") == code
+        one.snapshot_calendar = self.snapshot_calendar
+        one.staged_tax_years = self.staged_tax_years.where(own)
+        one.staged_companies = self.staged_companies.where(own)
+        one.staged_reports = self.staged_reports.where(own)
+        filed = one.staged_reports.select(F.col("element_report_id").alias("report_id"))
+        one.staged_elements = self.staged_elements.join(filed, "report_id", "left_semi")
+        return one
+
     # -- staging ---------------------------------------------------------
     @cached_property
     def sections(self) -> DataFrame:

@@ -46,3 +46,19 @@ def test_search_term_wildcards_are_literal(spark):
     )
     assert [r["registry_code"] for r in serving.company_search(dim, "a_b").collect()] == ["1"]
     assert [r["registry_code"] for r in serving.company_search(dim, "3").collect()] == ["3"]
+
+
+def test_profile_of_a_chosen_company(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    code = jobs.annual_fundamentals(spark, root).where("has_elements").selectExpr("max(registry_code)").first()[0]
+    got = jobs.company_profile(spark, root, code).collect()
+    assert {r["registry_code"] for r in got} == {code}
+    for kind, job, period in [
+        ("quarter", jobs.company_quarter_facts, "cast(year_quarter as string)"),
+        ("register_version", jobs.register_history, "cast(valid_from as string)"),
+        ("annual_report", jobs.annual_fundamentals, "cast(fiscal_year as string)"),
+    ]:
+        value = {"quarter": "turnover", "annual_report": "cast(revenue as bigint)"}.get(kind, "cast(null as bigint)")
+        want = job(spark, root).where(f"registry_code = '{code}'").selectExpr(period, value).collect()
+        found = [(r["period"], r["value"]) for r in got if r["kind"] == kind]
+        assert sorted(found) == sorted(map(tuple, want))
