@@ -7,6 +7,7 @@ job builds its plan lazily; nothing is collected to the driver.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -257,9 +258,9 @@ def register_match_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- serving -----------------------------------------------------------------
-def headline_metrics(spark: SparkSession, root: str) -> DataFrame:
+def headline_metrics(spark: SparkSession, root: str, regions: Sequence[str] | None = None) -> DataFrame:
     """Headline figures per quarter and metric."""
-    return serving.headline_metrics(_w(spark, root).sector_region_quarter)
+    return serving.headline_metrics(_w(spark, root).sector_region_quarter, regions)
 
 
 def available_quarters(spark: SparkSession, root: str) -> DataFrame:
@@ -267,19 +268,19 @@ def available_quarters(spark: SparkSession, root: str) -> DataFrame:
     return serving.available_quarters(_w(spark, root).sector_region_quarter)
 
 
-def growth_by_region(spark: SparkSession, root: str) -> DataFrame:
+def growth_by_region(spark: SparkSession, root: str, regions: Sequence[str] | None = None) -> DataFrame:
     """Matched growth per region group."""
-    return serving.growth_by_region(_w(spark, root).sector_region_quarter)
+    return serving.growth_by_region(_w(spark, root).sector_region_quarter, regions)
 
 
-def growth_by_sector(spark: SparkSession, root: str) -> DataFrame:
+def growth_by_sector(spark: SparkSession, root: str, regions: Sequence[str] | None = None) -> DataFrame:
     """Sectors ranked by matched growth."""
-    return serving.growth_by_sector(_w(spark, root).sector_region_quarter)
+    return serving.growth_by_sector(_w(spark, root).sector_region_quarter, regions)
 
 
-def turnover_per_employee(spark: SparkSession, root: str) -> DataFrame:
+def turnover_per_employee(spark: SparkSession, root: str, regions: Sequence[str] | None = None) -> DataFrame:
     """Turnover per employee of employers by region."""
-    return serving.turnover_per_employee(_w(spark, root).sector_region_quarter)
+    return serving.turnover_per_employee(_w(spark, root).sector_region_quarter, regions)
 
 
 def region_quarter_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ on tiny tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,10 @@ GROWTH_METRICS = ("employees", "turnover", "labour_taxes")
 UNKNOWN_REGION = "Unknown"
 
 
-def _default_regions(panel: DataFrame) -> DataFrame:
-    return panel.where(F.col("region_group") != UNKNOWN_REGION)
+def _in_regions(panel: DataFrame, regions: Sequence[str] | None) -> DataFrame:
+    """Rows of the chosen region groups; of all known ones by default."""
+    region = F.col("region_group")
+    return panel.where(region != UNKNOWN_REGION if regions is None else region.isin(*regions))
 
 
 def _metric_rows(panel: DataFrame, keys: list[str]) -> DataFrame:
@@ -37,9 +41,9 @@ def _metric_rows(panel: DataFrame, keys: list[str]) -> DataFrame:
     return panel.select(*keys, F.inline(rows))
 
 
-def headline_metrics(panel: DataFrame) -> DataFrame:
+def headline_metrics(panel: DataFrame, regions: Sequence[str] | None = None) -> DataFrame:
     """Per quarter and metric: total, matched growth, companies reporting, turnover per employee."""
-    p = _default_regions(panel)
+    p = _in_regions(panel, regions)
     per_q = p.groupBy("year_quarter").agg(
         F.sum("n_companies_reporting").cast("bigint").alias("n_companies_reporting"),
         ratio(F.sum("turnover_of_employers"), F.sum("employees_of_employers")).alias("turnover_per_employee"),
@@ -64,9 +68,9 @@ def available_quarters(panel: DataFrame) -> DataFrame:
     )
 
 
-def growth_by_region(panel: DataFrame) -> DataFrame:
+def growth_by_region(panel: DataFrame, regions: Sequence[str] | None = None) -> DataFrame:
     """Matched year-on-year growth per region group, quarter and metric, where prev > 0."""
-    p = _default_regions(panel)
+    p = _in_regions(panel, regions)
     g = _metric_rows(p, ["year_quarter", "tax_year", "quarter", "region_group"]).groupBy(
         "year_quarter", "tax_year", "quarter", "region_group", "metric"
     ).agg(F.sum("cur").cast("bigint").alias("cur"), F.sum("prev").cast("bigint").alias("prev"))
@@ -81,9 +85,9 @@ def growth_by_region(panel: DataFrame) -> DataFrame:
     )
 
 
-def growth_by_sector(panel: DataFrame) -> DataFrame:
+def growth_by_sector(panel: DataFrame, regions: Sequence[str] | None = None) -> DataFrame:
     """Known sectors ranked by matched growth per quarter and metric."""
-    p = _default_regions(panel).where(F.col("section_code") != "?")
+    p = _in_regions(panel, regions).where(F.col("section_code") != "?")
     g = _metric_rows(p, ["year_quarter", "section_code", "section_name"]).groupBy(
         "year_quarter", "metric", "section_code"
     ).agg(
@@ -100,9 +104,9 @@ def growth_by_sector(panel: DataFrame) -> DataFrame:
     )
 
 
-def turnover_per_employee(panel: DataFrame) -> DataFrame:
+def turnover_per_employee(panel: DataFrame, regions: Sequence[str] | None = None) -> DataFrame:
     """Turnover per employee of employers by region group and quarter, ranked within the quarter."""
-    p = _default_regions(panel)
+    p = _in_regions(panel, regions)
     g = p.groupBy("year_quarter", "region_group").agg(
         F.sum("turnover_of_employers").cast("bigint").alias("turnover_of_employers"),
         F.sum("employees_of_employers").cast("bigint").alias("employees_of_employers"),

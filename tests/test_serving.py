@@ -62,3 +62,22 @@ def test_profile_of_a_chosen_company(spark, data_dir):
         want = job(spark, root).where(f"registry_code = '{code}'").selectExpr(period, value).collect()
         found = [(r["period"], r["value"]) for r in got if r["kind"] == kind]
         assert sorted(found) == sorted(map(tuple, want))
+
+
+def test_reports_of_chosen_regions(spark):
+    # Two regions and the unknown one, with made-up sums for one quarter.
+    schema = (
+        "tax_year int, quarter int, year_quarter int, section_code string, section_name string, region_group string, "
+        "n_companies_reporting long, turnover_of_employers long, employees_of_employers long, "
+        + ", ".join(f"{m} long, {m}_matched_current_yoy long, {m}_matched_previous_yoy long" for m in serving.GROWTH_METRICS)
+    )
+    rows = [(2025, 1, 20251, "F", "Building", r, 1, 10 * n, n, *(n, n, 1) * 3) for r, n in (("A", 2), ("B", 3), ("Unknown", 7))]
+    panel = spark.createDataFrame(rows, schema)
+
+    def totals(*regions):
+        return {r["total"] for r in serving.headline_metrics(panel, *regions).collect()}
+
+    assert (totals(), totals(["B"]), totals(["B", "Unknown"])) == ({5}, {3}, {10})
+    assert {r["region_group"] for r in serving.growth_by_region(panel, ["A"]).collect()} == {"A"}
+    assert {r["region_group"] for r in serving.turnover_per_employee(panel, ["A"]).collect()} == {"A"}
+    assert {r["cur"] for r in serving.growth_by_sector(panel, ["A"]).collect()} == {2}
