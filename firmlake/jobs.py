@@ -400,8 +400,8 @@ def pending_conversions(spark: SparkSession, root: str, version: str = CONVERTER
 
 def conversion_log_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Conversion log merged with results from the landed files."""
-    landed = read_table(spark, root, "landed_files")
-    return manifest.conversion_log_upsert(read_table(spark, root, "conversion_log"), convert.conversion_updates(landed))
+    updates = convert.conversion_updates(read_table(spark, root, "landed_files"), read_table(spark, root, "snapshot_manifest"))
+    return manifest.conversion_log_upsert(read_table(spark, root, "conversion_log"), updates)
 
 
 def source_freshness(spark: SparkSession, root: str, now: str = FRESHNESS_NOW) -> DataFrame:

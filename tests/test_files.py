@@ -2,6 +2,7 @@
 
 import csv
 import datetime as dt
+import hashlib
 import io
 import os
 import re
@@ -173,9 +174,33 @@ def test_conversion_log_upsert_keeps_one_row_per_snapshot(spark, data_dir):
     merged = jobs.conversion_log_upsert(spark, root)
     keys = Counter((r["source"], r["snapshot_id"]) for r in merged.collect())
     assert keys and max(keys.values()) == 1
-    updated = merged.where("from_update").count()
-    days = {(f["source"], f["retrieved_at"].strftime("%Y-%m-%d")) for f in _landed(data_dir) if _complete(f)}
-    assert updated == len(days)
+    counts = {r["file_id"]: r for r in jobs.lake_conversion(spark, root).collect()}
+    ids = {(r["source"], r["sha256"]): r["snapshot_id"] for r in jobs.snapshot_intake(spark, root).collect() if r["snapshot_id"]}
+    want = set()
+    for f in _landed(data_dir):
+        if _complete(f) and counts[f["file_id"]]["status"] == "converted":
+            c, sha = counts[f["file_id"]], hashlib.sha256(f["content"]).hexdigest()
+            want.add((f["source"], ids[f["source"], sha], sha, "2", c["rows_total"], c["rows_kept"], c["rows_dropped"]))
+    assert {tuple(r)[:-1] for r in merged.where("from_update").collect()} == want
+
+
+def test_each_content_of_a_day_has_its_log_row(spark):
+    # Made-up downloads of one day: two contents, the first fetched again, a broken archive, one known from before.
+    bodies = [b"Type,Name\nCompany,A\nNon-resident,B\n", b"Type,Name\nCompany,C\n", b"PK broken", b"Type,Name\n"]
+    fetched = [(1, 8, bodies[0]), (2, 9, bodies[1]), (3, 10, bodies[0]), (4, 11, bodies[2]), (5, 12, bodies[3])]
+    landed = spark.createDataFrame(
+        [(i, "emta_current", "http://e.org/x.csv", dt.datetime(2026, 5, 1, hour), None, None, body) for i, hour, body in fetched],
+        "file_id long, source string, url string, retrieved_at timestamp_ntz, last_modified string, content_length string, content binary",
+    )
+    sha = [hashlib.sha256(b).hexdigest() for b in bodies]
+    known = spark.createDataFrame(
+        [("emta_current", "2026-04-01T06:00:00Z", sha[3])], "source string, retrieved_at_utc string, sha256 string"
+    )
+    assert {tuple(r) for r in convert.conversion_updates(landed, known).collect()} == {
+        ("emta_current", "2026-05-01", sha[0], "2", 2, 1, 1),
+        ("emta_current", "2026-05-01T090000Z", sha[1], "2", 1, 1, 0),
+        ("emta_current", "2026-04-01", sha[3], "2", 0, 0, 0),
+    }
 
 
 def test_publish_is_all_or_nothing(spark, tmp_path):
