@@ -398,10 +398,9 @@ def pending_conversions(spark: SparkSession, root: str, version: str = CONVERTER
     )
 
 
-def conversion_log_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Conversion log merged with results from the landed files."""
-    updates = convert.conversion_updates(read_table(spark, root, "landed_files"), read_table(spark, root, "snapshot_manifest"))
-    return manifest.conversion_log_upsert(read_table(spark, root, "conversion_log"), updates)
+def conversion_log_upsert(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Conversion log merged with results from the landed files, also written as a new version below ``state``."""
+    return build.log_conversions(configure(spark), root, state or _own_state(spark, "conversion-log"))
 
 
 def source_freshness(spark: SparkSession, root: str, now: str = FRESHNESS_NOW) -> DataFrame:
@@ -435,9 +434,10 @@ def source_routing(spark: SparkSession, root: str) -> DataFrame:
     return intake.source_routing(read_table(spark, root, "landed_files"))
 
 
-def snapshot_intake(spark: SparkSession, root: str) -> DataFrame:
-    """Transfer check, hash and new-or-unchanged label per landed file."""
-    return intake.snapshot_intake(read_table(spark, root, "landed_files"), read_table(spark, root, "snapshot_manifest"))
+def snapshot_intake(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Transfer check, hash and new-or-unchanged label per landed file; logs fetches and stores new content below ``state``."""
+    spark = configure(spark)
+    return build.store_files(spark, read_table(spark, root, "landed_files"), root, state or _own_state(spark, "intake"))
 
 
 def snapshot_verification(spark: SparkSession, root: str) -> DataFrame:
@@ -450,9 +450,12 @@ def zip_member_check(spark: SparkSession, root: str) -> DataFrame:
     return intake.zip_member_check(read_table(spark, root, "landed_files"))
 
 
-def lake_conversion(spark: SparkSession, root: str) -> DataFrame:
-    """Per complete landed file: conversion status and row counts."""
-    return convert.lake_conversion(read_table(spark, root, "landed_files"))
+def lake_conversion(spark: SparkSession, root: str, state: str | None = None, force: bool = False) -> DataFrame:
+    """Per complete landed file: conversion status and row counts; writes the rows of new snapshots below ``state``.
+
+    With ``force``, snapshots that are there already are converted again and replaced.
+    """
+    return build.convert_landed(configure(spark), root, state or _own_state(spark, "conversion"), force)
 
 
 def link_discovery(spark: SparkSession, root: str) -> DataFrame:

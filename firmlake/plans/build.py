@@ -117,23 +117,31 @@ def convert_pending(
     state: str,
     force: bool = False,
     version: str = convert.CONVERTER_VERSION,
+    done: DataFrame | None = None,
 ) -> int:
     """Convert the snapshots that the log lacks (all with ``force``) and whose file has landed; returns how many.
 
+    ``done`` are the log rows whose snapshots need no conversion, if not all do.
+    Of different contents with one snapshot id, that of the latest file counts.
     Files are found by the hash of their content, so a damaged one is never
     taken for its snapshot.  Those that cannot be converted are listed in
     ``set_aside`` and left alone until the converter changes.  The log is
     written last: a run that stops before converts the same snapshots again and
     replaces what it had written.
     """
-    pending = manifest.pending_conversions(man, log, version, force)
+    pending = manifest.pending_conversions(man, log if done is None else done, version, force)
     aside = read_latest(spark, f"{state}/set_aside", spark.createDataFrame([], SET_ASIDE))
     if not force:
         known = aside.where(F.col("converter_version") == version)
         pending = pending.join(known, ["source", "snapshot_id", "sha256"], "left_anti")
     files = intake.measured(landed).where("is_complete").groupBy("source", "sha256")
-    files = files.agg(F.min_by("file_id", F.struct("retrieved_at", "file_id")).alias("file_id"))
-    todo = materialize(pending.join(files, ["source", "sha256"]).select("file_id", "snapshot_id", "sha256"))
+    at = F.struct("retrieved_at", "file_id")
+    files = files.agg(F.min_by("file_id", at).alias("file_id"), F.max(at).alias("last"))
+    held = manifest.with_snapshot_ids(man).select("source", "snapshot_id", "sha256").distinct().join(files, ["source", "sha256"])
+    held = held.groupBy("source", "snapshot_id").agg(F.max_by(F.struct("sha256", "file_id"), "last").alias("f"))
+    held = held.select("source", "snapshot_id", "f.*")
+    todo = held.join(pending, ["source", "snapshot_id", "sha256"], "left_semi")
+    todo = materialize(todo.select("file_id", "snapshot_id", "sha256"))
     n = todo.count()
     if n:
         rows = materialize(convert.lake_rows(landed, todo))
@@ -168,8 +176,56 @@ def _publish_step(spark: SparkSession, root: str, state: str) -> tuple[str, int,
     return "publish", result["n"], "published" if result["ok"] else "blocked by contracts"
 
 
+def _store_downloads(spark: SparkSession, landed: DataFrame, new: DataFrame, path: str) -> None:
+    """Add the bodies of new files, each content of a source once, in a folder of its own."""
+    bodies = landed.select("file_id", "source", "content").join(F.broadcast(new.select("file_id", "sha256")), "file_id").drop("file_id")
+    if lake_sources(spark, path):
+        stored = spark.read.schema("content binary, source string, sha256 string").parquet(path)
+        bodies = bodies.join(stored.select("source", "sha256"), ["source", "sha256"], "left_anti")
+    bodies.write.mode("append").partitionBy("source", "sha256").parquet(path)
+
+
+def store_files(spark: SparkSession, landed: DataFrame, root: str, state: str) -> DataFrame:
+    """Log every complete fetch and store new content with its manifest row; returns the label of each file."""
+    man, checks, _ = _state_tables(spark, root, state)
+    # Written to the shared checkpoint folder: every later step sees one labelling.
+    took = materialize(intake.snapshot_intake(landed, man))
+    new = took.where("result = 'new'")
+    folder = F.concat(F.lit("downloads/source="), "source", F.lit("/sha256="), "sha256")
+    new_rows = intake.manifest_rows_for(took, landed).withColumn("local_path", folder)
+    new_rows = new_rows.join(new.select("source", "sha256", "snapshot_id"), ["source", "sha256"])
+    known = man.select("source", "sha256", "local_path").unionByName(new_rows.select("source", "sha256", "local_path"))
+    paths = known.groupBy("source", "sha256").agg(F.min("local_path").alias("local_path"))
+    new_checks = intake.check_rows_for(took, landed).join(checks, ["checked_at_utc", "source", "url"], "left_anti")
+    new_checks = new_checks.drop("local_path").join(paths, ["source", "sha256"])
+    if not new_checks.isEmpty():
+        write_version(spark, checks.unionByName(new_checks, allowMissingColumns=True), f"{state}/fetch_checks")
+    if not new.isEmpty():
+        _store_downloads(spark, landed, new, f"{state}/downloads")
+        # Ids are kept with the rows: a file that lands late changes none given before.
+        stored = manifest.with_snapshot_ids(man).drop("retrieved_at")
+        write_version(spark, stored.unionByName(new_rows, allowMissingColumns=True), f"{state}/manifest")
+    return took
+
+
+def _with_output(spark: SparkSession, root: str, state: str, log: DataFrame) -> DataFrame:
+    """Log rows whose snapshot is in the lake, or has no row to be there."""
+    lake, folder = f"{state}/lake", "_snapshot_id="
+    written = [(s, d[len(folder) :]) for s in lake_sources(spark, lake) for d in lake_sources(spark, f"{lake}/{s}") if d.startswith(folder)]
+    held = spark.createDataFrame(written, "source string, snapshot_id string")
+    for table in ("tax_release_rows", "register_rows", "report_rows", "element_rows"):
+        held = held.union(read_table(spark, root, table).select("_source", "_snapshot_id"))
+    held = held.distinct().withColumn("held", F.lit(True))
+    return log.join(held, ["source", "snapshot_id"], "left").where("held or cast(rows_kept as bigint) = 0").drop("held")
+
+
 def take_in(
-    spark: SparkSession, landed: DataFrame, root: str, state: str, version: str = convert.CONVERTER_VERSION
+    spark: SparkSession,
+    landed: DataFrame,
+    root: str,
+    state: str,
+    version: str = convert.CONVERTER_VERSION,
+    force: bool = False,
 ) -> tuple[int, int, int]:
     """Log fetches, store new snapshots and convert what is pending; returns how many files, snapshots and conversions.
 
@@ -177,18 +233,27 @@ def take_in(
     already hold: a run stopped after any write is completed by the next one,
     and a rerun over the same files adds nothing.
     """
-    man, checks, log = _state_tables(spark, root, state)
-    # Written to the shared checkpoint folder: every later step sees one labelling.
-    took = materialize(intake.snapshot_intake(landed, man))
-    new_checks = intake.check_rows_for(took, landed).join(checks, ["checked_at_utc", "source", "url"], "left_anti")
-    if not new_checks.isEmpty():
-        write_version(spark, checks.unionByName(new_checks, allowMissingColumns=True), f"{state}/fetch_checks")
-    new_rows = intake.manifest_rows_for(took, landed)
-    n_new = new_rows.count()
-    if n_new:
-        write_version(spark, man.unionByName(new_rows, allowMissingColumns=True), f"{state}/manifest")
-        man = _state_tables(spark, root, state)[0]
-    return took.count(), n_new, convert_pending(spark, landed, man, log, state, version=version)
+    took = store_files(spark, landed, root, state)
+    man, _, log = _state_tables(spark, root, state)
+    done = _with_output(spark, root, state, log)
+    return took.count(), took.where("result = 'new'").count(), convert_pending(spark, landed, man, log, state, force, version, done)
+
+
+def convert_landed(spark: SparkSession, root: str, state: str, force: bool = False) -> DataFrame:
+    """Take in the landed files and write their snapshots to the lake; returns status and counts per complete file."""
+    landed = read_table(spark, root, "landed_files")
+    take_in(spark, landed, root, state, force=force)
+    return convert.lake_conversion(landed)
+
+
+def log_conversions(spark: SparkSession, root: str, state: str) -> DataFrame:
+    """Convert the landed files and write the log merged with their results as a new version; returns that log."""
+    landed = read_table(spark, root, "landed_files")
+    man, _, log = _state_tables(spark, root, state)
+    take_in(spark, landed, root, state)
+    merged = materialize(manifest.conversion_log_upsert(log, convert.conversion_updates(landed, man)))
+    write_version(spark, merged.drop("from_update"), f"{state}/conversion_log")
+    return merged
 
 
 def incremental_refresh(spark: SparkSession, root: str, state: str) -> DataFrame:

@@ -47,11 +47,13 @@ def with_snapshot_ids(manifest: DataFrame) -> DataFrame:
 
     The id is the retrieval date, or the retrieval time as
     ``yyyy-MM-dd'T'HHmmss'Z'`` when an earlier row of the same source and day
-    holds other content.  The windows cover one source's fetches of one day.
+    holds other content.  Ids that the manifest already has stay as they are.
+    The windows cover one source's fetches of one day.
     """
-    m = manifest.withColumn("retrieved_at", parse_utc_timestamp("retrieved_at_utc")).withColumn(
-        "__day", F.substring("retrieved_at_utc", 1, 10)
-    )
+    m = manifest.withColumn("retrieved_at", parse_utc_timestamp("retrieved_at_utc"))
+    if "snapshot_id" in manifest.columns:
+        return m
+    m = m.withColumn("__day", F.substring("retrieved_at_utc", 1, 10))
     day = Window.partitionBy("source", "__day")
     first_sha = F.min_by("sha256", F.struct("retrieved_at", "sha256")).over(day)
     first_other = F.min(F.when(F.col("sha256") != first_sha, F.col("retrieved_at"))).over(day)

@@ -203,6 +203,36 @@ def test_each_content_of_a_day_has_its_log_row(spark):
     }
 
 
+def test_file_jobs_write_their_steps_once(spark, data_dir, tmp_path):
+    from firmlake.plans import build
+
+    root, state = os.path.join(data_dir, "sf0.001"), str(tmp_path / "state")
+
+    def held():
+        tables = [t.count() for t in build._state_tables(spark, root, state)]
+        lake = [build.lake_scan(spark, f"{state}/lake", s).count() for s in build.lake_sources(spark, f"{state}/lake")]
+        return [*tables, spark.read.parquet(f"{state}/downloads").count(), sum(lake)]
+
+    labels = jobs.snapshot_intake(spark, root, state).collect()
+    new = sum(r["result"] == "new" for r in labels)
+    before = [jobs.read_table(spark, root, t).count() for t in ("snapshot_manifest", "fetch_checks", "conversion_log")]
+    complete = sum(r["result"] != "incomplete" for r in labels)
+    assert new and held() == [before[0] + new, before[1] + complete, before[2], new, 0]
+    counts = jobs.lake_conversion(spark, root, state).collect()
+    seen = []
+    for force in (False, True):
+        seen.append(held())
+        assert jobs.lake_conversion(spark, root, state, force).count() == len(counts)
+    seen.append(held())
+    converted = [r for r in counts if r["status"] == "converted"]
+    assert seen[0] == seen[1] == seen[2]
+    assert seen[0][2] == before[2] + len(converted) and seen[0][4] == sum(r["rows_kept"] for r in converted)
+    versions = len(published_versions(spark, f"{state}/conversion_log"))
+    merged = jobs.conversion_log_upsert(spark, root, state)
+    assert len(published_versions(spark, f"{state}/conversion_log")) == versions + 1
+    assert held() == seen[0] and merged.count() == seen[0][2]
+
+
 def test_publish_is_all_or_nothing(spark, tmp_path):
     base = str(tmp_path / "published")
     a = spark.range(3)
