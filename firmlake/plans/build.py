@@ -17,7 +17,7 @@ from firmlake.plans import quality
 from firmlake.plans.warehouse import Warehouse
 from firmlake.session import materialize
 from firmlake.sources import convert, intake, manifest
-from firmlake.sources.headers import lake_table_of, with_lake_names
+from firmlake.sources.headers import has_required_columns, lake_table_of, with_lake_names
 from firmlake.sources.lake import lake_scan, lake_sources, read_table
 from firmlake.sources.publish import Publication, latest_version, publish, read_latest, read_published, write_version
 
@@ -42,6 +42,7 @@ STEP_SCHEMA = T.StructType(
     [T.StructField("step", T.StringType()), T.StructField("n_rows", T.LongType()), T.StructField("detail", T.StringType())]
 )
 SET_ASIDE = "source string, snapshot_id string, sha256 string, converter_version string"
+HEADERS_SEEN = "source string, snapshot_id string, complete boolean"
 
 # Marts whose change a refresh reports, with their keys.
 IMPACT_KEYS = {
@@ -109,6 +110,16 @@ def _steps(spark: SparkSession, rows: list[tuple[str, int, str]]) -> DataFrame:
     return spark.createDataFrame(rows, STEP_SCHEMA)
 
 
+def _note_headers(spark: SparkSession, rows: DataFrame, base: str) -> None:
+    """Keep, per converted snapshot, whether its file had every column that staging needs."""
+    # One marker row per file holds its header.
+    files = rows.where("status = 'converted' and _source_row is null")
+    files = files.select("_source", "_snapshot_id", F.map_keys("fields").alias("header")).collect()
+    seen = spark.createDataFrame([(f[0], f[1], has_required_columns(f[0], f[2])) for f in files], HEADERS_SEEN)
+    earlier = read_latest(spark, base, spark.createDataFrame([], HEADERS_SEEN))
+    write_version(spark, earlier.join(seen, ["source", "snapshot_id"], "left_anti").unionByName(seen), base)
+
+
 def convert_pending(
     spark: SparkSession,
     landed: DataFrame,
@@ -146,6 +157,7 @@ def convert_pending(
     if n:
         rows = materialize(convert.lake_rows(landed, todo))
         convert.write_lake(rows, f"{state}/lake")
+        _note_headers(spark, rows, f"{state}/headers")
         failed = rows.where("status = 'error'").select(
             F.col("_source").alias("source"),
             F.col("_snapshot_id").alias("snapshot_id"),
@@ -171,7 +183,8 @@ def _state_tables(spark: SparkSession, root: str, state: str) -> tuple[DataFrame
 
 def _publish_step(spark: SparkSession, root: str, state: str) -> tuple[str, int, str]:
     man, _, log = _state_tables(spark, root, state)
-    summary = publish_marts(Warehouse(spark, root), manifest.snapshot_catalog(man, log), f"{state}/published")
+    w = Warehouse(spark, root, added=complete_tables(spark, state))
+    summary = publish_marts(w, manifest.snapshot_catalog(man, log), f"{state}/published")
     result = summary.agg(F.sum("n_rows").alias("n"), F.bool_and("published").alias("ok")).first()
     return "publish", result["n"], "published" if result["ok"] else "blocked by contracts"
 
@@ -288,6 +301,13 @@ def converted_tables(spark: SparkSession, state: str) -> dict[str, DataFrame]:
     return {t: with_lake_names(lake_scan(spark, f"{state}/lake", *sources), t) for t, sources in by_table.items()}
 
 
+def complete_tables(spark: SparkSession, state: str) -> dict[str, DataFrame]:
+    """:func:`converted_tables` without the snapshots whose files lack columns that staging needs."""
+    seen = read_latest(spark, f"{state}/headers", spark.createDataFrame([], HEADERS_SEEN)).where("complete")
+    keys = F.broadcast(seen.select(F.col("source").alias("_source"), F.col("snapshot_id").alias("_snapshot_id")))
+    return {t: rows.join(keys, ["_source", "_snapshot_id"], "left_semi") for t, rows in converted_tables(spark, state).items()}
+
+
 def release_file_refresh(spark: SparkSession, root: str, state: str) -> DataFrame:
     """Take in complete publisher files and publish the sector-region panel over old and new rows."""
     take_in(spark, release_files(spark, root), root, state)

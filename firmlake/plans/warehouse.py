@@ -26,7 +26,7 @@ class Warehouse:
         self.root = root
         # Rows above which one key is split across tasks in order-dependent steps.
         self.hot_threshold = hot_threshold
-        # Newly converted rows by lake table, read together with the stored ones.
+        # Newly converted rows by lake table; they replace stored rows of the same snapshot.
         self.added = added or {}
 
     def raw(self, name: str) -> DataFrame:
@@ -34,6 +34,9 @@ class Warehouse:
         if name not in self.added:
             return stored
         new = self.added[name]
+        snapshot = ["_source", "_snapshot_id"]
+        if set(snapshot) <= set(stored.columns):
+            stored = stored.join(F.broadcast(new.select(snapshot).distinct()), snapshot, "left_anti")
         return stored.unionByName(new.select(*[c for c in stored.columns if c in new.columns]), allowMissingColumns=True)
 
     def of_company(self, code: Column) -> Warehouse:

@@ -11,6 +11,7 @@ from firmlake import jobs
 from firmlake.plans import build, marts
 from firmlake.plans.warehouse import Warehouse
 from firmlake.sources import convert
+from firmlake.sources.headers import TAX_HEADERS
 from firmlake.sources.publish import latest_version, read_published
 
 
@@ -38,6 +39,30 @@ def test_refresh_adds_converted_tax_rows_and_repeats_itself(spark, data_dir, tmp
     assert _panel(jobs.release_file_refresh(spark, root, state)) == first
 
 
+def test_published_marts_hold_converted_rows_once(spark, data_dir, tmp_path, monkeypatch):
+    # A made-up tax file with one company, and one that lacks most columns.
+    header = ["Data date", "Registry code", "Name", "Type", "County", "Activity", "Year"]
+    header += [h for h in TAX_HEADERS if h not in header]
+    row = ["10.04.2027", "99999999", "Made Up", "Company", "Harju ( Tallinn )", "CONSTRUCTION", "2027"] + ["7"] * 16
+    bodies = [",".join(header) + "\n" + ",".join(row) + "\n", "Registry code,Type,Year\n88888888,Company,2027\n"]
+    landed = spark.createDataFrame(
+        [(i, "emta_current", "http://e.org/x.csv", dt.datetime(2027, 4, 11 + i), None, None, b.encode()) for i, b in enumerate(bodies)],
+        "file_id long, source string, url string, retrieved_at timestamp_ntz, last_modified string, content_length string, content binary",
+    )
+    root, state = os.path.join(data_dir, "sf0.001"), str(tmp_path / "state")
+    read = build.read_table
+    monkeypatch.setattr(build, "read_table", lambda s, r, name: landed if name == "landed_files" else read(s, r, name))
+    published = []
+    monkeypatch.setattr(build, "publish_marts", lambda w, *rest: published.append(w) or spark.createDataFrame([("x", 1, True)], build.SUMMARY_SCHEMA))
+    build.incremental_refresh(spark, root, state)
+    tax = published[0].raw("tax_release_rows")
+    assert [r.turnover_q1 for r in tax.where("registry_code in ('99999999', '88888888')").collect()] == ["7"]
+    # The same snapshot among the stored rows is replaced, not doubled.
+    tax.write.parquet(str(tmp_path / "tax_release_rows.parquet"))
+    again = Warehouse(spark, str(tmp_path), added=build.complete_tables(spark, state)).raw("tax_release_rows")
+    assert again.count() == tax.count()
+
+
 def test_forced_run_replaces_lake_rows(spark, data_dir, tmp_path):
     root, state = os.path.join(data_dir, "sf0.001"), str(tmp_path / "state")
     files = build.release_files(spark, root)
