@@ -192,3 +192,16 @@ def with_rank(df: DataFrame, group: list[str], order: list[str], name: str) -> D
     ranked = df.withColumn("_part", part).withColumn("_within", within)
     ranked = ranked.join(saved(counts, "part-offsets"), [*group, "_part"])
     return ranked.withColumn(name, F.col("_before") + F.col("_within")).drop("_part", "_within", "_before")
+
+
+def best_rows(found: DataFrame, query: str, order: list, k: int, spread: str) -> DataFrame:
+    """The first ``k`` rows of each ``query`` by ``order``, with their ``rank`` from 1.
+
+    Rows of one query are first ranked in parts by a hash of ``spread``, so no task
+    reads all that the tasks before have found for it.
+    """
+    part = F.pmod(F.xxhash64(spread), F.lit(partitions(found.sparkSession)))
+    first = F.row_number().over(Window.partitionBy(query, "_part").orderBy(*order))
+    found = found.withColumn("_part", part).withColumn("rank", first).where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy(query).orderBy(*order))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).drop("_part")

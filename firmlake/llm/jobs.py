@@ -12,7 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.llm import archive, contamination, language, packing, quality, repeats, sharding, simhash, toxicity, vectors
+from firmlake.llm import (
+    archive,
+    contamination,
+    language,
+    merkle,
+    packing,
+    quality,
+    repeats,
+    search,
+    sharding,
+    simhash,
+    toxicity,
+    vector_search,
+    vectors,
+)
 from firmlake.llm.common import crc_of_id, table, training_sample
 
 ROWS_PER_CLASS = 1500
@@ -89,3 +103,23 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     model = quality.fit_quality_model(training_sample(docs, labels, "quality", ROWS_PER_CLASS, TRAINING_BYTES))
     return quality.score_quality(docs.select("doc_id", (crc_of_id() % 5 == 0).alias("held_out"), "text"), model)
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    return search.search_documents(table(spark, root, "documents"), table(spark, root, "benchmark"), 50)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    vectors = table(spark, root, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest of ``documents``, checked against a copy in which every seventh id (by checksum) has one character more."""
+
+    def leaf(n_chars):
+        return merkle.leaf_hash(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = F.when(crc_of_id() % 7 == 0, leaf(F.try_add("n_chars", F.lit(1)))).otherwise(F.col("leaf"))
+    docs = table(spark, root, "documents").withColumn("leaf", leaf(F.col("n_chars")))
+    return merkle.dataset_manifest(docs.select("doc_id", "lang", "leaf", changed.alias("presented")))
