@@ -33,6 +33,13 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Add ``_id``: ``doc_id`` if no row lacks or repeats one, else the row's place by id and text."""
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("_id", F.col("doc_id").cast("long"))
+    return saved(docs.orderBy("doc_id", "text").withColumn("_id", F.monotonically_increasing_id()), "numbered")
+
+
 def crc_of_id(column: str = "doc_id"):
     return F.crc32(F.col(column).cast("string").cast("binary"))
 
@@ -42,9 +49,10 @@ def training_sample(
 ) -> list[tuple[str, str | None, int]]:
     """(text, lang, label) of at most ``rows_per_class`` labelled documents per class, in a fixed random order.
 
-    Only texts of up to ``max_bytes`` bytes are used to fit a model, so what
-    reaches the driver is bounded by ``2 * rows_per_class * max_bytes``.
-    ``labels`` must hold only rows that may be learned from.
+    Texts above ``max_bytes`` bytes count only where they are most of a class, and
+    then by their beginning.  So what reaches the driver is bounded by
+    ``2 * rows_per_class`` texts of ``max_bytes`` characters.  ``labels`` must hold
+    only rows that may be learned from.
     """
     picked = []
     order = F.xxhash64(F.lit(seed), "doc_id")
@@ -54,12 +62,18 @@ def training_sample(
     if not picked:
         return []
     ids = docs.sparkSession.createDataFrame(picked, "doc_id long, y int").dropDuplicates(["doc_id"])
-    rows = (
-        docs.where(F.octet_length("text") <= max_bytes)
+    long = F.octet_length("text") > max_bytes
+    found = (
+        docs.where("text is not null")
         .join(F.broadcast(ids), "doc_id")
-        .select("doc_id", "text", "lang", "y")
+        .select("doc_id", F.left("text", F.lit(max_bytes)).alias("text"), "lang", "y", long.alias("long"))
         .collect()
     )
+    rows = []
+    for value in (0, 1):
+        own = [r for r in found if r.y == value]
+        short = [r for r in own if not r.long]
+        rows += short if 2 * len(short) > len(own) else own
     rows.sort(key=lambda r: (hash((r.doc_id * 2654435761 + seed) & 0xFFFFFFFF), r.doc_id))
     return [(r.text, r.lang, r.y) for r in rows]
 

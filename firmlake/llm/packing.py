@@ -13,24 +13,35 @@ from tokenizers import Tokenizer
 
 from firmlake.llm.common import saved, with_rank
 
-#: Tokenized words a worker keeps; the memory they take is bounded by this.
-CACHED_WORDS = 800_000
+#: Bytes of tokenized words that a task keeps.
+CACHED_BYTES = 48 << 20
+#: About what one more entry of the cache takes beside its text and ids.
+ENTRY_BYTES = 200
 
 
 class WordTokenizer:
     """Ids of whole texts by a tokenizer that never joins characters across spaces.
 
     Texts are cut at spaces and line ends.  Each different word is tokenized
-    once and kept, so common words cost one look-up.
+    once and kept, so common words cost one look-up.  The cache starts anew when it
+    is full; it goes with the task that made it, since a worker lives on.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.cache: dict[str, bytes] = {"": b""}
+        self._forget()
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.ends_word[i] = token.endswith("</w>")
 
+    def _forget(self) -> None:
+        self.cache: dict[str, bytes] = {"": b""}
+        self.held = 0
+
+    def _only_letters(self, word: str) -> bool:
+        """Whether the word is letters alone once normalized: some letters turn into a letter and a mark."""
+        return word.isalpha() and (word.isascii() or self.tokenizer.normalizer.normalize_str(word).isalpha())
+
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
@@ -42,10 +53,10 @@ class WordTokenizer:
         each ends with exactly one word-end token.
         """
         stems = {w: w.rstrip(punctuation) for w in words}
-        joined = {w: s for w, s in stems.items() if len(s) < len(w) and s.isalpha()}
+        joined = {w: s for w, s in stems.items() if len(s) < len(w) and self._only_letters(s)}
         parts = (words - joined.keys()).union(joined.values(), (w[len(s) :] for w, s in joined.items()))
         parts = {w for w in parts if w not in self.cache}
-        letters = sorted(filter(str.isalpha, parts))
+        letters = sorted(filter(self._only_letters, parts))
         for i in range(0, len(letters), 2000):
             part = letters[i : i + 2000]
             ids = self._ids(" ".join(part))
@@ -60,24 +71,16 @@ class WordTokenizer:
             self.cache[w] = self.cache[s] + self.cache[w[len(s) :]]
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.cache) > CACHED_WORDS:
-            self.cache = {"": b""}
+        if self.held > CACHED_BYTES:
+            self._forget()
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn({w for w in set().union(*split) if w not in self.cache})
+        new = {w for w in set().union(*split) if w not in self.cache}
+        self._learn(new)
+        self.held += sum(ENTRY_BYTES + 3 * len(w) for w in new)
         look_up = self.cache.__getitem__
         return [np.frombuffer(b"".join(map(look_up, words)), np.uint32) for words in split]
 
 
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
-def shared_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per worker process, with the words it has seen in earlier tasks."""
-    if path not in _tokenizers:
-        _tokenizers[path] = WordTokenizer(path)
-    return _tokenizers[path]
-
-
 def tokenized_pieces(
     docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = True
 ) -> DataFrame:
@@ -90,7 +93,7 @@ def tokenized_pieces(
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = shared_tokenizer(tokenizer_path)
+        tokenize = WordTokenizer(tokenizer_path)
         names = [c.split()[0] for c in schema.split(", ")]
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):

@@ -134,7 +134,7 @@ def score_quality(docs: DataFrame, model: GatedAttention | None, threshold: floa
 
     def score(texts: list[bytes]) -> np.ndarray:
         if not hashers:
-            hashers.append(WordHasher(4 << 20))
+            hashers.append(WordHasher())
         return model.scores(*passage_features(texts, hashers[0]))
 
     return score_documents(docs, model and score, threshold)

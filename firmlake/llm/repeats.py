@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.common import partitions, saved, whole_groups
+from firmlake.llm.common import partitions, whole_groups, with_own_ids
 
 GRAM = 32
 PIECE = 1 << 19
@@ -400,12 +400,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     is a document of its own.  ``length`` must be above 32.
     """
     n = partitions(docs.sparkSession)
-    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256")
-    repeated = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
-    if repeated.isEmpty():
-        docs = docs.withColumn("_id", F.col("doc_id").cast("long"))
-    else:
-        docs = saved(docs.orderBy("doc_id", "text").withColumn("_id", F.monotonically_increasing_id()), "numbered")
+    docs = with_own_ids(docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256"))
     schema = docs.drop("_id").selectExpr("*", "0L n_bytes", "0L n_removed", "0L n_spans", "'' kept_sha256").schema
     names = schema.names
 
@@ -430,7 +425,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 figures.append((len(whole), len(whole) - len(rest), len(runs), hashlib.sha256(rest).hexdigest()))
             new = dict(zip(names[-4:], map(list, zip(*figures)))) | {"text": kept}
             t = t.combine_chunks()
-            columns = [pa.array(new[c]) if c in new else t.column(c).combine_chunks() for c in names]
+            types = {"text": pa.string()}  # all texts of a table may be null
+            columns = [pa.array(new[c], types.get(c)) if c in new else t.column(c).combine_chunks() for c in names]
             yield from pa.table(dict(zip(names, columns))).to_batches()
 
     return documents_with_notes(spans, pack_documents_by_id(docs, n), n).mapInArrow(cut, schema)

@@ -209,7 +209,7 @@ def score_documents(docs: DataFrame, score, threshold: float) -> DataFrame:
         for batch in batches:
             texts = as_bytes(batch.column("text"))
             parts = [
-                np.zeros(b - a) if score is None else score(texts[a:b]) for a, b in slices_by_bytes(texts, 2 << 20)
+                np.zeros(b - a) if score is None else score(texts[a:b]) for a, b in slices_by_bytes(texts, 1 << 20)
             ]
             scores = np.concatenate(parts) if parts else np.zeros(0)
             rest = [batch.column(i) for i, n in enumerate(batch.schema.names) if n != "text"]
@@ -231,7 +231,7 @@ def score_toxicity(docs: DataFrame, model: ConvolutionalClassifier | None) -> Da
 
     def score(texts: list[bytes]) -> np.ndarray:
         if not hashers:
-            hashers.append(WordHasher(4 << 20))
+            hashers.append(WordHasher())
         return model.scores(texts, hashers[0])
 
     return score_documents(docs, model and score, 0.5)

@@ -39,6 +39,20 @@ def test_pieces_fill_sequences_and_keep_all_tokens(spark):
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_words_give_the_tokenizers_own_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenize, tokenizer = packing.WordTokenizer(path), Tokenizer.from_file(path)
+    rng = random.Random(6)
+    # Letters that normalizing or lower-casing turns into a letter and a mark, before punctuation.
+    odd = ["\u091c\u0921\u093c,", "\u0917\u095d.", "\u0130,", "e\u0301.", "\ufb1d;"]
+    letters = [chr(c) for c in range(0x20, 0x3000) if chr(c).isprintable()]
+    texts = [" ".join(odd)] + ["".join(rng.choice([*letters, *" ,.)"]) for _ in range(40)) for _ in range(400)]
+    want = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in tokenize(texts)] == want
+    tokenize.held = packing.CACHED_BYTES + 1
+    assert [ids.tolist() for ids in tokenize(texts)] == want and tokenize.held < packing.CACHED_BYTES
+
+
 def test_fullest_fill_is_optimal():
     rng = np.random.default_rng(4)
     for _ in range(100):
