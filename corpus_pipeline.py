@@ -1,4 +1,8 @@
-"""Prepares documents for training: drop toxic texts and near copies, cut repeats, drop leaked benchmarks, pack."""
+"""Prepares documents for training: drop toxic texts and near copies, cut repeats, drop leaked benchmarks, pack.
+
+Every stage takes null and empty texts, ids that are missing or repeat, and empty
+tables: a null text counts as empty, and each row is a document of its own.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.llm import contamination, jobs, packing, repeats, simhash, toxicity
-from firmlake.llm.common import saved, table
+from firmlake.llm.common import saved, table, with_own_ids
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -16,9 +20,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each SimHash group."""
-    groups = simhash.simhash_groups(docs, words=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """The document with the smallest id of each SimHash group; texts without words are one group."""
+    numbered = with_own_ids(docs)
+    groups = simhash.simhash_groups(numbered.select(F.col("_id").alias("doc_id"), "text"), words=3, max_bits=2)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_id"))
+    return numbered.join(first, "_id", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
