@@ -494,6 +494,11 @@ def release_file_refresh(spark: SparkSession, root: str, state: str | None = Non
     return build.release_file_refresh(configure(spark), root, state or _own_state(spark, "releases"))
 
 
+def annual_reports_monthly_run(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Company figures per fiscal year after taking in the report register and element files only."""
+    return build.annual_reports_monthly_run(configure(spark), root, state or _own_state(spark, "monthly"))
+
+
 def refresh_impact(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Rows that new publisher files add, remove and change in each mart."""
     return build.refresh_impact(configure(spark), root, state or _own_state(spark, "impact"))

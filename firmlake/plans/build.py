@@ -7,6 +7,7 @@ rerun over the same downloads finds nothing new to add.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,11 @@ from pyspark.sql import types as T
 
 from firmlake.plans import quality
 from firmlake.plans.warehouse import Warehouse
-from firmlake.session import materialize
-from firmlake.sources import convert, intake, manifest
-from firmlake.sources.headers import has_required_columns, lake_table_of, with_lake_names
-from firmlake.sources.lake import lake_scan, lake_sources, read_table
-from firmlake.sources.publish import Publication, latest_version, publish, read_latest, read_published, write_version
+from firmlake.session import materialize, small
+from firmlake.sources import convert, intake, manifest, store
+from firmlake.sources.headers import SOURCE_PREFIX, lake_table_of, with_lake_names
+from firmlake.sources.lake import Lake, lake_index, read_table
+from firmlake.sources.publish import Publication, latest_version, read_log, write_log
 
 PUBLISHED_TABLES = (
     "company_quarter_facts",
@@ -41,8 +42,24 @@ SUMMARY_SCHEMA = T.StructType(
 STEP_SCHEMA = T.StructType(
     [T.StructField("step", T.StringType()), T.StructField("n_rows", T.LongType()), T.StructField("detail", T.StringType())]
 )
-SET_ASIDE = "source string, snapshot_id string, sha256 string, converter_version string"
-HEADERS_SEEN = "source string, snapshot_id string, complete boolean"
+# Columns of the logs that runs keep as text CSV.
+LOGS = {
+    "manifest": [
+        "source",
+        "url",
+        "retrieved_at_utc",
+        "last_modified_utc",
+        "cutoff_date",
+        "size_bytes",
+        "content_length",
+        "sha256",
+        "local_path",
+        "snapshot_id",
+    ],
+    "fetch_checks": ["checked_at_utc", "source", "url", "result", "sha256", "size_bytes", "local_path"],
+    "conversion_log": ["source", "snapshot_id", "sha256", "converter_version", "rows_total", "rows_kept", "rows_dropped"],
+    "set_aside": ["source", "snapshot_id", "sha256", "reason", "converter_version"],
+}
 
 # Marts whose change a refresh reports, with their keys.
 IMPACT_KEYS = {
@@ -110,92 +127,20 @@ def _steps(spark: SparkSession, rows: list[tuple[str, int, str]]) -> DataFrame:
     return spark.createDataFrame(rows, STEP_SCHEMA)
 
 
-def _note_headers(spark: SparkSession, rows: DataFrame, base: str) -> None:
-    """Keep, per converted snapshot, whether its file had every column that staging needs."""
-    # One marker row per file holds its header.
-    files = rows.where("status = 'converted' and _source_row is null")
-    files = files.select("_source", "_snapshot_id", F.map_keys("fields").alias("header")).collect()
-    seen = spark.createDataFrame([(f[0], f[1], has_required_columns(f[0], f[2])) for f in files], HEADERS_SEEN)
-    earlier = read_latest(spark, base, spark.createDataFrame([], HEADERS_SEEN))
-    write_version(spark, earlier.join(seen, ["source", "snapshot_id"], "left_anti").unionByName(seen), base)
-
-
-def convert_pending(
-    spark: SparkSession,
-    landed: DataFrame,
-    man: DataFrame,
-    log: DataFrame,
-    state: str,
-    force: bool = False,
-    version: str = convert.CONVERTER_VERSION,
-    done: DataFrame | None = None,
-) -> int:
-    """Convert the snapshots that the log lacks (all with ``force``) and whose file has landed; returns how many.
-
-    ``done`` are the log rows whose snapshots need no conversion, if not all do.
-    Of different contents with one snapshot id, that of the latest file counts.
-    Files are found by the hash of their content, so a damaged one is never
-    taken for its snapshot.  Those that cannot be converted are listed in
-    ``set_aside`` and left alone until the converter changes.  The log is
-    written last: a run that stops before converts the same snapshots again and
-    replaces what it had written.
-    """
-    pending = manifest.pending_conversions(man, log if done is None else done, version, force)
-    aside = read_latest(spark, f"{state}/set_aside", spark.createDataFrame([], SET_ASIDE))
-    if not force:
-        known = aside.where(F.col("converter_version") == version)
-        pending = pending.join(known, ["source", "snapshot_id", "sha256"], "left_anti")
-    files = intake.measured(landed).where("is_complete").groupBy("source", "sha256")
-    at = F.struct("retrieved_at", "file_id")
-    files = files.agg(F.min_by("file_id", at).alias("file_id"), F.max(at).alias("last"))
-    held = manifest.with_snapshot_ids(man).select("source", "snapshot_id", "sha256").distinct().join(files, ["source", "sha256"])
-    held = held.groupBy("source", "snapshot_id").agg(F.max_by(F.struct("sha256", "file_id"), "last").alias("f"))
-    held = held.select("source", "snapshot_id", "f.*")
-    todo = held.join(pending, ["source", "snapshot_id", "sha256"], "left_semi")
-    todo = materialize(todo.select("file_id", "snapshot_id", "sha256"))
-    n = todo.count()
-    if n:
-        rows = materialize(convert.lake_rows(landed, todo))
-        convert.write_lake(rows, f"{state}/lake")
-        _note_headers(spark, rows, f"{state}/headers")
-        failed = rows.where("status = 'error'").select(
-            F.col("_source").alias("source"),
-            F.col("_snapshot_id").alias("snapshot_id"),
-            F.col("_sha256").alias("sha256"),
-            F.lit(version).alias("converter_version"),
-        )
-        if not failed.isEmpty():
-            earlier = aside.join(failed, ["source", "snapshot_id"], "left_anti")
-            write_version(spark, earlier.unionByName(failed), f"{state}/set_aside")
-        merged = manifest.conversion_log_upsert(log, convert.log_updates(rows, version)).drop("from_update")
-        write_version(spark, merged, f"{state}/conversion_log")
-    return n
+def _log(spark: SparkSession, root: str, state: str, name: str) -> DataFrame:
+    """A log as last written below ``state``, else the one that came with the lake tables in ``root``."""
+    version = latest_version(spark, f"{state}/{name}")
+    if version:
+        return read_log(spark, f"{version}/table", LOGS[name])
+    table = {"manifest": "snapshot_manifest", "set_aside": None}.get(name, name)
+    if table is None:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in LOGS[name]))
+    return read_table(spark, root, table)
 
 
 def _state_tables(spark: SparkSession, root: str, state: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Manifest, check log and conversion log as last written below ``state``."""
-    return (
-        read_latest(spark, f"{state}/manifest", read_table(spark, root, "snapshot_manifest")),
-        read_latest(spark, f"{state}/fetch_checks", read_table(spark, root, "fetch_checks")),
-        read_latest(spark, f"{state}/conversion_log", read_table(spark, root, "conversion_log")),
-    )
-
-
-def _publish_step(spark: SparkSession, root: str, state: str) -> tuple[str, int, str]:
-    man, _, log = _state_tables(spark, root, state)
-    w = Warehouse(spark, root, added=complete_tables(spark, state))
-    summary = publish_marts(w, manifest.snapshot_catalog(man, log), f"{state}/published")
-    result = summary.agg(F.sum("n_rows").alias("n"), F.bool_and("published").alias("ok")).first()
-    return "publish", result["n"], "published" if result["ok"] else "blocked by contracts"
-
-
-def _store_downloads(spark: SparkSession, landed: DataFrame, new: DataFrame, path: str) -> None:
-    """Add the bodies of new files, each content of a source once, in a folder of its own."""
-    bodies = landed.select("file_id", "source", "content").join(F.broadcast(new.select("file_id", "sha256")), "file_id").drop("file_id")
-    if lake_sources(spark, path):
-        stored = spark.read.schema("content binary, source string, sha256 string").parquet(path)
-        bodies = bodies.join(stored.select("source", "sha256"), ["source", "sha256"], "left_anti")
-    bodies.write.mode("append").partitionBy("source", "sha256").parquet(path)
+    return tuple(_log(spark, root, state, name) for name in ("manifest", "fetch_checks", "conversion_log"))
 
 
 def store_files(spark: SparkSession, landed: DataFrame, root: str, state: str) -> DataFrame:
@@ -212,24 +157,85 @@ def store_files(spark: SparkSession, landed: DataFrame, root: str, state: str) -
     new_checks = intake.check_rows_for(took, landed).join(checks, ["checked_at_utc", "source", "url"], "left_anti")
     new_checks = new_checks.drop("local_path").join(paths, ["source", "sha256"])
     if not new_checks.isEmpty():
-        write_version(spark, checks.unionByName(new_checks, allowMissingColumns=True), f"{state}/fetch_checks")
+        write_log(spark, checks.unionByName(new_checks, allowMissingColumns=True).select(LOGS["fetch_checks"]), f"{state}/fetch_checks")
+    store.keep_files(spark, landed, f"{state}/downloads")
     if not new.isEmpty():
-        _store_downloads(spark, landed, new, f"{state}/downloads")
         # Ids are kept with the rows: a file that lands late changes none given before.
-        stored = manifest.with_snapshot_ids(man).drop("retrieved_at")
-        write_version(spark, stored.unionByName(new_rows, allowMissingColumns=True), f"{state}/manifest")
+        stored = manifest.with_snapshot_ids(man).unionByName(new_rows, allowMissingColumns=True)
+        write_log(spark, stored.select(LOGS["manifest"]), f"{state}/manifest")
     return took
 
 
-def _with_output(spark: SparkSession, root: str, state: str, log: DataFrame) -> DataFrame:
-    """Log rows whose snapshot is in the lake, or has no row to be there."""
-    lake, folder = f"{state}/lake", "_snapshot_id="
-    written = [(s, d[len(folder) :]) for s in lake_sources(spark, lake) for d in lake_sources(spark, f"{lake}/{s}") if d.startswith(folder)]
-    held = spark.createDataFrame(written, "source string, snapshot_id string")
-    for table in ("tax_release_rows", "register_rows", "report_rows", "element_rows"):
-        held = held.union(read_table(spark, root, table).select("_source", "_snapshot_id"))
-    held = held.distinct().withColumn("held", F.lit(True))
-    return log.join(held, ["source", "snapshot_id"], "left").where("held or cast(rows_kept as bigint) = 0").drop("held")
+def _with_output(spark: SparkSession, root: str, state: str, log: DataFrame, stored: DataFrame) -> DataFrame:
+    """Log rows, without those whose file is ``stored`` but whose rows are nowhere in the lake.
+
+    Only stored snapshots can be converted again, so only theirs are looked for: first in
+    the index, then in the lake tables of ``root``.
+    """
+    keys = ["source", "snapshot_id"]
+    doubtful = log.where("cast(rows_kept as bigint) > 0").join(stored, ["source", "sha256"], "left_semi")
+    doubtful = materialize(doubtful.select(keys).join(lake_index(spark, f"{state}/lake"), keys, "left_anti"))
+    if doubtful.isEmpty():
+        return log
+    tables = [read_table(spark, root, t).select(F.col("_source").alias("source"), F.col("_snapshot_id").alias("snapshot_id")) for t in SOURCE_PREFIX]
+    held = reduce(DataFrame.union, [t.join(small(doubtful), keys, "left_semi") for t in tables]).distinct()
+    return log.join(doubtful.join(held, keys, "left_anti"), keys, "left_anti")
+
+
+def convert_pending(
+    spark: SparkSession,
+    root: str,
+    state: str,
+    force: bool = False,
+    version: str = convert.CONVERTER_VERSION,
+    families: Sequence[str] | None = None,
+    element_years: Sequence[int] | None = None,
+) -> int:
+    """Convert the stored snapshots that the log lacks (all with ``force``); returns how many.
+
+    Files come from the store alone, so nothing is lost when the landing area is
+    emptied.  Each is checked against its hash before use.  Damaged files and
+    those that cannot be converted are named in ``set_aside`` and stay where they are; the
+    latter are left alone until the converter changes, the former until the
+    same content lands again.  Of different contents with one snapshot id, the
+    latest counts.  The log is written last: a run that stops before
+    converts the same snapshots again and replaces what it had written.
+    """
+    man, _, log = _state_tables(spark, root, state)
+    man = manifest.with_snapshot_ids(intake.choose_sources(man, families, element_years))
+    keys = ["source", "snapshot_id", "sha256"]
+    contents = man.groupBy(keys).agg(F.min("retrieved_at").alias("retrieved_at"), F.min("url").alias("url"))
+    rest = F.struct("sha256", "retrieved_at", "url")
+    contents = contents.groupBy("source", "snapshot_id").agg(F.max_by(rest, F.struct("retrieved_at", "sha256")).alias("f"))
+    contents = contents.select("source", "snapshot_id", "f.*")
+    path = f"{state}/downloads"
+    stored = store.stored_files(spark, path).select("source", "sha256").distinct()
+    done = log if force else _with_output(spark, root, state, log, stored)
+    pending = manifest.pending_conversions(man, done, version, force).join(stored, ["source", "sha256"], "left_semi")
+    aside = _log(spark, root, state, "set_aside")
+    if not force:
+        unreadable = aside.where((F.col("converter_version") == version) & (F.col("reason") == "error"))
+        pending = pending.join(unreadable, keys, "left_anti")
+    todo = materialize(contents.join(pending, keys, "left_semi").withColumn("file_id", F.monotonically_increasing_id()))
+    if todo.isEmpty():
+        return 0
+    todo = materialize(todo.join(store.file_states(spark, path, todo), ["source", "sha256"]))
+    failed = todo.where("not is_intact").select(*keys, F.lit("damaged").alias("reason"))
+    intact = todo.where("is_intact").withColumn("cutoff", intake.cutoff_of("source", "url"))
+    n = intact.count()
+    if n:
+        files = store.stored_files(spark, path).join(small(intact.select("source", "sha256", "file_id")), ["source", "sha256"])
+        rows = materialize(convert.snapshot_rows(files.where(store.intact()).drop("sha256"), small(intact)))
+        convert.write_lake(rows, f"{state}/lake")
+        errors = rows.where("status = 'error'").select("_source", "_snapshot_id", "_sha256", F.lit("error"))
+        failed = materialize(failed.union(errors))
+    if not (failed.isEmpty() and aside.isEmpty()):
+        earlier = aside.join(todo, ["source", "snapshot_id"], "left_anti")
+        write_log(spark, earlier.unionByName(failed.withColumn("converter_version", F.lit(version))), f"{state}/set_aside")
+    if n:
+        merged = manifest.conversion_log_upsert(log, convert.log_updates(rows, version)).drop("from_update")
+        write_log(spark, merged, f"{state}/conversion_log")
+    return n
 
 
 def take_in(
@@ -239,24 +245,60 @@ def take_in(
     state: str,
     version: str = convert.CONVERTER_VERSION,
     force: bool = False,
+    families: Sequence[str] | None = None,
+    element_years: Sequence[int] | None = None,
 ) -> tuple[int, int, int]:
     """Log fetches, store new snapshots and convert what is pending; returns how many files, snapshots and conversions.
 
-    Every step derives its work from what earlier versions below ``state``
-    already hold: a run stopped after any write is completed by the next one,
-    and a rerun over the same files adds nothing.
+    With ``families`` or ``element_years``, other files are left alone.  Every
+    step derives its work from what earlier versions below ``state`` already
+    hold: a run stopped after any write is completed by the next one, and a
+    rerun over the same files adds nothing.
     """
-    took = store_files(spark, landed, root, state)
+    took = store_files(spark, intake.choose_sources(landed, families, element_years), root, state)
+    converted = convert_pending(spark, root, state, force, version, families, element_years)
+    return took.count(), took.where("result = 'new'").count(), converted
+
+
+def stored_conversions(spark: SparkSession, root: str, state: str) -> DataFrame:
+    """What became of each stored snapshot: ``converted`` with its counts, ``damaged`` or ``error``, and its rows in the lake."""
     man, _, log = _state_tables(spark, root, state)
-    done = _with_output(spark, root, state, log)
-    return took.count(), took.where("result = 'new'").count(), convert_pending(spark, landed, man, log, state, force, version, done)
+    keys = ["source", "snapshot_id", "sha256"]
+    stored = store.stored_files(spark, f"{state}/downloads").select("source", "sha256").distinct()
+    snapshots = manifest.with_snapshot_ids(man).select(keys).distinct().join(stored, ["source", "sha256"], "left_semi")
+    lake = Lake(spark, f"{state}/lake")
+    rows = lake.scan(*lake.sources()).groupBy(F.col("_source").alias("source"), F.col("_snapshot_id").alias("snapshot_id"), F.col("_sha256").alias("sha256"))
+    rows = rows.agg(F.count(F.lit(1)).alias("lake_rows"))
+    aside = _log(spark, root, state, "set_aside").select(*keys, "reason")
+    counts = [F.when(F.col("reason").isNull(), F.col(c).cast("long")).alias(c) for c in ("rows_total", "rows_kept", "rows_dropped")]
+    found = snapshots.join(log.select(*keys, "converter_version", "rows_total", "rows_kept", "rows_dropped"), keys, "left")
+    found = found.join(aside, keys, "left").join(rows, keys, "left")
+    return found.select(
+        *keys,
+        F.coalesce("reason", F.when(F.col("converter_version").isNotNull(), F.lit("converted"))).alias("status"),
+        "converter_version",
+        *counts,
+        F.coalesce("lake_rows", F.lit(0)).alias("lake_rows"),
+    )
+
+
+def _landed_results(spark: SparkSession, landed: DataFrame, root: str, state: str) -> DataFrame:
+    """Status and counts of each complete landed file, as logged for its snapshot."""
+    found = stored_conversions(spark, root, state).where("status is not null")
+    files = intake.measured(landed).where("is_complete").select("file_id", "source", "sha256")
+    found = found.groupBy("source", "sha256").agg(*[F.any_value(c).alias(c) for c in ("status", "rows_total", "rows_kept", "rows_dropped")])
+    results = materialize(files.join(found, ["source", "sha256"], "left").drop("sha256"))
+    # Content that gave way to a later one under the same snapshot id has no log row.
+    rest = results.where("status is null").select("file_id")
+    known = results.where("status is not null")
+    return known if rest.isEmpty() else known.unionByName(convert.lake_conversion(landed.join(rest, "file_id", "left_semi")))
 
 
 def convert_landed(spark: SparkSession, root: str, state: str, force: bool = False) -> DataFrame:
     """Take in the landed files and write their snapshots to the lake; returns status and counts per complete file."""
     landed = read_table(spark, root, "landed_files")
     take_in(spark, landed, root, state, force=force)
-    return convert.lake_conversion(landed)
+    return _landed_results(spark, landed, root, state).select("file_id", "source", "status", "rows_total", "rows_kept", "rows_dropped")
 
 
 def log_conversions(spark: SparkSession, root: str, state: str) -> DataFrame:
@@ -264,25 +306,61 @@ def log_conversions(spark: SparkSession, root: str, state: str) -> DataFrame:
     landed = read_table(spark, root, "landed_files")
     man, _, log = _state_tables(spark, root, state)
     take_in(spark, landed, root, state)
-    merged = materialize(manifest.conversion_log_upsert(log, convert.conversion_updates(landed, man)))
-    write_version(spark, merged.drop("from_update"), f"{state}/conversion_log")
+    updates = convert.conversion_updates(landed, man, _landed_results(spark, landed, root, state))
+    merged = materialize(manifest.conversion_log_upsert(log, updates))
+    write_log(spark, merged.drop("from_update"), f"{state}/conversion_log")
     return merged
 
 
-def incremental_refresh(spark: SparkSession, root: str, state: str) -> DataFrame:
+def converted_tables(spark: SparkSession, state: str, complete_only: bool = True) -> dict[str, DataFrame]:
+    """All rows converted below ``state``, by the lake table they belong to and under its column names.
+
+    Snapshots whose files lack columns that staging needs are left out with ``complete_only``.
+    """
+    lake = Lake(spark, f"{state}/lake", complete_only)
+    by_table: dict[str, list[str]] = {}
+    for source in lake.sources():
+        if table := lake_table_of(source):
+            by_table.setdefault(table, []).append(source)
+    return {t: with_lake_names(lake.scan(*sources), t) for t, sources in by_table.items()}
+
+
+def refreshed(spark: SparkSession, root: str, state: str) -> Warehouse:
+    """The warehouse over the lake tables of ``root`` and everything converted below ``state``."""
+    return Warehouse(spark, root, added=converted_tables(spark, state))
+
+
+def publish_refreshed(w: Warehouse, root: str, state: str) -> tuple[str, int, str]:
+    """Write all marts of ``w`` and make them visible if every contract holds; returns the step."""
+    man, _, log = _state_tables(w.spark, root, state)
+    report = warehouse_build(w, manifest.snapshot_catalog(man, log), f"{state}/published")
+    failed = [f"{r['table_name']} {r['check_name']}" for r in report.where("not passes and layer <> 'publish'").collect()]
+    return "publish", len(PUBLISHED_TABLES), f"blocked by contracts: {', '.join(failed)}" if failed else "published"
+
+
+def incremental_refresh(
+    spark: SparkSession,
+    root: str,
+    state: str,
+    families: Sequence[str] | None = None,
+    element_years: Sequence[int] | None = None,
+) -> DataFrame:
     """Intake landed files, store new snapshots, convert what is pending, rebuild and publish.
 
-    ``state`` holds versioned copies of the manifest, check log, conversion log,
-    the converted lake rows and the published marts.
+    ``state`` holds the stored files, versions of the manifest, check log and
+    conversion log, the converted lake rows and the published marts.
     """
-    n_files, n_new, converted = take_in(spark, read_table(spark, root, "landed_files"), root, state)
+    landed = read_table(spark, root, "landed_files")
+    n_files, n_new, converted = take_in(spark, landed, root, state, families=families, element_years=element_years)
+    aside = _log(spark, root, state, "set_aside").groupBy("reason").count().collect()
     return _steps(
         spark,
         [
             ("intake", n_files, "landed files labelled"),
             ("stored", n_new, "new snapshots" if n_new else "nothing new"),
             ("converted", converted, "pending snapshots"),
-            _publish_step(spark, root, state),
+            *[("set aside", int(r["count"]), r["reason"]) for r in aside],
+            publish_refreshed(refreshed(spark, root, state), root, state),
         ],
     )
 
@@ -292,51 +370,46 @@ def release_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "release_files").withColumn("last_modified", F.lit(None).cast("string"))
 
 
-def converted_tables(spark: SparkSession, state: str) -> dict[str, DataFrame]:
-    """All rows converted below ``state``, by the lake table they belong to and under its column names."""
-    by_table: dict[str, list[str]] = {}
-    for source in lake_sources(spark, f"{state}/lake"):
-        if table := lake_table_of(source):
-            by_table.setdefault(table, []).append(source)
-    return {t: with_lake_names(lake_scan(spark, f"{state}/lake", *sources), t) for t, sources in by_table.items()}
-
+def scheduled_run(
+    spark: SparkSession,
+    root: str,
+    state: str,
+    table: str,
+    families: Sequence[str] | None = None,
+    element_years: Sequence[int] | None = None,
+) -> DataFrame:
+    """Take in publisher files of the chosen families and return ``table`` over old and new rows.
 
-def complete_tables(spark: SparkSession, state: str) -> dict[str, DataFrame]:
-    """:func:`converted_tables` without the snapshots whose files lack columns that staging needs."""
-    seen = read_latest(spark, f"{state}/headers", spark.createDataFrame([], HEADERS_SEEN)).where("complete")
-    keys = F.broadcast(seen.select(F.col("source").alias("_source"), F.col("snapshot_id").alias("_snapshot_id")))
-    return {t: rows.join(keys, ["_source", "_snapshot_id"], "left_semi") for t, rows in converted_tables(spark, state).items()}
+    All marts are published together if every contract holds; the rows are returned either way.
+    """
+    take_in(spark, release_files(spark, root), root, state, families=families, element_years=element_years)
+    w = refreshed(spark, root, state)
+    result = materialize(getattr(w, table))
+    setattr(w, table, result)
+    publish_refreshed(w, root, state)
+    return result
 
 
 def release_file_refresh(spark: SparkSession, root: str, state: str) -> DataFrame:
-    """Take in complete publisher files and publish the sector-region panel over old and new rows."""
-    take_in(spark, release_files(spark, root), root, state)
-    panel = Warehouse(spark, root, added=converted_tables(spark, state)).sector_region_quarter
-    publish(spark, {"sector_region_quarter": panel}, f"{state}/published")
-    return read_published(spark, f"{state}/published", "sector_region_quarter", latest_version(spark, f"{state}/published"))
+    """Take in complete publisher files and deliver the sector-region panel over old and new rows."""
+    return scheduled_run(spark, root, state, "sector_region_quarter")
 
 
-def forced_reconversion(spark: SparkSession, landed: DataFrame, root: str, state: str) -> DataFrame:
-    """Convert every stored file again; per logged snapshot, what was counted and what the lake now holds."""
-    man, _, log = _state_tables(spark, root, state)
-    convert_pending(spark, landed, man, log, state, force=True)
-    logged = _state_tables(spark, root, state)[2]
-    held = [
-        lake_scan(spark, f"{state}/lake", s).groupBy(F.col("_source").alias("source"), F.col("_snapshot_id").alias("snapshot_id"))
-        for s in lake_sources(spark, f"{state}/lake")
-    ]
-    counts = [h.agg(F.count(F.lit(1)).alias("lake_rows")) for h in held]
-    empty = spark.createDataFrame([], "source string, snapshot_id string, lake_rows long")
-    return logged.join(reduce(DataFrame.unionByName, counts, empty), ["source", "snapshot_id"], "left").select(
-        "source",
-        "snapshot_id",
-        "sha256",
-        "converter_version",
-        "rows_total",
-        "rows_kept",
-        "rows_dropped",
-        F.coalesce("lake_rows", F.lit(0)).alias("lake_rows"),
-    )
+def annual_reports_monthly_run(spark: SparkSession, root: str, state: str, element_years: Sequence[int] | None = None) -> DataFrame:
+    """Take in the report register and element files only, and deliver company figures per fiscal year."""
+    return scheduled_run(spark, root, state, "annual_fundamentals", ("rik_reports_general", "rik_elements"), element_years)
+
+
+def stored_file_recovery(spark: SparkSession, root: str, state: str) -> DataFrame:
+    """Convert what an earlier run has stored but not converted; what became of each stored snapshot."""
+    convert_pending(spark, root, state)
+    return stored_conversions(spark, root, state).drop("converter_version")
+
+
+def forced_reconversion(spark: SparkSession, root: str, state: str) -> DataFrame:
+    """Convert every stored file again; per converted snapshot, what was counted and what the lake now holds."""
+    convert_pending(spark, root, state, force=True)
+    return stored_conversions(spark, root, state).where("status = 'converted'").drop("status")
 
 
 def lake_column_report(spark: SparkSession, root: str) -> DataFrame:
@@ -380,16 +453,14 @@ def refresh_impact(spark: SparkSession, root: str, state: str) -> DataFrame:
 
 def full_rebuild(spark: SparkSession, root: str, state: str) -> DataFrame:
     """Verify every stored snapshot; stop on any problem, else reconvert all, rebuild and publish."""
-    man, _, log = _state_tables(spark, root, state)
-    landed = read_table(spark, root, "landed_files")
-    problems = intake.snapshot_verification(man, landed)
-    by_kind = problems.groupBy("problem").count().collect()
+    store_files(spark, read_table(spark, root, "landed_files"), root, state)
+    man = _log(spark, root, state, "manifest")
+    files = store.file_states(spark, f"{state}/downloads", materialize(man.select("source", "sha256").distinct()))
+    by_kind = intake.verify_files(man, files).groupBy("problem").count().collect()
     if by_kind:
         rows = [("verify", int(r["count"]), r["problem"]) for r in by_kind]
         rows.append(("rebuild", 0, "stopped: verification found problems"))
         return _steps(spark, rows)
-    converted = convert_pending(spark, landed, man, log, state, force=True)
-    return _steps(
-        spark,
-        [("verify", 0, "no problems"), ("reconvert", converted, "snapshots"), _publish_step(spark, root, state)],
-    )
+    converted = convert_pending(spark, root, state, force=True)
+    published = publish_refreshed(refreshed(spark, root, state), root, state)
+    return _steps(spark, [("verify", 0, "no problems"), ("reconvert", converted, "snapshots"), published])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from firmlake.plans import marts, register, reports, staging, tax
 from firmlake.operators.sequence import DEFAULT_HOT_THRESHOLD
+from firmlake.session import small
 from firmlake.sources.lake import read_table
 
 
@@ -36,7 +37,7 @@ class Warehouse:
         new = self.added[name]
         snapshot = ["_source", "_snapshot_id"]
         if set(snapshot) <= set(stored.columns):
-            stored = stored.join(F.broadcast(new.select(snapshot).distinct()), snapshot, "left_anti")
+            stored = stored.join(small(new.select(snapshot).distinct()), snapshot, "left_anti")
         return stored.unionByName(new.select(*[c for c in stored.columns if c in new.columns]), allowMissingColumns=True)
 
     def of_company(self, code: Column) -> Warehouse:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -91,3 +92,15 @@ def materialize(df):
     spark = df.sparkSession
     work_dir(spark, "checkpoints")
     return df.checkpoint(eager=True)
+
+
+#: Rows up to which a written table of keys is sent to every task.
+SMALL_ROWS = 1_000_000
+
+
+def small(df):
+    """Mark a table of keys for a broadcast join if it has few rows; a larger one is joined by shuffling.
+
+    Counts the rows, so ``df`` should be cheap to read.
+    """
+    return F.broadcast(df) if df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS else df

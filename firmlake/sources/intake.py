@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -16,27 +17,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from firmlake.sources.manifest import SNAPSHOT_TIME_FORMAT, family_limits, source_family, with_snapshot_ids
+from firmlake.sources.manifest import FRESHNESS_LIMITS, SNAPSHOT_TIME_FORMAT, family_limits, source_family, with_snapshot_ids
 
 # The ZIP member count runs on executors; ship this module's code with the
 # tasks so workers need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def choose_sources(files: DataFrame, families: Sequence[str] | None, element_years: Sequence[int] | None = None) -> DataFrame:
+    """Rows whose ``source`` is of the given families (all if None) and, for element files, fiscal years.
+
+    An unknown family is an error.
+    """
+    unknown = set(families or ()) - FRESHNESS_LIMITS.keys()
+    if unknown:
+        raise ValueError(f"unknown source families: {', '.join(sorted(unknown))}; known are {', '.join(FRESHNESS_LIMITS)}")
+    family = source_family("source")
+    if families is not None:
+        files = files.where(family.isin(*families))
+    if element_years is not None:
+        files = files.where((family != "rik_elements") | element_year("source").isin(*element_years))
+    return files
+
+
+def element_year(source: str) -> F.Column:
+    """Fiscal year in the name of an element file's source."""
+    return F.nullif(F.regexp_extract(source, r"^rik_elements_(\d+)$", 1), F.lit("")).cast("int")
+
+
 def source_routing(landed: DataFrame) -> DataFrame:
     """Family, delimiter, element year, privacy rule and freshness limits per landed file."""
     fam = source_family("source")
     warn, err = family_limits(fam)
-    year = F.when(
-        F.col("source").startswith("rik_elements_"),
-        F.regexp_extract("source", r"^rik_elements_(\d+)$", 1),
-    )
     return landed.select(
         "file_id",
         "source",
         fam.alias("family"),
         F.when(fam == "emta", F.lit(",")).otherwise(F.lit(";")).alias("delimiter"),
-        F.nullif(year, F.lit("")).cast("int").alias("element_year"),
+        element_year("source").alias("element_year"),
         F.coalesce(fam.isin("emta", "rik_basic"), F.lit(False)).alias("has_privacy_rule"),
         warn.alias("warn_days"),
         err.alias("error_days"),
@@ -119,6 +137,11 @@ def cutoff_date(url: str) -> F.Column:
     return F.to_date(F.try_to_timestamp(digits, F.lit("ddMMyyyy")))
 
 
+def cutoff_of(source: str, url: str) -> F.Column:
+    """The cut-off in a file's name; tax files are named after their release date, which is none."""
+    return F.when(~F.col(source).startswith("emta"), cutoff_date(url))
+
+
 def manifest_rows_for(intake: DataFrame, landed: DataFrame) -> DataFrame:
     """Manifest rows to append for newly stored content (one per new file)."""
     meta = landed.select("file_id", "url", "retrieved_at", "last_modified", "content_length")
@@ -128,7 +151,7 @@ def manifest_rows_for(intake: DataFrame, landed: DataFrame) -> DataFrame:
         "url",
         F.date_format("retrieved_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("retrieved_at_utc"),
         F.date_format(http_date("last_modified"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("last_modified_utc"),
-        F.when(~F.col("source").startswith("emta"), cutoff_date("url").cast("string")).alias("cutoff_date"),
+        cutoff_of("source", "url").cast("string").alias("cutoff_date"),
         F.col("size_bytes").cast("string").alias("size_bytes"),
         "content_length",
         "sha256",
@@ -152,34 +175,28 @@ def check_rows_for(intake: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def snapshot_verification(manifest: DataFrame, landed: DataFrame) -> DataFrame:
+    """:func:`verify_files` where the store holds the complete landed files of each (source, sha256)."""
+    files = measured(landed).where("is_complete").select("source", "sha256", "size_bytes").distinct()
+    return verify_files(manifest, files.withColumn("is_intact", F.lit(True)))
+
+
+def verify_files(manifest: DataFrame, files: DataFrame) -> DataFrame:
     """Manifest rows with a problem: duplicates, and the first of missing, wrong size, wrong hash.
 
-    The store holds the first complete landed file of each (source, sha256).
+    ``files`` has one row per stored (source, sha256) with ``size_bytes`` and
+    ``is_intact``, whether the content still has that hash.
     """
-    files = measured(landed).where(F.col("is_complete"))
-    first = Window.partitionBy("source", "sha256").orderBy("retrieved_at", "file_id")
-    store = (
-        files.withColumn("__r", F.row_number().over(first))
-        .where(F.col("__r") == 1)
-        .select(
-            F.col("source").alias("__s_source"),
-            F.col("sha256").alias("__s_key"),
-            F.col("size_bytes").alias("__s_size"),
-            F.col("sha256").alias("__s_hash"),
-        )
-    )
     m = manifest.select("source", "sha256", "local_path", "retrieved_at_utc", "size_bytes")
-    dup_w = Window.partitionBy("source", "sha256").orderBy("retrieved_at_utc", "local_path")
-    m = m.withColumn("__n", F.row_number().over(dup_w))
-    j = m.join(store, (F.col("source") == F.col("__s_source")) & (F.col("sha256") == F.col("__s_key")), "left")
+    nth = F.row_number().over(Window.partitionBy("source", "sha256").orderBy("retrieved_at_utc", "local_path"))
+    held = files.select("source", "sha256", F.col("size_bytes").alias("__size"), F.col("is_intact").alias("__intact"))
+    j = m.withColumn("__n", nth).join(held, ["source", "sha256"], "left")
     content_problem = (
-        F.when(F.col("__s_key").isNull(), F.lit("missing"))
-        .when(F.col("__s_size") != F.col("size_bytes").try_cast("bigint"), F.lit("wrong_size"))
-        .when(F.col("__s_hash") != F.col("sha256"), F.lit("wrong_hash"))
+        F.when(F.col("__intact").isNull(), F.lit("missing"))
+        .when(F.col("__size") != F.col("size_bytes").try_cast("bigint"), F.lit("wrong_size"))
+        .when(~F.col("__intact"), F.lit("wrong_hash"))
     )
     problems = F.array_compact(F.array(F.when(F.col("__n") > 1, F.lit("duplicate_entry")), content_problem))
-    out = j.select("source", "sha256", "local_path", "retrieved_at_utc", F.explode(problems).alias("problem"))
-    return out
+    return j.select("source", "sha256", "local_path", "retrieved_at_utc", F.explode(problems).alias("problem"))
 
 
 def count_zip_members(content: bytes | None) -> int | None:

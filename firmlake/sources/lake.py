@@ -1,4 +1,4 @@
-"""Reading lake tables by name."""
+"""The lake: raw tables by name, and converted snapshots behind a versioned index."""
 
 from __future__ import annotations
 
@@ -7,7 +7,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.sources.publish import file_system
+from firmlake.sources.publish import read_latest
+
+#: One row per snapshot: the folder with its kept rows (null if it has none), and
+#: whether its file had every column that the derived tables need.
+INDEX = "source string, snapshot_id string, folder string, n_rows long, is_complete boolean"
+LINEAGE = (
+    "_source string, _snapshot_id string, _sha256 string, _retrieved_at timestamp_ntz, _cutoff_date date, _source_row long"
+)
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,20 +32,41 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def lake_sources(spark: SparkSession, lake_root: str) -> list[str]:
-    """Names of the converted sources below ``lake_root``, sorted."""
-    fs, path, _ = file_system(spark, lake_root)
-    return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()) if fs.exists(path) else []
+def lake_index(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The newest index of converted snapshots."""
+    return read_latest(spark, f"{lake_root}/index", spark.createDataFrame([], INDEX))
 
 
-def lake_scan(spark: SparkSession, lake_root: str, *sources: str) -> DataFrame:
-    """Read every snapshot of the converted sources together, merging columns by name.
+class Lake:
+    """Converted snapshots as they are now.
 
-    Snapshots are folders ``_snapshot_id=<id>``; a column added in a later file
-    is NULL in older snapshots.  Snapshot ids stay text (partition type
-    inference would turn ``2026-04-11`` into a date).
+    The index is read once.  Conversions write new folders and then a new index, so
+    a reader that has started keeps its rows to the end, and never meets a
+    snapshot half replaced.
     """
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    read = spark.read.option("mergeSchema", "true")
-    tables = [read.parquet(os.path.join(lake_root, s)) for s in sources]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+    def __init__(self, spark: SparkSession, lake_root: str, complete_only: bool = False):
+        self.spark, self.root = spark, lake_root
+        index = lake_index(spark, lake_root)
+        # One row per converted file.
+        self.snapshots = (index.where("is_complete") if complete_only else index).collect()
+
+    def sources(self) -> list[str]:
+        """Names of the converted sources that have rows."""
+        return sorted({r["source"] for r in self.snapshots if r["folder"]})
+
+    def scan(self, *sources: str) -> DataFrame:
+        """All rows of the given sources together, columns merged by name; NULL where a file lacks one."""
+        tables = []
+        for source in sources:
+            folders = [f"{self.root}/{r['folder']}" for r in self.snapshots if r["source"] == source and r["folder"]]
+            if folders:
+                tables.append(self.spark.read.option("mergeSchema", "true").parquet(*sorted(folders)))
+        if not tables:
+            return self.spark.createDataFrame([], LINEAGE)
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def lake_scan(spark: SparkSession, lake_root: str, *sources: str) -> DataFrame:
+    """Every converted snapshot of ``sources`` as of now."""
+    return Lake(spark, lake_root).scan(*sources)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_PUBLISHED"
 
@@ -104,3 +105,19 @@ def read_latest(spark: SparkSession, base: str, default: DataFrame) -> DataFrame
     """Newest marked version of a single-table store, or ``default`` when there is none."""
     v = latest_version(spark, base)
     return spark.read.parquet(f"{v}/table") if v else default
+
+
+def write_log(spark: SparkSession, log: DataFrame, base: str) -> str:
+    """Write a log as a new version in text CSV with a header; an unquoted empty field is NULL."""
+    new = Publication(spark, base)
+    text = log.select(*[F.col(c).cast("string").alias(c) for c in log.columns])
+    text.write.mode("errorifexists").option("header", "true").option("emptyValue", '""').csv(f"{new.path}/table")
+    new.counts["table"] = 1
+    new.release()
+    return new.path
+
+
+def read_log(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read a text CSV log with a header; every column is text."""
+    schema = ", ".join(f"{c} string" for c in columns)
+    return spark.read.schema(schema).option("header", "true").option("enforceSchema", "false").csv(path)

@@ -196,7 +196,7 @@ def test_each_content_of_a_day_has_its_log_row(spark):
     known = spark.createDataFrame(
         [("emta_current", "2026-04-01T06:00:00Z", sha[3])], "source string, retrieved_at_utc string, sha256 string"
     )
-    assert {tuple(r) for r in convert.conversion_updates(landed, known).collect()} == {
+    assert {tuple(r) for r in convert.conversion_updates(landed, known, convert.lake_conversion(landed)).collect()} == {
         ("emta_current", "2026-05-01", sha[0], "2", 2, 1, 1),
         ("emta_current", "2026-05-01T090000Z", sha[1], "2", 1, 1, 0),
         ("emta_current", "2026-04-01", sha[3], "2", 0, 0, 0),
@@ -210,8 +210,8 @@ def test_file_jobs_write_their_steps_once(spark, data_dir, tmp_path):
 
     def held():
         tables = [t.count() for t in build._state_tables(spark, root, state)]
-        lake = [build.lake_scan(spark, f"{state}/lake", s).count() for s in build.lake_sources(spark, f"{state}/lake")]
-        return [*tables, spark.read.parquet(f"{state}/downloads").count(), sum(lake)]
+        lake = build.Lake(spark, f"{state}/lake")
+        return [*tables, spark.read.parquet(f"{state}/downloads").count(), lake.scan(*lake.sources()).count()]
 
     labels = jobs.snapshot_intake(spark, root, state).collect()
     new = sum(r["result"] == "new" for r in labels)
@@ -259,8 +259,8 @@ def test_stopped_refresh_is_completed_by_the_next(spark, data_dir, tmp_path, mon
     from firmlake.plans import build
 
     root, state = os.path.join(data_dir, "sf0.001"), str(tmp_path / "state")
-    monkeypatch.setattr(build, "_publish_step", lambda *a: ("publish", 0, "left out"))
-    write_version, write_lake = build.write_version, convert.write_lake
+    monkeypatch.setattr(build, "publish_refreshed", lambda *a: ("publish", 0, "left out"))
+    write_log, write_lake = build.write_log, convert.write_lake
 
     def stop_after(write, name):
         def run(*args):
@@ -271,10 +271,16 @@ def test_stopped_refresh_is_completed_by_the_next(spark, data_dir, tmp_path, mon
         return run
 
     with monkeypatch.context() as m:
-        m.setattr(build, "write_version", stop_after(write_version, stop_at))
+        m.setattr(build, "write_log", stop_after(write_log, stop_at))
         m.setattr(convert, "write_lake", stop_after(write_lake, stop_at))
         with pytest.raises(RuntimeError):
             jobs.incremental_refresh(spark, root, state)
+    if stop_at != "fetch_checks":  # what is stored needs no landed file any more
+        read = build.read_table
+        gone = lambda s, r, name: read(s, r, name).where("false") if name == "landed_files" else read(s, r, name)
+        with monkeypatch.context() as m:
+            m.setattr(build, "read_table", gone)
+            jobs.incremental_refresh(spark, root, state)
     jobs.incremental_refresh(spark, root, state)
     jobs.incremental_refresh(spark, root, str(tmp_path / "whole"))
 
@@ -282,7 +288,7 @@ def test_stopped_refresh_is_completed_by_the_next(spark, data_dir, tmp_path, mon
         tables = build._state_tables(spark, root, folder)
         return [Counter(map(tuple, t.select(sorted(t.columns)).collect())) for t in (tables[0], tables[2])] + [
             tables[1].count(),
-            sorted(os.listdir(os.path.join(folder, "lake"))),
+            sorted(tuple(r)[:2] + tuple(r)[3:] for r in build.lake_index(spark, f"{folder}/lake").collect()),
         ]
 
     assert final(state) == final(str(tmp_path / "whole"))

@@ -12,7 +12,8 @@ from firmlake.plans import build, marts
 from firmlake.plans.warehouse import Warehouse
 from firmlake.sources import convert
 from firmlake.sources.headers import TAX_HEADERS
-from firmlake.sources.publish import latest_version, read_published
+from firmlake.sources.lake import Lake
+from firmlake.sources.publish import latest_version, publish, read_published
 
 
 def _panel(df):
@@ -53,23 +54,31 @@ def test_published_marts_hold_converted_rows_once(spark, data_dir, tmp_path, mon
     read = build.read_table
     monkeypatch.setattr(build, "read_table", lambda s, r, name: landed if name == "landed_files" else read(s, r, name))
     published = []
-    monkeypatch.setattr(build, "publish_marts", lambda w, *rest: published.append(w) or spark.createDataFrame([("x", 1, True)], build.SUMMARY_SCHEMA))
+    monkeypatch.setattr(build, "publish_refreshed", lambda w, *rest: published.append(w) or ("publish", 1, "left out"))
     build.incremental_refresh(spark, root, state)
     tax = published[0].raw("tax_release_rows")
     assert [r.turnover_q1 for r in tax.where("registry_code in ('99999999', '88888888')").collect()] == ["7"]
     # The same snapshot among the stored rows is replaced, not doubled.
     tax.write.parquet(str(tmp_path / "tax_release_rows.parquet"))
-    again = Warehouse(spark, str(tmp_path), added=build.complete_tables(spark, state)).raw("tax_release_rows")
+    again = Warehouse(spark, str(tmp_path), added=build.converted_tables(spark, state)).raw("tax_release_rows")
     assert again.count() == tax.count()
 
 
 def test_forced_run_replaces_lake_rows(spark, data_dir, tmp_path):
     root, state = os.path.join(data_dir, "sf0.001"), str(tmp_path / "state")
-    files = build.release_files(spark, root)
-    build.take_in(spark, files, root, state)
+    build.take_in(spark, build.release_files(spark, root), root, state, version="1")
+    reader = Lake(spark, f"{state}/lake").scan("rik_basic")
+    before = sorted(map(tuple, reader.collect()), key=str)
+    results = []
     for _ in range(2):
-        rows = build.forced_reconversion(spark, files, root, state).where("lake_rows > 0").collect()
+        rows = build.forced_reconversion(spark, root, state).collect()
         assert rows and all(r.rows_total == r.rows_kept + r.rows_dropped and r.lake_rows == r.rows_kept for r in rows)
+        assert {r.converter_version for r in rows} == {"2"}
+        results.append(sorted(map(tuple, rows)))
+    assert results[0] == results[1]
+    # A reader that started before still sees all that it saw.
+    assert sorted(map(tuple, reader.collect()), key=str) == before
+    assert build.convert_pending(spark, root, state) == 0
 
 
 def test_column_report_of_differing_headers(spark):
@@ -106,7 +115,7 @@ def test_unchanged_lake_has_no_impact(spark, data_dir):
 def test_planted_duplicate_blocks_the_build(spark, data_dir, tmp_path):
     root, base = os.path.join(data_dir, "sf0.001"), str(tmp_path / "published")
     sections = Warehouse(spark, root).sections
-    build.publish(spark, {"activity_sections": sections}, base)
+    publish(spark, {"activity_sections": sections}, base)
     before = latest_version(spark, base)
     planted = Warehouse(spark, root, added={"activity_sections": sections.limit(1)})
     report = build.warehouse_build(planted, jobs.snapshot_catalog(spark, root), base)
