@@ -499,6 +499,11 @@ def annual_reports_monthly_run(spark: SparkSession, root: str, state: str | None
     return build.annual_reports_monthly_run(configure(spark), root, state or _own_state(spark, "monthly"))
 
 
+def register_daily_run(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Register history versions that the newest register file adds, changes or removes."""
+    return build.register_daily_run(configure(spark), root, state or _own_state(spark, "daily"))
+
+
 def refresh_impact(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Rows that new publisher files add, remove and change in each mart."""
     return build.refresh_impact(configure(spark), root, state or _own_state(spark, "impact"))

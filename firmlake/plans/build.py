@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from firmlake.plans import quality
+from firmlake.plans import history_state, quality
 from firmlake.plans.warehouse import Warehouse
 from firmlake.session import materialize, small
 from firmlake.sources import convert, intake, manifest, store
@@ -400,6 +400,24 @@ def annual_reports_monthly_run(spark: SparkSession, root: str, state: str, eleme
     return scheduled_run(spark, root, state, "annual_fundamentals", ("rik_reports_general", "rik_elements"), element_years)
 
 
+def register_daily_run(spark: SparkSession, root: str, state: str) -> DataFrame:
+    """Take in the register file, update the kept history, and deliver every version that was added, changed or removed.
+
+    The history below ``state`` starts from the lake tables of ``root``.  All marts
+    are published with it if every contract holds; the rows are returned either way.
+    """
+    base = f"{state}/register_history"
+    if not history_state.has_history(spark, base):
+        w = Warehouse(spark, root)
+        history_state.start_history(w.register_history, w.observation_dates, base)
+    take_in(spark, release_files(spark, root), root, state, families=("rik_basic",))
+    w = refreshed(spark, root, state)
+    changes = history_state.update_history(w.staged_companies, materialize(w.observation_dates), base)
+    w.register_history = history_state.read_history(spark, base)
+    publish_refreshed(w, root, state)
+    return changes
+
+
 def stored_file_recovery(spark: SparkSession, root: str, state: str) -> DataFrame:
     """Convert what an earlier run has stored but not converted; what became of each stored snapshot."""
     convert_pending(spark, root, state)

@@ -89,6 +89,12 @@ def stage_companies(raw: DataFrame) -> DataFrame:
     )
 
 
+def snapshots(raw: DataFrame) -> DataFrame:
+    """Which snapshot each register line belongs to, lines that the privacy rule drops included."""
+    date = F.to_date(F.substring("_snapshot_id", 1, 10), "yyyy-MM-dd")
+    return raw.select(date.alias("snapshot_date"), "_snapshot_id", "_retrieved_at")
+
+
 def _yes_no(c: str) -> Column:
     return F.when(F.col(c) == "Jah", F.lit(True)).when(F.col(c) == "Ei", F.lit(False))
 

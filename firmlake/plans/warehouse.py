@@ -48,7 +48,7 @@ class Warehouse:
         """
         one = Warehouse(self.spark, self.root, self.hot_threshold, self.added)
         own = F.col("registry_code") == code
-        one.snapshot_calendar = self.snapshot_calendar
+        one.observation_dates = self.observation_dates
         one.staged_tax_years = self.staged_tax_years.where(own)
         one.staged_companies = self.staged_companies.where(own)
         one.staged_reports = self.staged_reports.where(own)
@@ -113,11 +113,17 @@ class Warehouse:
     # -- register --------------------------------------------------------
     @cached_property
     def snapshot_calendar(self) -> DataFrame:
+        """All register snapshots, those without a single company included."""
+        return register.observation_calendar(staging.snapshots(self.raw("register_rows")))
+
+    @cached_property
+    def observation_dates(self) -> DataFrame:
+        """The calendar of snapshots that hold companies; one that lost them all does not end every company."""
         return register.observation_calendar(self.staged_companies)
 
     @cached_property
     def sightings(self) -> DataFrame:
-        return register.sightings(self.staged_companies, self.snapshot_calendar)
+        return register.sightings(self.staged_companies, self.observation_dates)
 
     @cached_property
     def register_history(self) -> DataFrame:
