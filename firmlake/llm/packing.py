@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 from firmlake.llm.common import saved, with_rank
 
-#: Bytes of tokenized words that a task keeps.
-CACHED_BYTES = 48 << 20
+#: Bytes of tokenized words after which a task starts its cache anew; it keeps the one before beside it.
+CACHED_BYTES = 64 << 20
 #: About what one more entry of the cache takes beside its text and ids.
 ENTRY_BYTES = 200
 
@@ -23,20 +23,29 @@ class WordTokenizer:
     """Ids of whole texts by a tokenizer that never joins characters across spaces.
 
     Texts are cut at spaces and line ends.  Each different word is tokenized
-    once and kept, so common words cost one look-up.  The cache starts anew when it
-    is full; it goes with the task that made it, since a worker lives on.
+    once and kept, so common words cost one look-up.  A full cache gives way to a new
+    one, into which words move that are met again.  Both go with the task that made
+    them, since a worker lives on.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
+        self.cache: dict[str, bytes] = {}
+        self._start_anew()
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.ends_word[i] = token.endswith("</w>")
 
-    def _forget(self) -> None:
-        self.cache: dict[str, bytes] = {"": b""}
-        self.held = 0
+    def _start_anew(self) -> None:
+        self.before, self.cache, self.held = self.cache, {"": b""}, 0
+
+    def _unknown(self, words: set[str]) -> set[str]:
+        """Words never met, or too long ago; those of the cache before move on."""
+        new = words - self.cache.keys()
+        again = new & self.before.keys()
+        self.cache.update((w, self.before[w]) for w in again)
+        self.held += sum(ENTRY_BYTES + 3 * len(w) for w in new)
+        return new - again
 
     def _only_letters(self, word: str) -> bool:
         """Whether the word is letters alone once normalized: some letters turn into a letter and a mark."""
@@ -55,7 +64,7 @@ class WordTokenizer:
         stems = {w: w.rstrip(punctuation) for w in words}
         joined = {w: s for w, s in stems.items() if len(s) < len(w) and self._only_letters(s)}
         parts = (words - joined.keys()).union(joined.values(), (w[len(s) :] for w, s in joined.items()))
-        parts = {w for w in parts if w not in self.cache}
+        parts = self._unknown(parts)
         letters = sorted(filter(self._only_letters, parts))
         for i in range(0, len(letters), 2000):
             part = letters[i : i + 2000]
@@ -72,11 +81,9 @@ class WordTokenizer:
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         if self.held > CACHED_BYTES:
-            self._forget()
+            self._start_anew()
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = {w for w in set().union(*split) if w not in self.cache}
-        self._learn(new)
-        self.held += sum(ENTRY_BYTES + 3 * len(w) for w in new)
+        self._learn(self._unknown(set().union(*split)))
         look_up = self.cache.__getitem__
         return [np.frombuffer(b"".join(map(look_up, words)), np.uint32) for words in split]
 
