@@ -460,8 +460,8 @@ def publication_gate(w: Warehouse) -> DataFrame:
 
 def _reference_sql() -> dict[str, str]:
     from firmlake.plans.register import STAGED_COMPANIES_SQL
-    from firmlake.plans.reports import ELEMENT_VALUES_SQL, REPORT_LINK_COVERAGE_SQL, STAGED_ELEMENTS_SQL, STAGED_REPORTS_SQL
-    from firmlake.plans.tax import QUARTERS_ALL_RELEASES_SQL, QUARTERS_LATEST_SQL, STAGED_TAX_SQL
+    from firmlake.plans.reports import ELEMENT_VALUES_SQL, STAGED_ELEMENTS_SQL, STAGED_REPORTS_SQL
+    from firmlake.plans.tax import QUARTERS_ALL_RELEASES_SQL, STAGED_TAX_SQL
     from firmlake.sources.manifest import SNAPSHOT_CATALOG_SQL
 
     def nn(table, sql, col, where="true"):
@@ -510,7 +510,7 @@ SELECT registry_code, 'gap_or_overlap', CAST(version_number AS VARCHAR) FROM (
     SELECT *, lead(valid_from) OVER (PARTITION BY registry_code ORDER BY valid_from, version_number) AS nf FROM h
 ) WHERE valid_to IS DISTINCT FROM nf
 """
-    company_latest = f"(SELECT * FROM ({QUARTERS_LATEST_SQL}) WHERE taxpayer_type = 'Company')"
+    company_latest = "(SELECT * FROM quarters_latest WHERE taxpayer_type = 'Company')"
     conservation = f"""
 SELECT 'unpivot' AS check_name, (SELECT count(*) FROM ({STAGED_TAX_SQL})) AS rows_before,
     (SELECT count(*) FROM ({QUARTERS_ALL_RELEASES_SQL})) AS rows_after, 4 AS factor,
@@ -521,7 +521,7 @@ SELECT 'enrichment', (SELECT count(*) FROM {company_latest}), (SELECT count(*) F
 """
     sources = ", ".join(f"'{s}'" for s in PRIVACY_SOURCES)
     ledger = f"""
-WITH l AS {company_latest}, v AS ({ELEMENT_VALUES_SQL}), k AS ({REPORT_LINK_COVERAGE_SQL}), c AS (SELECT * FROM join_coverage),
+WITH l AS {company_latest}, v AS ({ELEMENT_VALUES_SQL}), k AS (SELECT * FROM report_link_coverage), c AS (SELECT * FROM join_coverage),
 q AS ({QUARTERS_ALL_RELEASES_SQL}), cat AS (SELECT * FROM ({SNAPSHOT_CATALOG_SQL}) WHERE source IN ({sources}))
 SELECT 'ingestion' AS area, 'conversion_drops' AS rule_id, (SELECT sum(rows_dropped) FROM cat)::BIGINT AS affected,
     (SELECT sum(rows_total) FROM cat)::BIGINT AS out_of

@@ -345,14 +345,13 @@ def sector_panel_stream(
 
 def _reference_sql() -> dict[str, str]:
     from firmlake.plans.reports import ELEMENT_VALUES_SQL
-    from firmlake.plans.tax import QUARTERS_LATEST_SQL
 
     latest_cols = (
         "registry_code, tax_year, quarter, taxpayer_type, state_taxes, labour_taxes, turnover, employees, "
         "value_release_date, is_in_latest_release, n_releases_seen"
     )
     return {
-        "tax_release_stream_latest": f"SELECT {latest_cols} FROM ({QUARTERS_LATEST_SQL})",
+        "tax_release_stream_latest": f"SELECT {latest_cols} FROM quarters_latest",
         "tax_revision_stream": f"SELECT {', '.join(REVISION_COLUMNS)} FROM tax_revisions",
         "element_stream_resolution": "SELECT element_report_id, element_code, value, resolution, n_rows, min_value, max_value "
         f"FROM ({ELEMENT_VALUES_SQL})",

@@ -28,7 +28,7 @@ TABLES = (
 
 
 # Job results that reference SQL may build on.
-DERIVED = ("register_history", "register_change_events", "tax_revisions", "company_quarter_facts", "join_coverage")
+DERIVED = ("register_history", "register_change_events", "tax_revisions", "company_quarter_facts", "join_coverage", "quarters_latest", "report_link_coverage")
 
 
 @functools.cache

@@ -169,6 +169,23 @@ def test_link_discovery_matches_regex_brute_force(spark, data_dir):
     assert got == want
 
 
+def test_links_resolve_as_in_a_browser(spark):
+    # Made-up page; urljoin is what a browser would do.
+    from urllib.parse import urljoin
+
+    from firmlake.sources.pages import link_discovery
+
+    page = "http://data.example:8080/a/b/page.html?x=/1/"
+    hrefs = ["../f_01022026.zip", "/f_01022026.zip", "./c/../f_01022026.zip?v=../1", "//other.example/f_01022026.zip",
+             "../../../f_01022026.zip", "https://x.example/f_01022026.zip", "f_01022026.zip"]
+    pages = spark.createDataFrame(
+        [(i, "rik_basic", p, f'<a href="{h}">x</a>') for i, (p, h) in enumerate([*((page, h) for h in hrefs), ("http://x.example", hrefs[0])])],
+        "page_id long, source_family string, page_url string, html string",
+    )
+    got = [r.url for r in link_discovery(pages).orderBy("page_id").collect()]
+    assert got == [*(urljoin(page, h) for h in hrefs), urljoin("http://x.example", hrefs[0])]
+
+
 def test_conversion_log_upsert_keeps_one_row_per_snapshot(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     merged = jobs.conversion_log_upsert(spark, root)

@@ -6,6 +6,7 @@ import io
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from firmlake import jobs
 from firmlake.plans import build, marts
@@ -81,6 +82,70 @@ def test_forced_run_replaces_lake_rows(spark, data_dir, tmp_path):
     assert build.convert_pending(spark, root, state) == 0
 
 
+def test_damaged_stored_file_is_named_and_mended_by_a_new_copy(spark, data_dir, tmp_path):
+    # Made-up files: one stays whole, one loses a byte in the store, one is a broken archive.
+    root, state = os.path.join(data_dir, "sf0.001"), str(tmp_path / "state")
+    bodies = {"rik_elements_2023": b"a;b\n1;2\n", "rik_elements_2024": b"a;b\n3;4\n", "rik_elements_2025": b"PK broken"}
+    landed = spark.createDataFrame(
+        [(i, s, f"http://e.org/{s}_01012027.csv", dt.datetime(2027, 1, 2), None, None, b) for i, (s, b) in enumerate(bodies.items())],
+        "file_id long, source string, url string, retrieved_at timestamp_ntz, last_modified string, content_length string, content binary",
+    )
+    build.store_files(spark, landed, root, state)
+    folder = f"{state}/downloads/source=rik_elements_2024"
+    stored = spark.read.parquet(folder).collect()
+    bad = spark.createDataFrame([(bytes(r.content[:-1]), r.sha256) for r in stored], "content binary, sha256 string")
+    bad.write.mode("overwrite").partitionBy("sha256").parquet(folder)
+
+    def found():
+        rows = build.stored_file_recovery(spark, root, state).collect()
+        return {r.source: (r.status, r.rows_total, r.rows_kept, r.lake_rows) for r in rows}
+
+    first = {
+        "rik_elements_2023": ("converted", 1, 1, 1),
+        "rik_elements_2024": ("damaged", None, None, 0),
+        "rik_elements_2025": ("error", None, None, 0),
+    }
+    assert found() == first == found()
+    build.take_in(spark, landed, root, state)
+    assert found() == first | {"rik_elements_2024": ("converted", 1, 1, 1)}
+
+
+def test_any_violation_blocks_every_scheduled_run(spark, data_dir, tmp_path, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    failing = [("mart", "company_dimension", "unique", "registry_code", 1, False)]
+    report = spark.createDataFrame(
+        failing, "layer string, table_name string, check_name string, column_name string, n_violations long, passes boolean"
+    )
+    monkeypatch.setattr(build.quality, "contract_report", lambda w: report)
+    monkeypatch.setattr(build, "take_in", lambda *a, **b: (0, 0, 0))
+    monkeypatch.setattr(build, "convert_pending", lambda *a, **b: 0)
+    monkeypatch.setattr(build.intake, "verify_files", lambda *a: spark.createDataFrame([], "problem string"))
+
+    def one_table(w, catalog, base):
+        new = build.Publication(spark, base)
+        new.write("activity_sections", w.sections)
+        return new
+
+    monkeypatch.setattr(build, "write_marts", one_table)
+    for i, run in enumerate((build.incremental_refresh, build.full_rebuild, build.release_file_refresh)):
+        state = str(tmp_path / str(i))
+        result = run(spark, root, state)
+        assert latest_version(spark, f"{state}/published") is None
+        if "detail" in result.columns:
+            assert result.where("step = 'publish'").first()["detail"] == "blocked by contracts: company_dimension unique"
+        else:
+            assert result.count() > 0
+
+
+def test_runs_take_in_chosen_sources_only(spark, data_dir, tmp_path):
+    root, state = os.path.join(data_dir, "sf0.001"), str(tmp_path / "state")
+    with pytest.raises(ValueError, match="unknown source families: rik_bsic"):
+        build.take_in(spark, build.release_files(spark, root), root, state, families=["rik_bsic"])
+    assert not os.path.exists(state)
+    build.take_in(spark, build.release_files(spark, root), root, state, families=["rik_basic", "rik_elements"], element_years=[2025])
+    assert {r.source for r in build.lake_index(spark, f"{state}/lake").collect()} == {"rik_basic", "rik_elements_2025"}
+
+
 def test_column_report_of_differing_headers(spark):
     # Made-up files: another column order, a new column, an empty file with a header, a dropped row.
     now = dt.datetime(2026, 1, 1)

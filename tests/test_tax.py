@@ -1,5 +1,6 @@
 """Tax jobs against independent DuckDB SQL, on the regular and the odd-rows tables."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -11,7 +12,6 @@ from tests.helpers import assert_same_rows
 
 CASES = [
     ("quarters_all_releases", tax.QUARTERS_ALL_RELEASES_SQL),
-    ("quarters_latest", tax.QUARTERS_LATEST_SQL),
     ("company_attributes", tax.COMPANY_ATTRIBUTES_SQL),
     ("revisions_summary", tax.REVISIONS_SUMMARY_SQL),
     ("unpublished_quarters", tax.UNPUBLISHED_QUARTERS_SQL),
@@ -61,3 +61,26 @@ def test_revisions_match_plain_python(spark, data_dir, threshold):
     columns = "registry_code tax_year quarter metric previous_release_date release_date previous_value value".split()
     got = Counter(map(tuple, w.tax_revisions.select(columns).collect()))
     assert got == Counter(plain_revisions(jobs.quarters_all_releases(spark, root).collect()))
+
+
+def test_newest_published_row_of_each_quarter_wins_whole(spark):
+    # Made-up quarter rows: a correction with an empty value, a company that left, an unpublished quarter.
+    day = [dt.date(2026, 1, 10), dt.date(2026, 4, 10)]
+    rows = [
+        ("a", 2025, 4, day[0], 5, True, 1),
+        ("a", 2025, 4, day[1], None, True, 1),
+        ("a", 2025, 4, day[1], 7, True, 0),
+        ("gone", 2025, 4, day[0], 9, True, 2),
+        ("a", 2026, 1, day[0], 3, False, 1),
+    ]
+    quarters = spark.createDataFrame(
+        [(c, "Company", y, q, y * 10 + q, dt.date(y, 3 * q, 28), d, None, None, v, None, ok, v is not None, "s", str(d), n, dt.datetime(2026, 5, 1)) for c, y, q, d, v, ok, n in rows],
+        "registry_code string, taxpayer_type string, tax_year int, quarter int, year_quarter int, quarter_end_date date, "
+        "release_date date, state_taxes long, labour_taxes long, turnover long, employees int, is_published boolean, "
+        "has_any_value boolean, _source string, _snapshot_id string, _source_row long, _retrieved_at timestamp_ntz",
+    )
+    columns = ["registry_code", "quarter", "turnover", "has_any_value", "value_release_date", "is_in_latest_release", "n_releases_seen"]
+    assert sorted(map(tuple, tax.quarters_latest(quarters).select(columns).collect())) == [
+        ("a", 4, None, False, day[1], True, 3),
+        ("gone", 4, 9, True, day[0], False, 1),
+    ]
