@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from string import punctuation
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.letters = set(ascii_letters)
         self.cache: dict[str, bytes] = {}
         self._start_anew()
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
@@ -44,12 +45,17 @@ class WordTokenizer:
         new = words - self.cache.keys()
         again = new & self.before.keys()
         self.cache.update((w, self.before[w]) for w in again)
-        self.held += sum(ENTRY_BYTES + 3 * len(w) for w in new)
+        self.held += ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
         return new - again
 
     def _only_letters(self, word: str) -> bool:
         """Whether the word is letters alone once normalized: some letters turn into a letter and a mark."""
-        return word.isalpha() and (word.isascii() or self.tokenizer.normalizer.normalize_str(word).isalpha())
+        if self.letters.issuperset(word):
+            return True
+        if not word.isalpha():
+            return False
+        self.letters.update(c for c in set(word) if self.tokenizer.normalizer.normalize_str(c).isalpha())
+        return self.letters.issuperset(word)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
@@ -65,7 +71,7 @@ class WordTokenizer:
         joined = {w: s for w, s in stems.items() if len(s) < len(w) and self._only_letters(s)}
         parts = (words - joined.keys()).union(joined.values(), (w[len(s) :] for w, s in joined.items()))
         parts = self._unknown(parts)
-        letters = sorted(filter(self._only_letters, parts))
+        letters = list(filter(self._only_letters, parts))
         for i in range(0, len(letters), 2000):
             part = letters[i : i + 2000]
             ids = self._ids(" ".join(part))
