@@ -85,12 +85,13 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 1000) ->
     has the file's key range and its sparse ``directory``, the first key and the
     place of each block.  Of pages with equal payloads of ``revisit_bytes`` or
     more, the one with the largest ``page_id`` is stored, the others point to it.
-    Null html is an empty payload, a null url an empty one.  ``folder`` must be
+    Null html is an empty payload, a null url an empty one; rows without a
+    ``page_id``, which nothing could look up, are left out.  ``folder`` must be
     reachable from all executors; a repeated task writes new files and only
     those of the attempt that finished are listed.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
-    pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html"))
+    pages = pages.where("page_id is not null").select("page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html"))
     pages = pages.withColumn("sha", F.sha1(F.col("html").cast("binary")))
     sizes = pages.where(F.octet_length("html") >= revisit_bytes).groupBy("sha")
     stored = sizes.agg(F.max("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -212,9 +213,12 @@ def read_captures(files: DataFrame, wanted: DataFrame, with_payload: bool = Fals
         ]
         + [("payload", pa.binary())] * with_payload
     )
-    requests = wanted.select(reversed_host_key(F.col("url")).alias("key"), "page_id")
+    requests = wanted.where("page_id is not null").select(reversed_host_key(F.col("url")).alias("key"), "page_id")
     requests = requests.mapInArrow(route, "file string, key string, page_id long")
-    pairs = requests.groupBy("file").cogroup(files.select("file", "directory").groupBy("file"))
+    # Few requests stand for much reading: an explicit number of partitions is never merged into fewer tasks.
+    n = partitions(wanted.sparkSession)
+    directories = files.select("file", "directory").repartition(n, "file")
+    pairs = requests.repartition(n, "file").groupBy("file").cogroup(directories.groupBy("file"))
     return pairs.applyInArrow(
         lambda left, right: fetch(left, right) if left.num_rows else arrow.empty_table(),
         CAPTURES + ", payload binary" * with_payload,

@@ -1,5 +1,6 @@
 """Packing, shards, archives, contamination and classifiers on small made-up rows."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -86,16 +87,20 @@ def test_archives_give_back_every_page(spark):
     long = "<p>" + text_of(rng, 400)
     pages = [(i, f"http://w{i % 5}.example.org/a\tb/{i % 50}", long if i % 3 else f"<b>{i}é") for i in range(1300)]
     pages += [(2000, None, None), (2001, "not a url", ""), (2002, "HTTP://UP.example.org", "<b>")]
-    rows = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4)
+    pages += [(3000 + i, f"http://x.org/{i}", "é" * 499 + "ab"[: 1 + i // 2]) for i in range(4)]  # 999 and 1000 bytes
+    lost = (None, "http://x.org", long)
+    rows = spark.createDataFrame([*pages, lost], "page_id long, url string, html string").repartition(4)
     files = archive.write_archives(rows, archive.archive_folder(spark))
     out = {r.page_id: r for r in archive.read_captures(files, rows, with_payload=True).collect()}
     stored = max(i for i, _, html in pages if html == long)
     assert len(out) == len(pages)
     for i, _, html in pages:
-        revisit = html == long and i != stored
+        revisit = html == long and i != stored or i == 3002
+        original = 3003 if i == 3002 else stored
         assert out[i].payload_bytes == len((html or "").encode())
-        assert (out[i].record_type, out[i].refers_to) == (("revisit", stored) if revisit else ("response", None))
+        assert (out[i].record_type, out[i].refers_to) == (("revisit", original) if revisit else ("response", None))
         assert revisit or bytes(out[i].payload) == (html or "").encode()
+        assert out[i].payload_digest == hashlib.sha1((html or "").encode()).hexdigest()
     some = rows.where("page_id in (5, 2001)").union(spark.createDataFrame([(9999, "http://none", "")], rows.schema))
     assert {r.page_id for r in archive.read_captures(files, some).collect()} == {5, 2001}
     none = archive.write_archives(rows.limit(0), archive.archive_folder(spark))
