@@ -42,6 +42,7 @@ SUMMARY_SCHEMA = T.StructType(
 STEP_SCHEMA = T.StructType(
     [T.StructField("step", T.StringType()), T.StructField("n_rows", T.LongType()), T.StructField("detail", T.StringType())]
 )
+CHECK_SCHEMA = "layer string, table_name string, check_name string, column_name string, n_violations long, passes boolean"
 # Columns of the logs that runs keep as text CSV.
 LOGS = {
     "manifest": [
@@ -116,7 +117,9 @@ def publish_marts(w: Warehouse, catalog: DataFrame, base: str) -> DataFrame:
 def warehouse_build(w: Warehouse, catalog: DataFrame, base: str) -> DataFrame:
     """Write all marts, run every contract on them, publish if all pass; returns each check and the outcome."""
     new = write_marts(w, catalog, base)
-    report = materialize(quality.contract_report(w))
+    # One row per check; all checks in one plan would take the driver more memory than the data.
+    parts = quality.contract_checks(w)
+    report = w.spark.createDataFrame([row for part in parts for row in part.collect()], CHECK_SCHEMA)
     ok = _passes(report)
     new.release() if ok else new.discard()
     outcome = w.spark.createDataFrame([("publish", "all marts", "published", None, int(not ok), ok)], report.schema)

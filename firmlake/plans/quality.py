@@ -354,6 +354,11 @@ def contract_report(w: Warehouse) -> DataFrame:
     ``column_name`` and ``n_violations`` with ``passes``.  Any failing check
     blocks publication.
     """
+    return _union(contract_checks(w))
+
+
+def contract_checks(w: Warehouse, at_once: int = 6) -> list[DataFrame]:
+    """:func:`contract_report` in parts of a few checks, whose plans stay small."""
     nn = not_null_violations(w).select(
         F.lit("staging").alias("layer"),
         "table_name",
@@ -431,7 +436,8 @@ def contract_report(w: Warehouse) -> DataFrame:
     )
     parts.append(_count_check("seed", "activity_sections", "unique", "section_code", check_unique(w.sections, ["section_code"])))
     declared = mart_contract_checks(w).withColumn("layer", F.lit("mart")).withColumn("column_name", F.lit(None).cast("string"))
-    return _union([*parts, declared]).withColumn("passes", F.col("n_violations") == 0)
+    groups = [_union(parts[i : i + at_once]) for i in range(0, len(parts), at_once)]
+    return [g.withColumn("passes", F.col("n_violations") == 0) for g in [*groups, declared.select(parts[0].columns)]]
 
 
 def publication_gate(w: Warehouse) -> DataFrame:

@@ -116,7 +116,7 @@ def test_any_violation_blocks_every_scheduled_run(spark, data_dir, tmp_path, mon
     report = spark.createDataFrame(
         failing, "layer string, table_name string, check_name string, column_name string, n_violations long, passes boolean"
     )
-    monkeypatch.setattr(build.quality, "contract_report", lambda w: report)
+    monkeypatch.setattr(build.quality, "contract_checks", lambda w: [report])
     monkeypatch.setattr(build, "take_in", lambda *a, **b: (0, 0, 0))
     monkeypatch.setattr(build, "convert_pending", lambda *a, **b: 0)
     monkeypatch.setattr(build.intake, "verify_files", lambda *a: spark.createDataFrame([], "problem string"))
