@@ -19,6 +19,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Partition folders such as _snapshot_id=2026-04-11 stay text.
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    # The driver keeps the text of every plan; those of a whole build run to megabytes each.
+    "spark.sql.maxPlanStringLength": "100000",
 }
 
 
