@@ -12,14 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.plans import build, marts, quality, serving, tax
+from firmlake.plans import build, insights, marts, quality, serving, tax
 from firmlake.plans import reports as rep
 from firmlake.plans.marts import quarter_register_asof as _q_reg_asof
 from firmlake.plans.marts import quarter_sector_asof as _q_sec_asof
 from firmlake.plans.register import change_events
 from firmlake.plans.warehouse import Warehouse
 from firmlake.session import configure, work_dir
-from firmlake.sources import convert, intake, manifest, pages
+from firmlake.sources import changes, convert, intake, manifest, pages
 from firmlake.sources.lake import read_table as _read_table
 from firmlake.streaming import jobs as streaming
 
@@ -514,6 +514,43 @@ def lake_column_report(spark: SparkSession, root: str) -> DataFrame:
     return build.lake_column_report(configure(spark), root)
 
 
+def snapshot_change_store(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Store register and report snapshots as changes below ``base``, restore each and compare it with the original.
+
+    One row per snapshot with its kept, added, removed and restored rows; fails if any row differs.
+    """
+    base = base or _own_state(spark, "changes")
+    checked = []
+    for name in ("register_rows", "report_rows"):
+        rows = read_table(spark, root, name)
+        changes.add_snapshots(rows, f"{base}/{name}")
+        checked.append(changes.check_store(rows, f"{base}/{name}"))
+    return checked[0].union(checked[1])
+
+
+# -- company reports across tables ------------------------------------------------
+def report_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Annual-report figures that changed between releases, with company and fiscal year."""
+    w = _w(spark, root)
+    return insights.report_restatements(w.staged_elements, w.staged_reports)
+
+
+def company_relocations(spark: SparkSession, root: str) -> DataFrame:
+    """Companies and jobs that moved from one county to another, by date."""
+    w = _w(spark, root)
+    return insights.company_relocations(w.sightings, w.quarters_latest)
+
+
+def company_peer_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Where each company stands in its sector and fiscal year in productivity, profitability and solvency."""
+    return insights.company_peer_positions(_w(spark, root).annual_fundamentals)
+
+
+def private_person_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Codes of private persons in rows that the privacy rules keep, per source."""
+    return insights.private_person_leaks(*[read_table(spark, root, t) for t in ("tax_release_rows", "register_rows", "report_rows")])
+
+
 # -- streaming -----------------------------------------------------------------
 def tax_release_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     """Latest-appearance values maintained over a stream of tax rows."""
