@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from firmlake.llm.common import partitions, saved, whole_groups
 from firmlake.llm.components import connected_components, local_roots
@@ -49,32 +50,36 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, miss: float = 1e-7) -
     unique = unique.agg(F.min("vec_id").alias("id"), F.count("*").alias("n"), F.any_value("embedding").alias("v"))
     unique = saved(unique, "vectors")
     bits, tables = table_shape(unique.count(), cosine, miss)
+    # Vectors travel once per table: in the width they came in, and scaled to unit length only where compared.
+    width = np.float32 if unique.schema["v"].dataType.elementType == T.FloatType() else np.float64
+
+    def unit(x: np.ndarray) -> np.ndarray:
+        x = x / np.abs(x).max(-1, keepdims=True)
+        return x / np.sqrt((x * x).sum(-1, keepdims=True))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
         for batch in batches:
             rows = [np.asarray(x, np.float64) for x in batch.column("v").to_pylist()]
-            codes, units = [], []
+            codes = []
             for x in rows:
                 if len(x) not in planes:
                     planes[len(x)] = np.random.default_rng(len(x)).normal(size=(len(x), bits * tables))
-                x = x / np.abs(x).max()
-                x /= np.sqrt(x @ x)
-                signs = (x @ planes[len(x)] > 0).reshape(tables, bits)
+                signs = (unit(x) @ planes[len(x)] > 0).reshape(tables, bits)
                 codes.append((signs @ (1 << np.arange(bits))).astype(np.int32))
-                units.append(x.tobytes())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
                     batch.column("n"),
-                    pa.array(units, pa.binary()),
+                    pa.array([x.astype(width).tobytes() for x in rows], pa.binary()),
                     pa.array([c.tolist() for c in codes], pa.list_(pa.int32())),
+                    pa.array([c.tobytes() for c in codes], pa.binary()),
                 ],
-                ["id", "n", "v", "codes"],
+                ["id", "n", "v", "codes", "packed"],
             )
 
-    coded = saved(unique.select("id", "n", "v").mapInArrow(encode, "id long, n long, v binary, codes array<int>"), "codes")
-    rows = coded.select("*", F.posexplode("codes").alias("t", "code")).withColumn("size", F.length("v"))
+    coded = saved(unique.select("id", "n", "v").mapInArrow(encode, "id long, n long, v binary, codes array<int>, packed binary"), "codes")
+    rows = coded.select("id", "n", "v", "packed", F.posexplode("codes").alias("t", "code")).withColumn("size", F.length("v"))
     bucket = ["t", "code", "size"]
     large = saved(
         coded.select(F.posexplode("codes").alias("t", "code"), F.length("v").alias("size"))
@@ -88,30 +93,33 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, miss: float = 1e-7) -
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     key = F.xxhash64(*bucket, F.least("block", "other"), F.greatest("block", "other"))
-    rows = rows.select(key.alias("key"), "id", "n", "v", "codes", "t", "block", (F.col("block") == F.col("other")).alias("own"))
+    # Only the codes of earlier tables tell whether a pair was counted there.
+    earlier = F.substring("packed", F.lit(1), F.col("t") * 4).alias("earlier")
+    rows = rows.select(key.alias("key"), "id", "n", "v", earlier, "t", "block", (F.col("block") == F.col("other")).alias("own"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in whole_groups(batches, "key"):
             keys = t.column("key").to_numpy()
             ids, n = t.column("id").to_numpy(), t.column("n").to_numpy()
-            units, block = t.column("v").to_pylist(), t.column("block").to_numpy()
+            packed, block = t.column("v").to_pylist(), t.column("block").to_numpy()
             own = t.column("own").to_numpy(zero_copy_only=False)
             level = t.column("t").to_numpy()
-            codes = np.array(t.column("codes").to_pylist(), np.int32)
+            earlier = t.column("earlier").to_pylist()
             edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
             found = [(np.zeros(0, np.int64),) * 2]
             for a, b in zip(edges[:-1], edges[1:]):
                 if b - a < 2:
                     continue
-                x = np.frombuffer(b"".join(units[a:b])).reshape(b - a, -1)
+                x = unit(np.frombuffer(b"".join(packed[a:b]), width).reshape(b - a, -1).astype(np.float64))
+                codes = np.frombuffer(b"".join(earlier[a:b]), np.int32).reshape(b - a, level[a])
                 for i in range(0, b - a, 1024):
                     left, right = np.nonzero(x[i : i + 1024] @ x.T >= cosine)
                     left += i
                     ok = left < right
-                    left, right = left[ok] + a, right[ok] + a
-                    ok = (own[left] | (block[left] != block[right])) & ~(
-                        (codes[left, : level[a]] == codes[right, : level[a]]).any(1)
-                    )
+                    left, right = left[ok], right[ok]
+                    counted = (codes[left] == codes[right]).any(1)
+                    left, right = left + a, right + a
+                    ok = (own[left] | (block[left] != block[right])) & ~counted
                     found.append((left[ok], right[ok]))
             left, right = (np.concatenate(x) for x in zip(*found))
             if not len(left):
