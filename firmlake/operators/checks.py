@@ -14,12 +14,6 @@ from pyspark.sql import functions as F
 from firmlake.functions.columns import not_distinct
 
 
-def check_not_null(df: DataFrame, col: str, where: Column | None = None) -> DataFrame:
-    """Rows where ``col`` is NULL."""
-    base = df if where is None else df.where(where)
-    return base.where(F.col(col).isNull())
-
-
 def not_null_counts(df: DataFrame, cols: Sequence[str], where: Column | None = None) -> DataFrame:
     """One aggregate: rows checked and NULL count per column.
 

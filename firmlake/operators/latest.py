@@ -54,19 +54,3 @@ def latest_value(value: str | Column, order: str | Column, skip_nulls: bool = Fa
     if skip_nulls:
         return F.max_by(v, F.when(v.isNotNull(), o))
     return F.max_by(F.struct(v.alias("v")), o)["v"]
-
-
-def rows_at_key_maximum(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
-    """Keep all rows whose ``ts`` equals the greatest ``ts`` of their key.
-
-    The per-key maxima come from a partial aggregate and are joined back on the
-    keys, so the maxima table is as large as the key set and never broadcast
-    blindly; adaptive execution splits a skewed key's partition in the join.
-    """
-    keys = list(keys)
-    newest = df.groupBy(*keys).agg(F.max(ts).alias("__newest"))
-    return (
-        df.join(newest, on=keys, how="inner")
-        .where(F.col(ts) == F.col("__newest"))
-        .drop("__newest")
-    )

@@ -32,14 +32,6 @@ def register_privacy_keep() -> Column:
     return ~F.col("ettevotja_oiguslik_vorm").eqNullSafe(F.lit(REGISTER_PRIVATE_FORM))
 
 
-def union_sources(*dfs: DataFrame) -> DataFrame:
-    """Union by column name; a column missing from one side is NULL there."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out
-
-
 def stage_taxpayer_years(raw: DataFrame) -> DataFrame:
     """One typed row per kept tax-release line (current and history files alike)."""
     kept = raw.where(tax_privacy_keep())
