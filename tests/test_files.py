@@ -89,6 +89,19 @@ def test_csv_quotes_line_breaks_bom_and_long_fields():
     assert rows == [["x;1", 'say "hi"', None], ["two\nlines", "2", long]]
 
 
+def test_file_is_cut_into_blocks_of_whole_records():
+    # Made-up file: blank lines, and line breaks and doubled quotes inside fields.
+    data = "a;b\n\n" + "".join(f'{i};"x\n""{i}"";"\r\n\n' for i in range(50))
+    header, *rows = convert.csv_records(io.BytesIO(data.encode()), ";")
+    marker, *blocks = convert.record_blocks(convert.csv_lines(io.BytesIO(data.encode())), ";", size=40)
+    assert marker == (header, None, "") and len(blocks) > 10
+    found = []
+    for names, first, text in blocks:
+        assert names == header and first == len(found) + 1
+        found += convert.text_records(io.StringIO(text, newline=""), ";")
+    assert found == rows and len(rows) == 50
+
+
 def test_zip_with_two_members_is_rejected():
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
