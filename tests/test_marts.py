@@ -6,6 +6,7 @@ import pytest
 
 from firmlake import jobs
 from firmlake.plans import marts
+from firmlake.plans.warehouse import Warehouse
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -23,3 +24,9 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, scale, name, sql):
     root = os.path.join(data_dir, scale)
     assert_same_rows(getattr(jobs, name)(spark, root), root, sql)
+
+
+def test_tables_derive_from_written_shared_ones(spark, data_dir):
+    w = Warehouse(spark, os.path.join(data_dir, "sf0.001")).write_shared()
+    for name in ("company_dimension", "sector_region_quarter", "tax_vs_annual_report", "sector_fundamentals_year"):
+        assert not [f for f in getattr(w, name).inputFiles() if "_rows.parquet" in f]
