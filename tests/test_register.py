@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from firmlake import jobs
 from firmlake.operators.checks import check_scd2
 from firmlake.plans import register
+from firmlake.plans.warehouse import Warehouse
+from firmlake.session import materialize
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -139,3 +141,10 @@ def test_history_matches_brute_force_on_random_sightings(spark, seed):
     )
     assert got == _brute_history(rows, seen_days)
     assert check_scd2(hist).count() == 0
+
+
+def test_register_rows_are_shuffled_once(spark, data_dir):
+    w = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
+    calendar = materialize(w.observation_dates)
+    events = register.change_events(register.sightings(w.staged_companies, calendar))
+    assert events._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
