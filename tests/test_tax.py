@@ -8,6 +8,7 @@ import pytest
 
 from firmlake import jobs
 from firmlake.plans import tax
+from firmlake.plans.warehouse import Warehouse
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -54,8 +55,6 @@ def plain_revisions(quarters):
 @pytest.mark.parametrize("threshold", [1, 50, None])
 def test_revisions_match_plain_python(spark, data_dir, threshold):
     """Also when busy codes are split into segments."""
-    from firmlake.plans.warehouse import Warehouse
-
     root = os.path.join(data_dir, "sf0.01")
     w = Warehouse(spark, root, hot_threshold=threshold) if threshold else Warehouse(spark, root)
     columns = "registry_code tax_year quarter metric previous_release_date release_date previous_value value".split()
@@ -84,3 +83,14 @@ def test_newest_published_row_of_each_quarter_wins_whole(spark):
         ("a", 4, None, False, day[1], True, 3),
         ("gone", 4, 9, True, day[0], False, 1),
     ]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_newest_rows_are_picked_before_years_are_split(spark, data_dir, scale):
+    w = Warehouse(spark, os.path.join(data_dir, scale))
+    want = tax.quarters_latest(w.quarters_all_releases)
+    assert w.quarters_latest.columns == want.columns
+    assert Counter(map(tuple, w.quarters_latest.collect())) == Counter(map(tuple, want.collect()))
+    # No row is repeated per quarter before the newest one is known.
+    plan = w.quarters_latest._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("Generate")] and "Aggregate" in plan
