@@ -354,3 +354,14 @@ def test_refresh_writes_kept_rows_with_lineage(spark, data_dir, tmp_path):
         # Row numbers are counted before the privacy rule, so they may skip but never repeat.
         assert lake.groupBy("_snapshot_id", "_source_row").count().where("count > 1").count() == 0
     assert written == expected
+
+
+def test_kept_rows_are_counted_without_sorting(spark):
+    # Made-up records of one converted file: its header row, a kept and a dropped row.
+    rows = spark.createDataFrame(
+        [("s", "d", "converted", n, dropped, {"a": "1"}) for n, dropped in ((None, False), (1, False), (2, True))],
+        "_source string, _snapshot_id string, status string, _source_row long, dropped boolean, fields map<string,string>",
+    )
+    counts = convert.kept_rows(rows)
+    assert list(map(tuple, counts.collect())) == [("s", "d", 1)]
+    assert "Sort" not in counts._jdf.queryExecution().executedPlan().toString()
